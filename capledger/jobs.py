@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capledger.plans import grid_era, locations, text_era
+from capledger.plans import budget_reports, combined, contracts, grid_era, locations, models, profile, text_era
 from capledger.sources.tables import read_table
 
 
@@ -145,3 +145,174 @@ def feature_location_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.feature_quality_check(locations_harmonized(spark, data_dir))
+
+
+# -- combined eras ----------------------------------------------------------
+
+def budgets_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.budgets_combined(grid_budget_enriched(spark, data_dir, sort=False),
+                                     text_project_funding(spark, data_dir))
+
+
+def budgets_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.budgets_corrected(budgets_combined(spark, data_dir),
+                                      read_table(spark, data_dir, "location_fixes"))
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_profile(grid_budget_enriched(spark, data_dir, sort=False),
+                                  read_table(spark, data_dir, "column_labels"), exclude=["sheet_no", "row_no"])
+
+
+def location_fix_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.location_fix_coverage(budgets_combined(spark, data_dir),
+                                          read_table(spark, data_dir, "location_fixes"))
+
+
+def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.location_variants(budgets_combined(spark, data_dir),
+                                      read_table(spark, data_dir, "location_fixes"))
+
+
+def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.frequent_locations(budgets_combined(spark, data_dir))
+
+
+def project_lifetime_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.project_lifetime_all_eras(budgets_corrected(spark, data_dir))
+
+
+def citywide_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.citywide_totals_by_year(budgets_corrected(spark, data_dir))
+
+
+def contract_ids_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.contract_ids_all(budgets_combined(spark, data_dir))
+
+
+def contract_project_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.contract_project_groups(contract_ids_all(spark, data_dir))
+
+
+def contract_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.contract_number_conflicts(text_project_info(spark, data_dir),
+                                              grid_reports_all_years(spark, data_dir))
+
+
+def project_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.project_year_coverage(text_project_funding(spark, data_dir),
+                                          grid_reports_all_years(spark, data_dir),
+                                          locations_clean(spark, data_dir, sort=False))
+
+
+def era_bridge_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.era_bridge_projects(text_project_funding(spark, data_dir),
+                                        grid_reports_all_years(spark, data_dir))
+
+
+def funding_by_source_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.funding_by_source_year(text_project_funding(spark, data_dir),
+                                                 grid_reports_all_years(spark, data_dir))
+
+
+def key_remap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.key_remap_chains(read_table(spark, data_dir, "key_fixes"))
+
+
+# -- grid-era reports -------------------------------------------------------
+
+def bureau_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.bureau_stage_totals(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def stage_reduction_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.stage_reduction_by_year(grid_reports_all_years(spark, data_dir))
+
+
+def project_budget_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.project_budget_changes(grid_reports_all_years(spark, data_dir))
+
+
+def top_projects_by_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.top_projects_by_bureau(project_history(spark, data_dir),
+                                                 grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def source_share_by_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.source_share_by_bureau(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def operating_impact_by_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.operating_impact_by_bureau(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def project_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.project_entries_exits(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def duplicate_project_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.duplicate_project_years(grid_reports_all_years(spark, data_dir))
+
+
+def request_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.request_year_gaps(project_history(spark, data_dir))
+
+
+def bureau_budget_by_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.bureau_budget_by_year_wide(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def approx_budget_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.approx_budget_quantiles(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def project_source_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.project_source_history(grid_reports_all_years(spark, data_dir))
+
+
+def project_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.project_title_history(grid_reports_all_years(spark, data_dir))
+
+
+def bureau_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.bureau_name_history(read_table(spark, data_dir, "agency_cells"))
+
+
+def program_budget_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.program_budget_consistency(program_report_rows(spark, data_dir),
+                                                     grid_reports_all_years(spark, data_dir))
+
+
+def sheet_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.sheet_structure_check(read_table(spark, data_dir, "budget_cells"))
+
+
+def funded_projects_without_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.funded_projects_without_location(grid_budget_enriched(spark, data_dir, sort=False),
+                                                           locations_clean(spark, data_dir, sort=False))
+
+
+def locations_without_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.locations_without_budget(locations_clean(spark, data_dir, sort=False),
+                                                   grid_reports_all_years(spark, data_dir))
+
+
+def new_request_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.new_request_flag_check(locations_clean(spark, data_dir, sort=False),
+                                                 project_history(spark, data_dir))
+
+
+def approx_distinct_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.approx_distinct_projects(locations_clean(spark, data_dir, sort=False))
+
+
+def feature_review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return locations.feature_review_sample(read_table(spark, data_dir, "map_features"), fraction, seed)
+
+
+def bureau_from_project_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.bureau_from_project_text(grid_budget_enriched(spark, data_dir, sort=False))
+
+
+def next_year_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_year_budget_forecast(grid_reports_all_years(spark, data_dir))

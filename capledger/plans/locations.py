@@ -268,3 +268,39 @@ def feature_quality_check(harmonized: DataFrame) -> DataFrame:
                              detail.alias("detail")) for name, cond, detail in checks])
     long = h.select("feature_no", "layer_name", F.explode(arr).alias("__c"))
     return long.where(F.col("__c.hit")).select("feature_no", "layer_name", "__c.problem", "__c.detail")
+
+
+# DataSketches HLL precision: 2**16 buckets give about 0.4% relative error, and the
+# sketch counts exactly while a group holds only a few hundred distinct values.
+HLL_LG_K = 16
+
+
+def approx_distinct_projects(clean: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct projects per layer and fiscal year, with the exact feature count.
+
+    Each group keeps a mergeable HLL sketch, so partial sketches combine
+    before the shuffle and the result can be rolled up further without
+    re-reading features.
+    """
+    f = clean.where(F.col("cip_number").isNotNull())
+    return f.groupBy("layer_name", "fiscal_year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("cip_number", lg_k)).alias("approx_projects"),
+        F.count(F.lit(1)).alias("n_features"))
+
+
+def feature_review_sample(features: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of features per layer for manual review.
+
+    A feature is drawn when a hash of (seed, feature_no) falls below
+    ``fraction``, so the draw depends on nothing but the seed and the
+    feature, whatever the partitioning. A layer with no drawn feature
+    contributes its smallest feature_no, so every layer is reviewed.
+    """
+    f = features.select("feature_no", "layer_no", "layer_name").dropDuplicates(["feature_no"])
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("feature_no")), 11) / F.lit(float(2 ** 53))
+    f = f.withColumn("__drawn", u < F.lit(fraction))
+    per_layer = f.groupBy("layer_no").agg(F.max("__drawn").alias("__any"),
+                                          F.min_by(F.struct("feature_no", "layer_name"), F.col("feature_no")).alias("__min"))
+    fallback = per_layer.where(~F.col("__any")).select(
+        F.col("__min.feature_no").alias("feature_no"), "layer_no", F.col("__min.layer_name").alias("layer_name"))
+    return f.where("__drawn").select("feature_no", "layer_no", "layer_name").unionByName(fallback)
