@@ -10,10 +10,14 @@ writer in :mod:`capledger.sources.sinks` and are run end to end by
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from capledger.plans import budget_reports, combined, contracts, grid_era, locations, models, profile, text_era
-from capledger.sources.tables import read_table
+from capledger.sources.storage import work_folder
+from capledger.sources.tables import SCHEMAS, read_table
+from capledger.streaming import incremental
 
 
 # -- text era ---------------------------------------------------------------
@@ -316,3 +320,34 @@ def bureau_from_project_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_year_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.next_year_budget_forecast(grid_reports_all_years(spark, data_dir))
+
+
+# -- streams, incremental merges and the full build ---------------------------
+
+def _stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    digest = hashlib.sha256(data_dir.encode("utf-8")).hexdigest()[:12]
+    return work_folder(spark, f"streams/{name}-v{incremental.LAYOUT_VERSION}-{digest}")
+
+
+def stream_report_page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "report_page_lines", data_dir)
+    incremental.stream_report_page_lines(spark, data_dir, out, pattern="report_pages.parquet").awaitTermination()
+    return spark.read.parquet(f"{out}/lines").select("filename", "page", "year", "line_no", "text", "key")
+
+
+def stream_budget_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "budget_rows", data_dir)
+    incremental.stream_budget_rows(spark, data_dir, out, pattern="budget_cells.parquet").awaitTermination()
+    return spark.read.parquet(f"{out}/rows").select(*incremental.BUDGET_ROW_COLUMNS)
+
+
+def stream_feature_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "feature_latest", data_dir)
+    incremental.stream_feature_latest(spark, data_dir, out, pattern="map_features.parquet").awaitTermination()
+    return spark.read.parquet(f"{out}/features").select(*[f.name for f in SCHEMAS["map_features"].fields])
+
+
+def stream_daily_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_folder(spark, "daily_edit_counts", data_dir)
+    incremental.stream_daily_edit_counts(spark, data_dir, out, pattern="map_features.parquet").awaitTermination()
+    return incremental.read_daily_edit_counts(spark, out)
