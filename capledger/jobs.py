@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capledger.plans import budget_reports, combined, contracts, grid_era, locations, models, profile, text_era
+from capledger.plans import budget_reports, build, combined, contracts, grid_era, locations, models, profile, text_era
 from capledger.sources.storage import work_folder
 from capledger.sources.tables import SCHEMAS, read_table
 from capledger.streaming import incremental
@@ -351,3 +351,15 @@ def stream_daily_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_folder(spark, "daily_edit_counts", data_dir)
     incremental.stream_daily_edit_counts(spark, data_dir, out, pattern="map_features.parquet").awaitTermination()
     return incremental.read_daily_edit_counts(spark, out)
+
+
+def upsert_budget_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every budget workbook of ``data_dir`` into the stored grid-era table (idempotent on rerun)."""
+    store = _stream_folder(spark, "grid_store", data_dir)
+    return build.upsert_budget_year(spark, store, read_table(spark, data_dir, "budget_cells"),
+                                    read_table(spark, data_dir, "agency_cells"))
+
+
+def build_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every published output into the session's work folder and return the corrected table."""
+    return build.build_all_outputs(spark, data_dir, _stream_folder(spark, "outputs", data_dir))
