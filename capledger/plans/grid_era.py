@@ -83,7 +83,7 @@ def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False) -> Dat
     rows = trimmed_cells(cells.where(F.col("folder") == folder))
     rows = rows.select(*ROW_ORDER, *[cell(i).alias(n) for i, n in layout.items()])
     w = Window.partitionBy(*SHEET).orderBy("row_no")
-    if "agency_name" in layout:
+    if "agency_name" in layout.values():
         rows = rows.withColumn("agency_name", remove_first_match(F.col("agency_name"), "^" + TITLE_PREFIX))
         rows = rows.withColumns(fill_down_window(["agency_name"], SHEET, ["row_no"]))
     key = F.col("key")
