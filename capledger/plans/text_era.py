@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capledger.functions.amounts import parse_text_amount, sum_skip_nulls_or_zero
+from capledger.functions.amounts import parse_text_amount
 from capledger.functions.keys import composite_key
 from capledger.functions.text import (
     contract_number,
@@ -24,7 +24,6 @@ from capledger.functions.text import (
     squish,
     trim_ws,
 )
-from capledger.operators.aggregates import ordered_join
 from capledger.operators.ordered import carried_in
 
 # Line tags, first matching pattern wins.
@@ -208,31 +207,34 @@ DETAIL_COLUMNS = ["filename", "page", "year", "line_no", "text", "key", "bureau_
 
 
 def text_project_info(details: DataFrame) -> DataFrame:
-    """One descriptive row per (file, bureau, project): description, title, location, impact, id, contract."""
+    """One descriptive row per (file, bureau, project): description, title, location, impact, id, contract.
+
+    A single aggregation per (filename, bureau_name, cip_num) gathers the
+    description lines in reading order and the distinct (title, location,
+    impact) combinations of its location lines; a project with several
+    combinations gives several rows, one without any gives nulls, and one
+    without description lines gives none.
+    """
     group = ["filename", "bureau_name", "cip_num"]
-    desc_lines = (details.where(F.col("key_carried") == "description")
-                  .withColumn("text", remove_first_match(F.col("text"), r"(?U)^Description:\s")))
-    descs = ordered_join(desc_lines, group, "text", READING_ORDER, " ", "project_desc")
-    attrs = (details.where(F.col("location").isNotNull() | F.col("operating_impact_amt").isNotNull())
-             .select(*group, "project_title", "location", "operating_impact_amt").distinct())
-    r = attrs.select(*[F.col(k).alias(f"__r_{k}") for k in group], "project_title", "location",
-                     "operating_impact_amt")
-    cond = None
-    for k in group:
-        c = descs[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    info = descs.join(r, cond, "left").drop(*[f"__r_{k}" for k in group])
-    info = info.withColumns({
-        "project_desc": squish(F.col("project_desc")),
-        "fiscal_year": F.regexp_substr(F.col("filename"), F.lit(r"^\d+")).try_cast("int"),
-    })
-    info = info.withColumns({
-        "cip_number": F.col("cip_num"),
-        "cip_year_id": composite_key(F.col("cip_num"), F.col("fiscal_year")),
-        "contract_number": contract_number(F.col("project_title"), F.col("project_desc")),
-    })
-    return info.select("filename", "bureau_name", "cip_number", "project_desc", "project_title", "location",
-                       "operating_impact_amt", "fiscal_year", "cip_year_id", "contract_number")
+    is_desc = F.col("key_carried") == "description"
+    desc_item = F.when(is_desc, F.struct(*[F.col(c) for c in READING_ORDER],
+                                         remove_first_match(F.col("text"), r"(?U)^Description:\s").alias("t")))
+    has_attr = F.col("location").isNotNull() | F.col("operating_impact_amt").isNotNull()
+    attr_item = F.when(has_attr, F.struct("project_title", "location", "operating_impact_amt"))
+    g = details.groupBy(*group).agg(F.collect_list(desc_item).alias("__desc"),
+                                    F.collect_set(attr_item).alias("__attrs"))
+    g = g.where(F.size("__desc") > 0)
+    info = g.select(
+        *group,
+        squish(F.array_join(F.transform(F.array_sort("__desc"), lambda x: x["t"]), " ")).alias("project_desc"),
+        F.explode_outer("__attrs").alias("__a"))
+    info = info.select(*group, "project_desc", "__a.project_title", "__a.location", "__a.operating_impact_amt",
+                       F.regexp_substr(F.col("filename"), F.lit(r"^\d+")).try_cast("int").alias("fiscal_year"))
+    return info.select(
+        "filename", "bureau_name", F.col("cip_num").alias("cip_number"), "project_desc", "project_title",
+        "location", "operating_impact_amt", "fiscal_year",
+        composite_key(F.col("cip_num"), F.col("fiscal_year")).alias("cip_year_id"),
+        contract_number(F.col("project_title"), F.col("project_desc")).alias("contract_number"))
 
 
 def funding_lines(details: DataFrame, renames=SOURCE_NAME_RENAMES) -> DataFrame:
@@ -272,7 +274,10 @@ def text_project_funding(details: DataFrame, info: DataFrame) -> DataFrame:
 
     Source rows join the project attributes on ``cip_year_id``; several
     attribute rows for one id repeat the source rows, as the printed reports
-    imply. Totals are null-skipping sums of the joined rows (0 when all null).
+    imply. The Total rows come from the same aggregation as the source rows
+    (grouping sets: one set identifies each joined source row, the other is
+    the descriptive columns), and a window over the project-year adds up its
+    descriptive groups; sums skip nulls and an all-null project-year gives 0.
     Lines with more than eight amount tokens are left out here and listed by
     :func:`text_funding_quarantine`.
     """
@@ -280,27 +285,36 @@ def text_project_funding(details: DataFrame, info: DataFrame) -> DataFrame:
     src = f.select(
         F.col("report_fy").alias("fiscal_year"),
         F.col("cip_num").alias("cip_number"),
-        "filename", "bureau_name", "source_code", "source_name", "amt_type",
+        "filename", "bureau_name", "source_code", "source_name", "report_fy",
         parse_text_amount(F.get(F.col("tokens"), 0)).alias("appropriated_amt"),
-        "report_fy",
-        F.lit(0).alias("offset_fy"),
         parse_text_amount(F.get(F.col("tokens"), 1)).alias("boe_amt"),
+        F.struct("filename", "page", "line_no").alias("__line"),
     ).withColumn("cip_year_id", composite_key(F.col("cip_number"), F.col("fiscal_year")))
     attrs = info.select("cip_year_id", "project_desc", "project_title", "location",
                         parse_text_amount(F.col("operating_impact_amt")).alias("operating_impact_amt"),
-                        "contract_number")
-    sources = src.join(attrs, on="cip_year_id", how="left").select(*FUNDING_COLUMNS)
-    descriptive = [c for c in FUNDING_COLUMNS if c not in
-                   ("source_code", "source_name", "amt_type", "offset_fy", "appropriated_amt", "boe_amt")]
-    sums = sources.groupBy("cip_year_id").agg(
-        sum_skip_nulls_or_zero("appropriated_amt").alias("appropriated_amt"),
-        sum_skip_nulls_or_zero("boe_amt").alias("boe_amt"))
-    totals = (sources.select(*descriptive).distinct()
-              .join(sums, on="cip_year_id", how="left")
-              .withColumns({"source_code": F.lit(None).cast("int"), "source_name": F.lit(None).cast("string"),
-                            "amt_type": F.lit("Total"), "offset_fy": F.lit(None).cast("int")})
-              .select(*FUNDING_COLUMNS))
-    return sources.unionByName(totals)
+                        "contract_number",
+                        F.struct("filename", "bureau_name", "cip_number").alias("__info"))
+    sources = src.join(attrs, on="cip_year_id", how="left")
+    descriptive = ["fiscal_year", "cip_number", "filename", "bureau_name", "report_fy", "cip_year_id",
+                   "project_desc", "project_title", "location", "operating_impact_amt", "contract_number"]
+    row_identity = [*descriptive, "source_code", "source_name", "__line", "__info"]
+    g = sources.groupingSets([row_identity, descriptive], *row_identity).agg(
+        F.sum("appropriated_amt").alias("appropriated_amt"), F.sum("boe_amt").alias("boe_amt"),
+        F.grouping_id().alias("__gid"))
+    is_total = F.col("__gid") != 0
+    per_year = Window.partitionBy("cip_year_id", is_total)
+    zero = F.lit(0).cast("long")
+    out = g.select(
+        *descriptive,
+        F.when(~is_total, F.col("source_code")).alias("source_code"),
+        F.when(~is_total, F.col("source_name")).alias("source_name"),
+        F.when(is_total, F.lit("Total")).otherwise(F.lit("Source")).alias("amt_type"),
+        F.when(is_total, F.coalesce(F.sum("appropriated_amt").over(per_year), zero))
+         .otherwise(F.col("appropriated_amt")).alias("appropriated_amt"),
+        F.when(is_total, F.lit(None).cast("int")).otherwise(F.lit(0)).alias("offset_fy"),
+        F.when(is_total, F.coalesce(F.sum("boe_amt").over(per_year), zero))
+         .otherwise(F.col("boe_amt")).alias("boe_amt"))
+    return out.select(*FUNDING_COLUMNS)
 
 
 FUNDING_COLUMNS = [
