@@ -128,3 +128,33 @@ def test_locations_clean(spark, data_dir):
     cols = ["feature_no", "cip_number", "fiscal_year", "project_title_map", "cip_year_id", "location_map",
             "new_request_flag", "layer_name", "geom_type"]
     assert_same_rows(actual, expected, cols)
+
+
+def _profile(rows, columns, labels):
+    out = []
+    for i, c in enumerate(columns):
+        vals = [r[c] for r in rows]
+        nn = [v for v in vals if v is not None]
+        if nn and isinstance(nn[0], list):
+            lo = hi = None
+            distinct = {tuple(v) for v in nn}
+        else:
+            def key(v):
+                return v.encode() if isinstance(v, str) else v
+            lo, hi = (min(nn, key=key), max(nn, key=key)) if nn else (None, None)
+            distinct = set(nn)
+
+        def text(v):
+            return None if v is None else ("true" if v is True else "false" if v is False else str(v))
+        out.append(dict(pos=i + 1, variable=c, label=labels.get(c), n_na=len(vals) - len(nn),
+                        unique_values=len(distinct) + (1 if len(nn) < len(vals) else 0),
+                        range_min=text(lo), range_max=text(hi)))
+    return out
+
+
+def test_data_dictionary(spark, data_dir):
+    columns = [c for c in ENRICHED_COLUMNS if c not in ("sheet_no", "row_no")]
+    labels = {r["variable"]: r["label"] for r in brute.load(data_dir, "column_labels")}
+    expected = _profile(_brute_enriched(data_dir), columns, labels)
+    cols = ["pos", "variable", "label", "n_na", "unique_values", "range_min", "range_max"]
+    assert_same_rows(rows_of(jobs.data_dictionary(spark, data_dir)), expected, cols)
