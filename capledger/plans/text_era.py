@@ -346,13 +346,18 @@ def text_plan_amounts(details: DataFrame) -> DataFrame:
 
 
 def text_printed_total_check(details: DataFrame) -> DataFrame:
-    """Printed Total lines that disagree with the sum of the project's source lines in the file."""
+    """Printed Total lines that disagree with the sum of the project's source lines in the file.
+
+    Printed values come from the last line tagged total and named ``Total``
+    of each (file, project); sums run over every line tagged source of that
+    project in the file, skipping nulls (0 when there is none).
+    """
     f = funding_lines(details).withColumns({
         "__app": parse_text_amount(F.get(F.col("tokens"), 0)),
         "__boe": parse_text_amount(F.get(F.col("tokens"), 1)),
     })
     key = ["filename", "cip_num"]
-    sums = (f.where((F.col("amt_type") == "Source") & (F.col("n_tokens") <= MAX_AMOUNT_TOKENS))
+    sums = (f.where(F.col("key") == "source")
             .groupBy(*key).agg(F.sum("__app").alias("sum_appropriated_amt"), F.sum("__boe").alias("sum_boe_amt")))
     printed = (f.where((F.col("key") == "total") & (F.col("amt_type") == "Total"))
                .groupBy(*key).agg(F.max_by(F.struct("__app", "__boe"), F.struct(*READING_ORDER)).alias("__p")))

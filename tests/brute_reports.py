@@ -537,3 +537,200 @@ def sheet_index(cells):
                 break
         out.append(dict(folder=folder, filename=f, sheet_no=s, sheet=name, agency=agency))
     return out
+
+
+PLAIN_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)"
+
+
+def text_funding_quarantine(pages):
+    out = []
+    for r in brute.text_lines(pages):
+        if r["key"] not in ("source", "total"):
+            continue
+        p = brute.funding_line(r)
+        n = len(p["tokens"])
+        if n == 0:
+            continue
+        reason = "too_many_tokens" if n > 8 else (
+            "bad_amount" if any(not re.fullmatch(PLAIN_NUMBER, t) for t in p["tokens"]) else None)
+        if reason:
+            out.append(dict(filename=r["filename"], page=r["page"], line_no=r["line_no"], text=r["text"],
+                            amount_text=p["amount_text"], n_tokens=n, reason=reason))
+    return out
+
+
+def text_printed_total_check(details):
+    printed, sums = {}, defaultdict(lambda: [0, 0])
+    for r in sorted(details, key=lambda r: (r["filename"], r["page"], r["line_no"])):
+        if r["key"] not in ("source", "total"):
+            continue
+        p = brute.funding_line(r)
+        toks = p["tokens"] + [None, None]
+        a, b = brute.text_amount(toks[0]), brute.text_amount(toks[1])
+        k = (r["filename"], r["cip_num"])
+        if r["key"] == "total" and p["name"] == "Total":
+            printed[k] = (a, b)
+        if r["key"] == "source":
+            sums[k][0] += a or 0
+            sums[k][1] += b or 0
+    out = []
+    for (f, cip), (a, b) in printed.items():
+        sa, sb = sums[(f, cip)] if (f, cip) in sums else (0, 0)
+        if a is None or b is None or a != sa or b != sb:
+            out.append(dict(filename=f, cip_number=cip, fiscal_year=int(re.match(r"^\d+", f).group(0)),
+                            printed_appropriated_amt=a, sum_appropriated_amt=sa, printed_boe_amt=b, sum_boe_amt=sb))
+    return out
+
+
+def text_plan_amounts(details):
+    out = []
+    for r in details:
+        if r["key"] not in ("source", "total"):
+            continue
+        p = brute.funding_line(r)
+        if len(p["tokens"]) > 8 or p["amt_type"] != "Source":
+            continue
+        fy = int(re.match(r"^\d+", r["filename"]).group(0))
+        for off, tok in enumerate(p["tokens"][1:7]):
+            out.append(dict(filename=r["filename"], page=r["page"], line_no=r["line_no"], cip_number=r["cip_num"],
+                            source_code=p["code"], source_name=p["name"], report_fy=fy, offset_fy=off,
+                            fiscal_year=fy + off, amount_amt=brute.text_amount(tok)))
+    return out
+
+
+def program_plan_amounts(program_rows):
+    out = []
+    for r in program_rows:
+        m = re.search(r"FY(\d{4})", r["filename"])
+        fy = int(m.group(1)) if m else None
+        for i in range(1, 7):
+            out.append(dict(filename=r["filename"], sheet_no=r["sheet_no"], row_no=r["row_no"],
+                            cip_number=r["cip_number"], amt_type=r["amt_type"], source_code=r["source_code"],
+                            report_fy=fy, plan_year=i, fiscal_year=None if fy is None else fy + i - 1,
+                            amount_amt=r[f"fy{i}_amt"]))
+    return out
+
+
+def report_page_inventory(pages):
+    kept = brute.text_lines(pages)
+    details = brute.text_details(pages)
+    out = []
+    for f, ps in group(brute.dedupe(pages, ["filename", "page"]), lambda p: p["filename"]).items():
+        ks = [r for r in kept if r["filename"] == f]
+        ds = [r for r in details if r["filename"] == f]
+        out.append(dict(filename=f, year=min(ps, key=lambda p: p["page"])["year"], n_pages=len({p["page"] for p in ps}),
+                        n_lines=sum(len(p["text"].split("\n")) for p in ps), n_kept_lines=len(ks),
+                        n_projects=len({re.match(r"^\d{3}-\d{3}", r["text"]).group(0) for r in ks if r["key"] == "project"}),
+                        n_bureaus=len({r["bureau_name"] for r in ds if r["bureau_name"] is not None}),
+                        n_untagged=sum(1 for r in ks if r["key"] is None),
+                        n_source_lines=sum(1 for r in ks if r["key"] == "source"),
+                        n_total_lines=sum(1 for r in ks if r["key"] == "total")))
+    return out
+
+
+AMOUNT_POSITIONS = {7: "appropriated_amt", 8: "agency_amt", 9: "planning_amt", 10: "bof_amt", 13: "boe_amt",
+                    15: "budget_amt", 18: "total_amt"}
+
+
+def grid_amount_quarantine(cells):
+    kept = {(r["filename"], r["sheet_no"], r["row_no"]): r for r in brute.grid_rows(cells, "budget")}
+    out = []
+    for c in brute.dedupe([c for c in cells if c["folder"] == "budget"], ["filename", "sheet_no", "row_no"]):
+        k = (c["filename"], c["sheet_no"], c["row_no"])
+        if k not in kept:
+            continue
+        t = brute.trim_cells(c["cells"])
+        for pos, col in AMOUNT_POSITIONS.items():
+            v = t[pos - 1] if pos - 1 < len(t) else None
+            if v is not None and brute.grid_int(v) is None:
+                out.append(dict(filename=k[0], sheet_no=k[1], row_no=k[2], column=col, cell_text=v,
+                                cip_number=kept[k]["cip_number"], amt_type=kept[k]["amt_type"]))
+    return out
+
+
+def grid_total_check(all_years):
+    stages = ["appropriated_amt", "agency_amt", "planning_amt", "bof_amt", "boe_amt", "budget_amt", "total_amt"]
+    out = []
+    for (f, s), rs in group(all_years, lambda r: (r["filename"], r["sheet_no"])).items():
+        rs.sort(key=lambda r: r["row_no"])
+        for i, r in enumerate(rs):
+            if r["amt_type"] != "Total":
+                continue
+            srcs = []
+            j = i - 1
+            while j >= 0 and rs[j]["amt_type"] == "Source" and rs[j]["cip_number"] == r["cip_number"]:
+                srcs.append(rs[j])
+                j -= 1
+            for st in stages:
+                vals = [x[st] for x in srcs]
+                total = None if not srcs or any(v is None for v in vals) else sum(vals)
+                if r[st] is None or total is None or r[st] != total:
+                    out.append(dict(filename=f, sheet_no=s, row_no=r["row_no"], fiscal_year=r["fiscal_year"],
+                                    cip_number=r["cip_number"], stage=st, printed_amt=r[st], sum_amt=total))
+    return out
+
+
+def sheet_structure_check(cells):
+    out = []
+    rows = brute.dedupe(cells, ["filename", "sheet_no", "row_no"])
+    for (folder, f, s), rs in group(rows, lambda r: (r["folder"], r["filename"], r["sheet_no"])).items():
+        rs.sort(key=lambda r: r["row_no"])
+        width = 18 if folder == "budget" else 17
+        t = [brute.trim_cells(r["cells"]) for r in rs]
+        bad_width = sum(1 for r in rs if len(r["cells"]) != width)
+        has_title = any(c and c[0] is not None and c[0].startswith("Ordinance of Estimates Recommendation for:") for c in t)
+        is_proj = [len(c) > 1 and c[1] is not None and re.search(r"\d{3}-\d{3}", c[1]) is not None for c in t]
+        is_total = [len(c) > 1 and c[1] == "Total" for c in t]
+        no_total = 0
+        for i in range(len(rs)):
+            if not is_proj[i]:
+                continue
+            for j in range(i + 1, len(rs) + 1):
+                if j == len(rs) or is_proj[j]:
+                    no_total += 1
+                    break
+                if is_total[j]:
+                    break
+        mx = max(r["row_no"] for r in rs)
+        gap = mx - len({r["row_no"] for r in rs if r["row_no"] >= 1})
+        for name, count, hit in (("wrong_width", bad_width, bad_width > 0), ("no_title", 0, not has_title),
+                                 ("project_without_total", no_total, no_total > 0), ("row_gap", gap, gap > 0)):
+            if hit:
+                out.append(dict(folder=folder, filename=f, sheet_no=s, problem=name, count=count))
+    return out
+
+
+def feature_quality_check(harm):
+    out = []
+    for h in harm:
+        g = h["geometry"]
+        checks = [
+            ("no_geometry", g is None or not g.get("coordinates"), None),
+            ("no_project", h["cip_number"] is None, None),
+            ("bad_project", h["cip_number"] is not None and not re.fullmatch(r"\d{3}-\d{3}", h["cip_number"]),
+             h["cip_number"]),
+            ("id_year_mismatch", h["FY"] is not None and h["cip_year_id"] is not None and h["cip_year_id"][-4:] != h["FY"],
+             h["cip_year_id"]),
+            ("bad_id", h["cip_year_id"] is not None and not re.search(r"\d{4}$", h["cip_year_id"]), h["cip_year_id"]),
+        ]
+        for name, hit, detail in checks:
+            if hit:
+                out.append(dict(feature_no=h["feature_no"], layer_name=h["layer_name"], problem=name, detail=detail))
+    return out
+
+
+def locations_with_budget(clean, enriched):
+    totals = group([r for r in enriched if r["amt_type"] == "Total"], lambda r: (r["fiscal_year"], r["cip_number"]))
+    cols = ["project_title", "bureau_name", "appropriated_amt", "agency_amt", "planning_amt", "bof_amt", "boe_amt",
+            "budget_amt", "total_amt"]
+    out = []
+    for c in clean:
+        k = (c["fiscal_year"], c["cip_number"])
+        m = totals.get(k) if None not in k else None
+        if m and len(m) > 1:
+            raise ValueError("several budget totals")
+        t = m[0] if m else {}
+        out.append(dict(feature_no=c["feature_no"], fiscal_year=c["fiscal_year"], cip_number=c["cip_number"],
+                        cip_year_id=c["cip_year_id"], layer_name=c["layer_name"], geom_type=c["geom_type"],
+                        **{x: t.get(x) for x in cols}))
+    return out

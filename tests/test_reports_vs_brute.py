@@ -230,3 +230,53 @@ def test_layer_schema_drift(spark, case):
 def test_sheet_index(spark, case):
     d, b = case
     check(spark, d, "sheet_index", br.sheet_index(b.cells))
+
+
+def test_text_funding_quarantine(spark, case):
+    d, b = case
+    check(spark, d, "text_funding_quarantine", br.text_funding_quarantine(b.pages))
+
+
+def test_text_printed_total_check(spark, case):
+    d, b = case
+    check(spark, d, "text_printed_total_check", br.text_printed_total_check(b.details))
+
+
+def test_text_plan_amounts(spark, case):
+    d, b = case
+    check(spark, d, "text_plan_amounts", br.text_plan_amounts(b.details))
+
+
+def test_program_plan_amounts(spark, case):
+    d, b = case
+    check(spark, d, "program_plan_amounts", br.program_plan_amounts(b.program))
+
+
+def test_report_page_inventory(spark, case):
+    d, b = case
+    check(spark, d, "report_page_inventory", br.report_page_inventory(b.pages))
+
+
+def test_grid_amount_quarantine(spark, case):
+    d, b = case
+    check(spark, d, "grid_amount_quarantine", br.grid_amount_quarantine(b.cells))
+
+
+def test_grid_total_check(spark, case):
+    d, b = case
+    check(spark, d, "grid_total_check", br.grid_total_check(b.all_years))
+
+
+def test_sheet_structure_check(spark, case):
+    d, b = case
+    check(spark, d, "sheet_structure_check", br.sheet_structure_check(b.cells))
+
+
+def test_feature_quality_check(spark, case):
+    d, b = case
+    check(spark, d, "feature_quality_check", br.feature_quality_check(brute.harmonized(b.features)))
+
+
+def test_locations_with_budget(spark, case):
+    d, b = case
+    check(spark, d, "locations_with_budget", br.locations_with_budget(b.clean, b.enriched))
