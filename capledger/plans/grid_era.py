@@ -111,10 +111,11 @@ def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False) -> Dat
         "operating_impact_amt": F.col("operating_impact_amt").cast("long") * F.lit(1000),
         "source": F.when(F.col("amt_type") == "Source", F.col("key")),
     })
-    rows = rows.withColumn("source_code", leading_integer(F.col("source")))
+    rows = rows.withColumns({"source_code": leading_integer(F.col("source")),
+                             "__digits": F.regexp_substr(F.col("source"), F.lit(r"^\d+"))})
     rows = rows.withColumns({
         "source_name": F.when(F.col("source_code").isNotNull(), trim_ws(
-            remove_first_literal(F.col("source"), F.col("source_code").cast("string")))),
+            remove_first_literal(F.col("source"), F.col("__digits")))),
         "bureau_program": code_prefix(F.col("cip_number")),
         "has_prior_appropriation": (F.when(F.col("appropriated_amt") > 0, F.lit(True))
                                     .when(F.col("appropriated_amt") == 0, F.lit(False))),

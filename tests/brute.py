@@ -308,7 +308,7 @@ def grid_rows(cells, folder="budget"):
             m = re.match(r"^\d+", src) if src else None
             code = int(m.group(0)) if m else None
             row.update(source=src, source_code=code,
-                       source_name=src.replace(str(code), "", 1).strip() if code is not None else None,
+                       source_name=src.replace(m.group(0), "", 1).strip() if code is not None else None,
                        bureau_program=carry["cip_number"][:3] if carry["cip_number"] else None,
                        has_prior_appropriation=(True if (row["appropriated_amt"] or 0) > 0 and row["appropriated_amt"] is not None
                                                 else False if row["appropriated_amt"] == 0 else None))
