@@ -52,8 +52,10 @@ def geometry_type(geometry) -> Column:
     return F.upper(geometry_type_name(geometry))
 
 
-def _coords_text(geometry) -> Column:
-    return F.get_json_object(_c(geometry), "$.coordinates")
+def _parsed_coordinates(geometry, depth: int) -> Column:
+    """The ``coordinates`` member parsed at ``depth``, reading the geometry text once."""
+    schema = T.StructType([T.StructField("coordinates", _array_type(depth))])
+    return F.from_json(_c(geometry), schema).getField("coordinates")
 
 
 def _map_positions(arr: Column, depth: int, fn) -> Column:
@@ -81,7 +83,7 @@ def _transform_geometry(geometry, fx, fy) -> Column:
 
     out = None
     for name, depth in DEPTH_BY_TYPE.items():
-        parsed = F.from_json(_coords_text(g), _array_type(depth))
+        parsed = _parsed_coordinates(g, depth)
         rebuilt = F.concat(
             F.lit('{"type":"' + name + '","coordinates":'),
             F.to_json(_map_positions(parsed, depth, position_fn)),
@@ -122,7 +124,7 @@ def positions(geometry) -> Column:
     t = geometry_type_name(g)
     out = None
     for name, depth in DEPTH_BY_TYPE.items():
-        parsed = F.from_json(_coords_text(g), _array_type(depth))
+        parsed = _parsed_coordinates(g, depth)
         flat = _positions(parsed, depth)
         out = F.when(t == name, flat) if out is None else out.when(t == name, flat)
     return out

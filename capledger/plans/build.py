@@ -62,13 +62,18 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     def read(version: str) -> DataFrame:
         return spark.read.parquet(version)
 
-    pages = read_table(spark, data_dir, "report_pages")
-    details = text_era.text_project_details(pages)
+    # The tagged lines feed both the project attributes and the funding rows: write them once.
+    details_v = _versioned(spark, out_dir, "_text_project_details", text_in, data_dir, parquet(
+        lambda: text_era.text_project_details(read_table(spark, data_dir, "report_pages"))), [])
+    details = read(details_v)
     funding_v = _versioned(spark, out_dir, "text_project_funding", text_in, data_dir, parquet(
         lambda: text_era.text_project_funding(details, text_era.text_project_info(details)), ["fiscal_year"]), pending)
     xwalk_v = _versioned(spark, out_dir, "bureau_crosswalk", agency_in, data_dir, parquet(
         lambda: grid_era.bureau_crosswalk(read_table(spark, data_dir, "agency_cells"))), pending)
-    all_years = grid_era.grid_reports_all_years(read_table(spark, data_dir, "budget_cells"))
+    # The flattened rows feed both the history and the enriched table: write them once.
+    rows_v = _versioned(spark, out_dir, "_grid_reports_all_years", grid_in, data_dir, parquet(
+        lambda: grid_era.grid_reports_all_years(read_table(spark, data_dir, "budget_cells"))), [])
+    all_years = read(rows_v)
     history_v = _versioned(spark, out_dir, "project_history", grid_in, data_dir, parquet(
         lambda: grid_era.project_history(all_years)), pending)
 
