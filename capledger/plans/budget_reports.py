@@ -278,14 +278,15 @@ def quarantine_sheets(cells: DataFrame, problems: DataFrame) -> tuple[DataFrame,
 def funded_projects_without_location(enriched: DataFrame, clean_locations: DataFrame) -> DataFrame:
     """Grid-era project-years with adopted funding and no mapped feature."""
     py = first_totals(enriched).where(F.col("budget_amt") > 0)
-    mapped = clean_locations.select("fiscal_year", "cip_number")
+    # Distinct keys first: one project may hold a large share of the features.
+    mapped = clean_locations.select("fiscal_year", "cip_number").distinct()
     return py.join(mapped, ["fiscal_year", "cip_number"], "left_anti").select(
         "fiscal_year", "cip_number", "bureau_name", "project_title", "budget_amt")
 
 
 def locations_without_budget(clean_locations: DataFrame, all_years: DataFrame) -> DataFrame:
     """Mapped features whose project-year has no grid-era Total row (null keys never match)."""
-    totals = all_years.where(F.col("amt_type") == "Total").select("fiscal_year", "cip_number")
+    totals = all_years.where(F.col("amt_type") == "Total").select("fiscal_year", "cip_number").distinct()
     f = clean_locations.select("feature_no", "fiscal_year", "cip_number", "cip_year_id", "layer_name")
     cond = (f["fiscal_year"] == totals["fiscal_year"]) & (f["cip_number"] == totals["cip_number"])
     return f.join(totals, cond, "left_anti")
