@@ -101,3 +101,25 @@ def test_bureau_predictions_are_known_bureaus(spark, tables_root):
     known = {r[0] for r in enriched.select("bureau_name").distinct().collect() if r[0] is not None}
     for r in jobs.bureau_from_project_text(spark, d).collect():
         assert r.predicted_bureau in known and 0.0 <= r.confidence <= 1.0
+
+
+def test_next_year_forecast_matches_least_squares(spark, tables_root):
+    d = str(tables_root / "sf0.01")
+    py = first_totals(jobs.grid_reports_all_years(spark, d)).select("cip_number", "fiscal_year", "budget_amt").collect()
+    last = max(r.fiscal_year for r in py)
+    per = defaultdict(list)
+    for r in py:
+        per[r.cip_number].append(r)
+    got = {r.cip_number: r for r in jobs.next_year_budget_forecast(spark, d).collect()}
+    assert set(got) == {c for c, rs in per.items() if max(r.fiscal_year for r in rs) == last}
+    for cip, r in got.items():
+        pts = [(x.fiscal_year, x.budget_amt) for x in per[cip] if x.budget_amt is not None]
+        assert r.forecast_year == last + 1 and r.n_years == len(pts)
+        if len(pts) >= 2:
+            n = len(pts)
+            mx, my = sum(p[0] for p in pts) / n, sum(p[1] for p in pts) / n
+            sxx = sum((p[0] - mx) ** 2 for p in pts)
+            slope = sum((p[0] - mx) * (p[1] - my) for p in pts) / sxx if sxx else None
+            if slope is not None:
+                expected = max(0.0, my + slope * (last + 1 - mx))
+                assert abs(r.forecast_amt - expected) <= 1.0

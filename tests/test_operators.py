@@ -143,3 +143,35 @@ def test_resolve_chains(spark):
         (1, "z"): (None, None, False, True), (1, "w"): (None, None, False, True),
         (2, "b"): ("q", 1, False, False),
     }
+
+
+def test_key_remap_chains_job(spark, tables_root):
+    from capledger import jobs
+    d = str(tables_root / "odd")
+    rows = jobs.key_remap_chains(spark, d).collect()
+    fixes = spark.read.parquet(f"{d}/key_fixes.parquet").where("cip_number_updated is not null").collect()
+    edges = defaultdict(set)
+    for f in fixes:
+        edges[(f.fiscal_year, f.cip_number)].add(f.cip_number_updated)
+    assert {(r.fiscal_year, r.cip_number) for r in rows} == set(edges)
+    for r in rows:
+        seen, node, hops, state = {r.cip_number}, r.cip_number, 0, None
+        while True:
+            nxt = edges.get((r.fiscal_year, node))
+            if not nxt:
+                state = "final"
+                break
+            if len(nxt) > 1:
+                state = "ambiguous"
+                break
+            node = next(iter(nxt))
+            hops += 1
+            if node in seen:
+                state = "cyclic"
+                break
+            seen.add(node)
+        assert (r.ambiguous, r.cyclic) == (state == "ambiguous", state == "cyclic")
+        if state == "final":
+            assert (r.final_number, r.hops) == (node, hops)
+        else:
+            assert r.final_number is None and r.hops is None
