@@ -38,11 +38,6 @@ def leading_integer(col) -> Column:
     return F.regexp_substr(_c(col), F.lit(r"^\d+")).try_cast("int")
 
 
-def sum_skip_nulls_or_zero(col) -> Column:
-    """Sum ignoring nulls; an all-null group gives 0."""
-    return F.coalesce(F.sum(_c(col)), F.lit(0).cast("long"))
-
-
 def sum_strict(col) -> Column:
     """Sum that is null as soon as any input is null."""
     c = _c(col)

@@ -22,11 +22,6 @@ def code_prefix(col, n: int = 3) -> Column:
     return F.substring(_c(col), 1, n)
 
 
-def first_digit_run_int(col) -> Column:
-    """First run of digits in a text, as an integer (file name to year)."""
-    return F.regexp_substr(_c(col), F.lit(r"\d+")).try_cast("int")
-
-
 def fy_year(col) -> Column:
     """The four digits after ``FY`` in a text, as an integer."""
     return F.regexp_extract(_c(col), r"FY(\d{4})", 1).try_cast("int")

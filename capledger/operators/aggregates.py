@@ -1,29 +1,11 @@
-"""Aggregates that respect reading order, and prose formatting of lists."""
+"""Formatting of aggregated lists."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ordered_distinct(df: DataFrame, group: Sequence[str], value: str, order: Sequence[str],
-                     out: str) -> DataFrame:
-    """Per group, the distinct values of ``value`` in order of first appearance.
-
-    Nulls count as a value. Values are first reduced to one row per
-    (group, value) with a partial aggregate, so the final collect per group
-    holds only distinct values.
-    """
-    group, order = list(group), list(order)
-    firsts = df.groupBy(*group, value).agg(F.min(F.struct(*[F.col(o) for o in order])).alias("__o"))
-    return firsts.groupBy(*group).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("__o"), F.col(value).alias("__v")))),
-                    lambda s: s.getField("__v")).alias(out)
-    )
-
-
 def prose_list(arr) -> Column:
     """English list of an array: ``a``; ``a and b``; ``a, b, and c``. Null items print ``NA``."""
     a = F.transform(F.col(arr) if isinstance(arr, str) else arr, lambda x: F.coalesce(x, F.lit("NA")))
@@ -33,14 +15,3 @@ def prose_list(arr) -> Column:
             .when(n == 2, F.array_join(a, " and "))
             .otherwise(F.concat(F.array_join(F.slice(a, F.lit(1), n - 1), ", "), F.lit(", and "),
                                 F.element_at(a, -1))))
-
-
-def ordered_join(df: DataFrame, group: Sequence[str], text: str, order: Sequence[str], sep: str,
-                 out: str) -> DataFrame:
-    """Join the texts of each group with ``sep`` in reading order."""
-    group, order = list(group), list(order)
-    return df.groupBy(*group).agg(
-        F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(text).alias("__t")))),
-            lambda s: s.getField("__t")), sep).alias(out)
-    )

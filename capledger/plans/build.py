@@ -22,7 +22,7 @@ from capledger.functions.text import contract_number
 from capledger.plans import combined, grid_era, locations, profile, text_era
 from capledger.sources import sinks
 from capledger.sources.storage import checkpoint_root
-from capledger.sources.tables import SCHEMAS, read_table, table_path
+from capledger.sources.tables import read_table, table_path
 from capledger.streaming.incremental import BUCKET, bucket_of, read_stored
 
 # Bump when a plan changes what an output holds, so unchanged inputs are rebuilt.
@@ -181,5 +181,3 @@ def upsert_budget_year(spark: SparkSession, store_dir: str, cells_batch: DataFra
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
-
-__all__ = ["build_all_outputs", "upsert_budget_year", "grid_rows_by_name", "SCHEMAS"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from capledger.functions.text import contract_codes_all, contract_code, norm_location
 from capledger.operators.joins import join_null_safe
@@ -23,11 +22,6 @@ COMBINED_COLUMNS = [
 FIRST_GRID_YEAR = 2014
 
 
-def _typed_like(df: DataFrame, columns: list[str], schema: T.StructType) -> DataFrame:
-    types = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns])
-
-
 def budgets_combined(grid_enriched: DataFrame, text_funding: DataFrame) -> DataFrame:
     """``Total`` rows of the grid era, then those of the text era, in the 17 combined columns.
 

@@ -107,25 +107,6 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return json.loads(pointer)["path"]
 
 
-def current_fingerprint(spark: SparkSession, root: str) -> str | None:
-    pointer = read_text_file(spark, f"{root.rstrip('/')}/{POINTER_FILE}")
-    return json.loads(pointer)["fingerprint"] if pointer else None
-
-
-def publish(spark: SparkSession, root: str, fingerprint: str, write) -> str:
-    """Write a new version of the output at ``root`` and make it current.
-
-    ``write(path)`` performs the Spark write into a fresh folder. Only after it
-    succeeds is the pointer switched; a failure or a stop leaves the previous
-    version current. Returns the folder of the new version.
-    """
-    version = f"{root.rstrip('/')}/v-{fingerprint[:16]}-{uuid.uuid4().hex[:8]}"
-    write(version)
-    write_text_file_atomically(spark, f"{root.rstrip('/')}/{POINTER_FILE}",
-                               json.dumps({"path": version, "fingerprint": fingerprint}))
-    return version
-
-
 def fingerprint_inputs(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """Hash of the input files' names, sizes and modification times, to detect unchanged inputs."""
     parts = [salt]

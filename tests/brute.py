@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import unicodedata
 from collections import OrderedDict, defaultdict
 
 import pyarrow.parquet as pq
@@ -27,8 +28,6 @@ LINE_RULES = [
 ]
 NOISE = {"", "Description:", "Amounts in Thousands"}
 CONTRACT = r"(?:TR |Tr |TR|TR-|SWC|SWC |SWC-|WC|WC-|WC |SDC|SDC |SDC-|SC |SC|SC-|ER |ER-|ER)\d+"
-# Java's \p{P}: Unicode punctuation categories.
-import unicodedata
 
 
 def load(data_dir: str, name: str) -> list[dict]:
@@ -163,7 +162,7 @@ def text_amount(tok):
     if tok is None:
         return None
     try:
-        from decimal import Decimal, InvalidOperation
+        from decimal import Decimal
         d = Decimal(tok.strip())
         if not d.is_finite():
             return None

@@ -6,7 +6,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from capledger.functions.amounts import parse_grid_amount, parse_text_amount, trailing_integer
 from capledger.functions.keys import composite_key

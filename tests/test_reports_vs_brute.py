@@ -280,3 +280,20 @@ def test_feature_quality_check(spark, case):
 def test_locations_with_budget(spark, case):
     d, b = case
     check(spark, d, "locations_with_budget", br.locations_with_budget(b.clean, b.enriched))
+
+
+def test_quarantine_sheets_splits_cells(spark, tables_root):
+    from capledger.plans.budget_reports import quarantine_sheets, sheet_structure_check
+    from capledger.sources.tables import read_table
+    from pyspark.sql import functions as F
+    cells = read_table(spark, str(tables_root / "odd"), "budget_cells")
+    # Made-up damage: drop a row in the middle of one sheet so that it breaks the layout.
+    first = cells.select("filename", "sheet_no").orderBy("filename", "sheet_no").first()
+    damaged = cells.where(~((F.col("filename") == first.filename) & (F.col("sheet_no") == first.sheet_no)
+                            & (F.col("row_no") == 2)))
+    problems = sheet_structure_check(damaged)
+    ok, held = quarantine_sheets(damaged, problems)
+    held_sheets = {(r.filename, r.sheet_no) for r in held.select("filename", "sheet_no").distinct().collect()}
+    assert (first.filename, first.sheet_no) in held_sheets
+    assert held_sheets == {(r.filename, r.sheet_no) for r in problems.collect()}
+    assert ok.count() + held.count() == damaged.count()

@@ -6,14 +6,12 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capledger.operators.columns import map_columns, rename_relocate, select_by_pattern, when_column_present
 from capledger.operators.reshape import split_to_columns, unpivot_offsets
 from capledger.plans import text_era
 from capledger.sources.files import scan_feature_layers, scan_report_pages, scan_side_table
-from tests.compare import assert_same_rows, rows_of
 
 
 def test_scan_report_pages_round_trip(spark, scratch):
