@@ -14,12 +14,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capledger.functions.keys import fy_year
 from capledger.functions.text import contract_number
-from capledger.plans import combined, grid_era, locations, profile, text_era
+from capledger.plans import budget_reports, combined, grid_era, locations, profile, text_era
 from capledger.sources import sinks
 from capledger.sources.storage import checkpoint_root
 from capledger.sources.tables import read_table, table_path
@@ -44,11 +46,17 @@ def _versioned(spark: SparkSession, out_dir: str, name: str, inputs: list[str],
 def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build every published output under ``out_dir`` and return the final corrected table.
 
-    Outputs: text-era funding and grid-era table (Parquet partitioned by
-    fiscal_year), bureau crosswalk, project history, cleaned locations,
-    GeoJSON lines, combined CSV, corrected table (partitioned by
-    fiscal_year) and the data dictionary (CSV). The grid-era table also gets
-    a sorted CSV export.
+    Outputs: tagged report lines, text-era funding and grid-era table
+    (Parquet partitioned by fiscal_year), bureau crosswalk, project history,
+    cleaned locations, GeoJSON lines, combined CSV, corrected table
+    (partitioned by fiscal_year) and the data dictionary (CSV). The grid-era
+    table also gets a sorted CSV export. Funding lines that do not parse,
+    sheets that break the print layout and unusable map features are written
+    to their own quarantine tables next to the outputs.
+
+    The text, grid and location outputs depend on disjoint raw tables, so
+    their writes are submitted as concurrent Spark jobs from three threads;
+    the combined outputs follow once all three are written.
     """
     pending: list = []
     text_in = ["report_pages"]
@@ -62,41 +70,59 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     def read(version: str) -> DataFrame:
         return spark.read.parquet(version)
 
-    # The tagged lines feed both the project attributes and the funding rows: write them once.
-    details_v = _versioned(spark, out_dir, "_text_project_details", text_in, data_dir, parquet(
-        lambda: text_era.text_project_details(read_table(spark, data_dir, "report_pages"))), [])
-    details = read(details_v)
-    funding_v = _versioned(spark, out_dir, "text_project_funding", text_in, data_dir, parquet(
-        lambda: text_era.text_project_funding(details, text_era.text_project_info(details)), ["fiscal_year"]), pending)
-    xwalk_v = _versioned(spark, out_dir, "bureau_crosswalk", agency_in, data_dir, parquet(
-        lambda: grid_era.bureau_crosswalk(read_table(spark, data_dir, "agency_cells"))), pending)
-    # The flattened rows feed both the history and the enriched table: write them once.
-    rows_v = _versioned(spark, out_dir, "_grid_reports_all_years", grid_in, data_dir, parquet(
-        lambda: grid_era.grid_reports_all_years(read_table(spark, data_dir, "budget_cells"))), [])
-    all_years = read(rows_v)
-    history_v = _versioned(spark, out_dir, "project_history", grid_in, data_dir, parquet(
-        lambda: grid_era.project_history(all_years)), pending)
-
-    def write_enriched(path: str) -> None:
-        e = grid_era.grid_budget_enriched(all_years, read(history_v), read(xwalk_v), sort=False)
-        sinks.write_parquet(e, f"{path}/table", ["fiscal_year"])
-        sorted_e = spark.read.parquet(f"{path}/table").orderBy(
-            F.asc_nulls_last("bureau_program"), F.desc_nulls_last("fiscal_year"), F.asc_nulls_last("cip_number"),
-            F.asc_nulls_last("source"), "filename", "sheet_no", "row_no").select(*grid_era.ENRICHED_COLUMNS)
-        sinks.write_csv(sorted_e, f"{path}/csv")
-    enriched_v = _versioned(spark, out_dir, "grid_budget_enriched", grid_in + agency_in, data_dir,
-                            write_enriched, pending)
+    def text_outputs() -> str:
+        # The tagged lines feed both the project attributes and the funding rows: write them once.
+        details_v = _versioned(spark, out_dir, "_text_project_details", text_in, data_dir, parquet(
+            lambda: text_era.text_project_details(read_table(spark, data_dir, "report_pages"))), [])
+        details = read(details_v)
+        _versioned(spark, out_dir, "text_report_lines", text_in, data_dir, parquet(
+            lambda: details.select("filename", "page", "year", "line_no", "text", "key")), pending)
+        _versioned(spark, out_dir, "text_funding_quarantine", text_in, data_dir, parquet(
+            lambda: text_era.text_funding_quarantine(details)), pending)
+        return _versioned(spark, out_dir, "text_project_funding", text_in, data_dir, parquet(
+            lambda: text_era.text_project_funding(details, text_era.text_project_info(details)), ["fiscal_year"]),
+            pending)
+
+    def grid_outputs() -> str:
+        xwalk_v = _versioned(spark, out_dir, "bureau_crosswalk", agency_in, data_dir, parquet(
+            lambda: grid_era.bureau_crosswalk(read_table(spark, data_dir, "agency_cells"))), pending)
+        # The flattened rows feed both the history and the enriched table: write them once.
+        rows_v = _versioned(spark, out_dir, "_grid_reports_all_years", grid_in, data_dir, parquet(
+            lambda: grid_era.grid_reports_all_years(read_table(spark, data_dir, "budget_cells"))), [])
+        all_years = read(rows_v)
+        _versioned(spark, out_dir, "sheet_structure_check", grid_in, data_dir, parquet(
+            lambda: budget_reports.sheet_structure_check(read_table(spark, data_dir, "budget_cells"))), pending)
+        history_v = _versioned(spark, out_dir, "project_history", grid_in, data_dir, parquet(
+            lambda: grid_era.project_history(all_years)), pending)
+
+        def write_enriched(path: str) -> None:
+            e = grid_era.grid_budget_enriched(all_years, read(history_v), read(xwalk_v), sort=False)
+            sinks.write_parquet(e, f"{path}/table", ["fiscal_year"])
+            sorted_e = spark.read.parquet(f"{path}/table").orderBy(
+                F.asc_nulls_last("bureau_program"), F.desc_nulls_last("fiscal_year"), F.asc_nulls_last("cip_number"),
+                F.asc_nulls_last("source"), "filename", "sheet_no", "row_no").select(*grid_era.ENRICHED_COLUMNS)
+            sinks.write_csv(sorted_e, f"{path}/csv")
+        return _versioned(spark, out_dir, "grid_budget_enriched", grid_in + agency_in, data_dir, write_enriched,
+                          pending)
+
+    def location_outputs() -> None:
+        harmonized = locations.locations_harmonized(read_table(spark, data_dir, "map_features"))
+        clean_v = _versioned(spark, out_dir, "locations_clean", loc_in, data_dir, parquet(
+            lambda: locations.locations_clean(harmonized, read_table(spark, data_dir, "key_fixes"), sort=True)),
+            pending)
+        _versioned(spark, out_dir, "feature_quality_check", ["map_features"], data_dir, parquet(
+            lambda: locations.feature_quality_check(harmonized)), pending)
+        _versioned(spark, out_dir, "locations_geojson", loc_in, data_dir, lambda path: sinks.write_lines(
+            locations.locations_geojson(read(clean_v)), "feature", path), pending)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        lanes = [pool.submit(text_outputs), pool.submit(grid_outputs), pool.submit(location_outputs)]
+        funding_v, enriched_v, _ = [lane.result() for lane in lanes]
     enriched = spark.read.parquet(f"{enriched_v}/table").select(*grid_era.ENRICHED_COLUMNS)
 
-    clean_v = _versioned(spark, out_dir, "locations_clean", loc_in, data_dir, parquet(
-        lambda: locations.locations_clean(locations.locations_harmonized(read_table(spark, data_dir, "map_features")),
-                                          read_table(spark, data_dir, "key_fixes"), sort=True)), pending)
-    _versioned(spark, out_dir, "locations_geojson", loc_in, data_dir, lambda path: sinks.write_lines(
-        locations.locations_geojson(read(clean_v)), "feature", path), pending)
-
     combined_df = combined.budgets_combined(enriched, read(funding_v))
-    combined_v = _versioned(spark, out_dir, "budgets_combined", text_in + grid_in + agency_in, data_dir,
-                            lambda path: sinks.write_csv(combined_df, path), pending)
+    _versioned(spark, out_dir, "budgets_combined", text_in + grid_in + agency_in, data_dir,
+               lambda path: sinks.write_csv(combined_df, path), pending)
     corrected_v = _versioned(spark, out_dir, "budgets_corrected", text_in + grid_in + agency_in + ["location_fixes"],
                              data_dir, parquet(lambda: combined.budgets_corrected(
                                  combined_df, read_table(spark, data_dir, "location_fixes")), ["fiscal_year"]), pending)
@@ -104,7 +130,6 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
                lambda path: sinks.write_csv(profile.column_profile(
                    enriched, read_table(spark, data_dir, "column_labels"), exclude=["sheet_no", "row_no"]), path),
                pending)
-    del combined_v
 
     # Every output is written: make them current together.
     for root, version, fp in pending:
