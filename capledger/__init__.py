@@ -15,4 +15,21 @@ Subpackages:
 * ``streaming`` -- Structured Streaming variants of the incremental jobs.
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+import functools
+
+__all__ = ["sources", "functions", "operators", "plans", "streaming", "code_version"]
+
+
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of the library's source files: stored outputs built by other code are rebuilt, not reused."""
+    import hashlib
+    from pathlib import Path
+
+    root = Path(__file__).parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+            h.update(str(path.relative_to(root)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:16]

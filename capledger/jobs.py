@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capledger import code_version
 from capledger.plans import budget_reports, build, combined, contracts, grid_era, locations, models, profile, text_era
 from capledger.sources.storage import work_folder
 from capledger.sources.tables import SCHEMAS, read_table
@@ -325,7 +326,7 @@ def next_year_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streams, incremental merges and the full build ---------------------------
 
 def _stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
-    digest = hashlib.sha256(data_dir.encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha256(f"{data_dir}:{code_version()}".encode("utf-8")).hexdigest()[:12]
     return work_folder(spark, f"streams/{name}-v{incremental.LAYOUT_VERSION}-{digest}")
 
 

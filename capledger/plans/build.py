@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capledger import code_version
 from capledger.functions.keys import fy_year
 from capledger.functions.text import contract_number
 from capledger.plans import budget_reports, combined, grid_era, locations, profile, text_era
@@ -27,7 +28,7 @@ from capledger.sources.storage import checkpoint_root
 from capledger.sources.tables import read_table, table_path
 from capledger.streaming.incremental import BUCKET, bucket_of, read_stored
 
-# Bump when a plan changes what an output holds, so unchanged inputs are rebuilt.
+# Bump to rebuild every output even when neither the inputs nor the library code changed.
 BUILD_VERSION = "1"
 
 
@@ -35,7 +36,8 @@ def _versioned(spark: SparkSession, out_dir: str, name: str, inputs: list[str],
                pending: list) -> str:
     """Write one output's version folder unless a complete one exists; queue its pointer switch."""
     root = f"{out_dir.rstrip('/')}/{name}"
-    fp = sinks.fingerprint_inputs(spark, [table_path(data_dir, t) for t in inputs], salt=f"{name}:{BUILD_VERSION}")
+    fp = sinks.fingerprint_inputs(spark, [table_path(data_dir, t) for t in inputs],
+                                  salt=f"{name}:{BUILD_VERSION}:{code_version()}")
     version = f"{root}/v-{fp[:24]}"
     if not sinks.path_exists(spark, f"{version}/_SUCCESS"):
         write(version)
