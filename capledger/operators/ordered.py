@@ -47,3 +47,73 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     agg = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]),
                                          F.struct(*[F.col(o) for o in order])).alias("__first"))
     return agg.select(*[F.col("__first").getField(c).alias(c) for c in cols])
+
+
+# Rows per block of the blocked scans: a workbook sheet in the .xls format never exceeds it, so ordinary
+# sheets are one block, while a sheet or document of any length spreads over many.
+DEFAULT_BLOCK_ROWS = 65536
+_BLK = "__blk"
+
+
+def _with_block(df: DataFrame, order: str, block_rows: int) -> DataFrame:
+    return df.withColumn(_BLK, F.floor(F.col(order) / F.lit(block_rows)).cast("long"))
+
+
+def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str, str],
+                 block_rows: int = DEFAULT_BLOCK_ROWS, reverse: bool = False, inclusive: bool = True) -> DataFrame:
+    """Carry the nearest non-null value of each source column along ``order`` within ``part``.
+
+    ``fills`` maps output column -> source column. Forward (default): the last
+    non-null value at or before the row (strictly before with
+    ``inclusive=False``); with ``reverse``: the first non-null value at or
+    after it (strictly after with ``inclusive=False``).
+
+    The rows are cut into blocks of ``block_rows`` consecutive ordinals. A
+    window per (part, block) fills within the block; a summary with one row
+    per block carries values across blocks through a window over blocks; a
+    join brings that carry back. A partition of any size -- one sheet holding
+    a third of all rows -- therefore spreads over many tasks, and the only
+    per-partition window runs over one row per block.
+    """
+    part = _names(part)
+    df = _with_block(df, order, block_rows)
+    w = Window.partitionBy(*part, _BLK).orderBy(order)
+    if reverse:
+        frame = w.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
+        local = {f"__loc_{o}": F.first(F.col(s), ignorenulls=True).over(frame) for o, s in fills.items()}
+        edge = {f"__edge_{o}": F.min_by(F.col(s), F.when(F.col(s).isNotNull(), F.col(order)))
+                for o, s in fills.items()}
+        bw = Window.partitionBy(*part).orderBy(_BLK).rowsBetween(1, Window.unboundedFollowing)
+        carry = {f"__in_{o}": F.first(F.col(f"__edge_{o}"), ignorenulls=True).over(bw) for o in fills}
+    else:
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        local = {f"__loc_{o}": F.last(F.col(s), ignorenulls=True).over(frame) for o, s in fills.items()}
+        edge = {f"__edge_{o}": F.max_by(F.col(s), F.when(F.col(s).isNotNull(), F.col(order)))
+                for o, s in fills.items()}
+        bw = Window.partitionBy(*part).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = {f"__in_{o}": F.last(F.col(f"__edge_{o}"), ignorenulls=True).over(bw) for o in fills}
+    df = df.withColumns(local)
+    blocks = df.groupBy(*part, _BLK).agg(*[e.alias(n) for n, e in edge.items()])
+    blocks = blocks.select(*part, _BLK, *[c.alias(n) for n, c in carry.items()])
+    df = df.join(blocks, [*part, _BLK], "left")
+    out = df.withColumns({o: F.coalesce(F.col(f"__loc_{o}"), F.col(f"__in_{o}")) for o in fills})
+    return out.drop(_BLK, *[f"__loc_{o}" for o in fills], *[f"__in_{o}" for o in fills])
+
+
+def blocked_previous(df: DataFrame, part: Sequence[str], order: str, source: str, out: str,
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The value of ``source`` on the previous row (by ``order``) within ``part``, null on the first row.
+
+    Same blocking as :func:`blocked_fill`: ``lag`` within the block, and for a
+    block's first row the last row of the nearest earlier block.
+    """
+    part = _names(part)
+    df = _with_block(df, order, block_rows)
+    w = Window.partitionBy(*part, _BLK).orderBy(order)
+    df = df.withColumn("__prev", F.lag(F.struct(F.col(source).alias("v"))).over(w))
+    blocks = df.groupBy(*part, _BLK).agg(F.max_by(F.struct(F.col(source).alias("v")), F.col(order)).alias("__last"))
+    bw = Window.partitionBy(*part).orderBy(_BLK)
+    blocks = blocks.select(*part, _BLK, F.lag("__last").over(bw).alias("__in"))
+    df = df.join(blocks, [*part, _BLK], "left")
+    prev = F.when(F.col("__prev").isNotNull(), F.col("__prev.v")).otherwise(F.col("__in.v"))
+    return df.withColumn(out, prev).drop(_BLK, "__prev", "__in")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from capledger.functions.keys import fy_year
 from capledger.functions.text import squish
-from capledger.operators.ordered import first_per_key
+from capledger.operators.ordered import DEFAULT_BLOCK_ROWS, blocked_fill, first_per_key
 from capledger.operators.versions import version_history
 from capledger.plans.grid_era import ROW_ORDER, cell, trimmed_cells
 
@@ -227,12 +227,13 @@ def program_budget_consistency(program_rows: DataFrame, all_years: DataFrame) ->
     return out.where(differs)
 
 
-def sheet_structure_check(cells: DataFrame) -> DataFrame:
+def sheet_structure_check(cells: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Sheets that break the print layout, one row per sheet and problem.
 
     Problems: rows of the wrong width, no title row, a project row not
     followed by a ``Total`` before the next project or the sheet end, and
-    missing row numbers. The per-sheet window is bounded by the sheet size.
+    missing row numbers. The next project and Total rows come from a blocked
+    backward scan, so a very large sheet still spreads over many tasks.
     """
     rows = trimmed_cells(cells)
     width = F.when(F.col("folder") == "budget", F.lit(LAYOUT_WIDTH["budget"])).otherwise(
@@ -243,11 +244,11 @@ def sheet_structure_check(cells: DataFrame) -> DataFrame:
                        F.coalesce(cell(1).startswith(TITLE_PREFIX), F.lit(False)).alias("is_title"),
                        F.coalesce(key2.rlike(PROJECT_NUMBER), F.lit(False)).alias("is_project"),
                        F.coalesce(key2 == "Total", F.lit(False)).alias("is_total"))
-    after = Window.partitionBy("filename", "sheet_no").orderBy("row_no").rowsBetween(1, Window.unboundedFollowing)
-    rows = rows.withColumns({
-        "next_project": F.min(F.when(F.col("is_project"), F.col("row_no"))).over(after),
-        "next_total": F.min(F.when(F.col("is_total"), F.col("row_no"))).over(after),
-    })
+    rows = rows.withColumns({"__proj_row": F.when(F.col("is_project"), F.col("row_no")),
+                             "__total_row": F.when(F.col("is_total"), F.col("row_no"))})
+    rows = blocked_fill(rows, ["filename", "sheet_no"], "row_no",
+                        {"next_project": "__proj_row", "next_total": "__total_row"},
+                        block_rows, reverse=True, inclusive=False)
     no_total = F.col("is_project") & (F.col("next_total").isNull() | (
         F.col("next_project").isNotNull() & (F.col("next_project") < F.col("next_total"))))
     per_sheet = rows.groupBy("folder", "filename", "sheet_no").agg(

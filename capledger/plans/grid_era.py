@@ -6,9 +6,9 @@ Funds`` header, one row per funding source and a ``Total`` row. The jobs name
 cells by position, carry project attributes down each sheet and keep the
 typed Source and Total rows.
 
-Sheet order is explicit (``row_no``). A sheet is bounded by its workbook
-format's row limit (65,536 rows for ``.xls``), so sheet-level windows are the
-natural, bounded unit of order; sheets spread over all tasks.
+Sheet order is explicit (``row_no``). Carried-down values run as blocked
+scans over blocks of rows within each sheet, so a sheet of any size -- one
+agency may hold a large share of all rows -- spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from capledger.functions.text import (
 )
 from capledger.operators.aggregates import prose_list
 from capledger.operators.joins import join_many_to_one
-from capledger.operators.ordered import fill_down_window, first_per_key
+from capledger.operators.ordered import DEFAULT_BLOCK_ROWS, blocked_fill, blocked_previous, first_per_key
 
 # Cell positions (from 1) of the budget layout, 18 cells wide.
 BUDGET_LAYOUT = {
@@ -73,36 +73,42 @@ def cell(i: int):
     return F.try_element_at(F.col("cells"), F.lit(i))
 
 
-def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False) -> DataFrame:
+def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False,
+                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Source and Total rows of every sheet in ``folder``, typed.
 
     With ``keep_raw`` the trimmed amount texts are kept as ``raw_<column>``.
+    The previous row's key and the carried-down attributes use blocked scans
+    (:func:`capledger.operators.ordered.blocked_fill`), so one sheet holding a
+    large share of all rows still spreads over many tasks.
     """
     layout = BUDGET_LAYOUT if folder == "budget" else PROGRAM_LAYOUT
     amount_cols = [n for n in layout.values() if n.endswith("_amt") and n != "operating_impact_amt"]
     rows = trimmed_cells(cells.where(F.col("folder") == folder))
     rows = rows.select(*ROW_ORDER, *[cell(i).alias(n) for i, n in layout.items()])
-    w = Window.partitionBy(*SHEET).orderBy("row_no")
-    if "agency_name" in layout.values():
+    has_agency = "agency_name" in layout.values()
+    if has_agency:
         rows = rows.withColumn("agency_name", remove_first_match(F.col("agency_name"), "^" + TITLE_PREFIX))
-        rows = rows.withColumns(fill_down_window(["agency_name"], SHEET, ["row_no"]))
     key = F.col("key")
     rows = rows.withColumn("operating_impact_amt", trailing_integer(F.col("operating_impact_amt")))
     rows = rows.withColumns({
         "cip_number": F.when(key.rlike(r"\d{3}-\d{3}"), key),
         "key": F.when(F.col("operating_impact_amt").isNull(), key),
     })
+    rows = blocked_previous(rows, SHEET, "row_no", "key", "__prev_key", block_rows)
     key, value = F.col("key"), F.col("value")
     rows = rows.withColumns({
         "location": F.when(key == "Location:", value),
         "project_desc": F.when(key == "Description:", value),
         "project_title": F.when(F.col("cip_number").isNotNull(), value),
         "amt_type": (F.when(F.col("cip_number").isNotNull(), F.col("cip_number"))
-                     .when(F.lag("key", 1).over(w) == "Source of Funds", F.lit("Source"))
+                     .when(F.col("__prev_key") == "Source of Funds", F.lit("Source"))
                      .when(key == "Total", F.lit("Total"))),
     })
     carried = ["location", "project_desc", "project_title", "cip_number", "amt_type", "operating_impact_amt"]
-    rows = rows.withColumns(fill_down_window(carried, SHEET, ["row_no"]))
+    if has_agency:
+        carried.append("agency_name")
+    rows = blocked_fill(rows, SHEET, "row_no", {c: c for c in carried}, block_rows)
     rows = rows.where(F.col("amt_type").isin("Source", "Total") & F.col("key").isNotNull())
     if keep_raw:
         rows = rows.withColumns({f"raw_{c}": F.col(c) for c in amount_cols})
@@ -125,14 +131,14 @@ def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False) -> Dat
     return rows.select(*out_cols, *extra)
 
 
-def grid_report_rows(cells: DataFrame) -> DataFrame:
+def grid_report_rows(cells: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Typed Source and Total rows of every budget-layout sheet."""
-    return flatten_sheets(cells, "budget")
+    return flatten_sheets(cells, "budget", block_rows=block_rows)
 
 
-def program_report_rows(cells: DataFrame) -> DataFrame:
+def program_report_rows(cells: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Typed Source and Total rows of every program-layout sheet, with six plan-year amounts."""
-    return flatten_sheets(cells, "program")
+    return flatten_sheets(cells, "program", block_rows=block_rows)
 
 
 def fiscal_year_by_file(cells: DataFrame, labels=FISCAL_YEAR_LABELS) -> DataFrame:
@@ -269,18 +275,21 @@ def grid_amount_quarantine(cells: DataFrame) -> DataFrame:
     return long.where(bad)
 
 
-def grid_total_check(all_years: DataFrame) -> DataFrame:
-    """Printed Total rows that differ from the sum of their section's Source rows, per stage."""
-    w = Window.partitionBy(*SHEET).orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
-    rows = all_years.withColumn("__sec", F.coalesce(
-        F.sum(F.when(F.col("amt_type") == "Total", 1).otherwise(0)).over(w), F.lit(0)))
+def grid_total_check(all_years: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Printed Total rows that differ from the sum of their section's Source rows, per stage.
+
+    A Source row belongs to the next Total row of its sheet (a blocked
+    backward scan) when it shares that Total's project number.
+    """
+    rows = all_years.withColumn("__total_row", F.when(F.col("amt_type") == "Total", F.col("row_no")))
+    rows = blocked_fill(rows, SHEET, "row_no", {"__section": "__total_row"}, block_rows, reverse=True)
     totals = rows.where(F.col("amt_type") == "Total").select(
-        *ROW_ORDER, "__sec", "fiscal_year", "cip_number", *[F.col(c).alias(f"p_{c}") for c in STAGE_COLUMNS])
-    sources = rows.where(F.col("amt_type") == "Source").groupBy(*SHEET, "__sec", "cip_number").agg(
-        *[sum_strict(c).alias(f"s_{c}") for c in STAGE_COLUMNS], F.lit(True).alias("__has"))
+        *ROW_ORDER, "fiscal_year", "cip_number", *[F.col(c).alias(f"p_{c}") for c in STAGE_COLUMNS])
+    sources = rows.where(F.col("amt_type") == "Source").groupBy(*SHEET, "__section", "cip_number").agg(
+        *[sum_strict(c).alias(f"s_{c}") for c in STAGE_COLUMNS])
     t, s = totals.alias("t"), sources.alias("s")
     cond = ((F.col("t.filename") == F.col("s.filename")) & (F.col("t.sheet_no") == F.col("s.sheet_no"))
-            & (F.col("t.__sec") == F.col("s.__sec")) & F.col("t.cip_number").eqNullSafe(F.col("s.cip_number")))
+            & (F.col("t.row_no") == F.col("s.__section")) & F.col("t.cip_number").eqNullSafe(F.col("s.cip_number")))
     j = t.join(s, cond, "left").select("t.*", *[F.col(f"s.s_{c}") for c in STAGE_COLUMNS])
     long = j.select(*ROW_ORDER, "fiscal_year", "cip_number", F.explode(F.array(*[
         F.struct(F.lit(c).alias("stage"), F.col(f"p_{c}").alias("printed_amt"), F.col(f"s_{c}").alias("sum_amt"))

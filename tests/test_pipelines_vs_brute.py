@@ -158,3 +158,25 @@ def test_data_dictionary(spark, data_dir):
     expected = _profile(_brute_enriched(data_dir), columns, labels)
     cols = ["pos", "variable", "label", "n_na", "unique_values", "range_min", "range_max"]
     assert_same_rows(rows_of(jobs.data_dictionary(spark, data_dir)), expected, cols)
+
+
+@pytest.mark.parametrize("block_rows", [2, 5])
+def test_sheet_jobs_with_small_blocks(spark, data_dir, block_rows):
+    """Blocks of a few rows make every sheet span many blocks; the results must not change."""
+    from capledger.plans import budget_reports, grid_era
+    from capledger.sources.tables import read_table
+    from tests import brute_reports
+    cells = read_table(spark, data_dir, "budget_cells")
+    raw = brute.load(data_dir, "budget_cells")
+    assert_same_rows(rows_of(grid_era.grid_report_rows(cells, block_rows)), brute.grid_rows(raw, "budget"),
+                     GRID_ROW_COLUMNS)
+    assert_same_rows(rows_of(grid_era.program_report_rows(cells, block_rows)), brute.grid_rows(raw, "program"),
+                     PROGRAM_ROW_COLUMNS)
+    checks = rows_of(budget_reports.sheet_structure_check(cells, block_rows))
+    expected = brute_reports.sheet_structure_check(raw)
+    assert_same_rows(checks, expected, ["folder", "filename", "sheet_no", "problem", "count"])
+    all_years = grid_era.grid_reports_all_years(cells)
+    got = rows_of(grid_era.grid_total_check(all_years, block_rows))
+    assert_same_rows(got, brute_reports.grid_total_check(brute.grid_all_years(raw)),
+                     ["filename", "sheet_no", "row_no", "fiscal_year", "cip_number", "stage", "printed_amt",
+                      "sum_amt"])
