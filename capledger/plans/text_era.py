@@ -24,7 +24,7 @@ from capledger.functions.text import (
     squish,
     trim_ws,
 )
-from capledger.operators.ordered import carried_in
+from capledger.operators.ordered import DEFAULT_BLOCK_ROWS, blocked_fill
 
 # Line tags, first matching pattern wins.
 LINE_RULES: list[tuple[str, str]] = [
@@ -82,7 +82,8 @@ def _is_desc(col):
     return F.when(col == "description", F.lit("description"))
 
 
-def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES) -> DataFrame:
+def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
+                 block_pages: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Kept report lines with their final tag and the values carried down the file.
 
     The tag rules look one line ahead (an untagged line before a description
@@ -92,9 +93,9 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES) -> DataF
 
     1. one window pass per page over the raw lines computes everything that
        needs no other page;
-    2. a per-page summary (one row per page) is scanned in page order to find
-       what each page inherits from the pages before it and needs from the
-       first line of the next page;
+    2. a per-page summary (one row per page) is scanned in page order, in
+       blocks of ``block_pages`` pages, to find what each page inherits from
+       the pages before it and needs from the first line of the next page;
     3. that context is joined back on (filename, page) and a second window
        pass over the same partitioning finishes the tags and fills.
 
@@ -137,24 +138,29 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES) -> DataF
         *[F.max_by(F.col(c), F.when(kept & F.col(c).isNotNull(), F.col("line_no"))).alias(f"last_{c}")
           for c in ("v_bureau", "v_cip", "v_title")],
     )
-    pw = Window.partitionBy(*PART).orderBy(*BLOCK)
-    ctx = summary.withColumn("next_first_key0", F.lead("first_key0", 1).over(pw))
+    # Page-level context: scans over the per-page summary, blocked so that a report of any
+    # length spreads over many tasks.
+    ctx = summary.withColumn("__first", _box(F.col("first_key0")))
+    ctx = blocked_fill(ctx, PART, "page", {"__next": "__first"}, block_pages, reverse=True, inclusive=False)
+    ctx = ctx.withColumn("next_first_key0", _v(F.col("__next")))
     nxt = _is_desc(F.col("next_first_key0"))
     ctx = ctx.withColumn("lk_key1", F.when(F.col("lk.is_last_raw"), F.coalesce(F.col("lk.key0"), nxt))
                          .otherwise(F.col("lk.key1_loc")))
-    ctx = ctx.withColumn("in_prev_key1", _v(carried_in(F.when(F.col("has_kept") == 1, _box(F.col("lk_key1"))),
-                                                       PART, BLOCK)))
+    ctx = ctx.withColumn("__lk_box", F.when(F.col("has_kept") == 1, _box(F.col("lk_key1"))))
+    ctx = blocked_fill(ctx, PART, "page",
+                       {"__in_prev": "__lk_box",
+                        **{f"in_{c}": f"last_{c}" for c in ("v_bureau", "v_cip", "v_title")}},
+                       block_pages, inclusive=False)
+    ctx = ctx.withColumn("in_prev_key1", _v(F.col("__in_prev")))
     f_key1 = F.when(F.col("fk.is_last_raw"), F.coalesce(F.col("fk.key0"), nxt)).otherwise(F.col("fk.key1_loc"))
     f_key2 = F.coalesce(f_key1, _is_desc(F.col("in_prev_key1")))
     l_key1 = F.coalesce(F.col("lr.key0"), nxt)
     l_prev = F.when(F.col("lr.pk").isNull(), F.col("in_prev_key1")).otherwise(F.col("lr.pk.v"))
     l_key2 = F.coalesce(l_key1, _is_desc(l_prev))
     ctx = ctx.withColumn("last_key2", F.coalesce(F.when(F.col("lr.kept"), l_key2), F.col("m_key2"), f_key2))
-    ctx = ctx.select(
-        *page, "next_first_key0", "in_prev_key1",
-        carried_in(F.col("last_key2"), PART, BLOCK).alias("in_key"),
-        *[carried_in(F.col(f"last_{c}"), PART, BLOCK).alias(f"in_{c}") for c in ("v_bureau", "v_cip", "v_title")],
-    )
+    ctx = blocked_fill(ctx, PART, "page", {"in_key": "last_key2"}, block_pages, inclusive=False)
+    ctx = ctx.select(*page, "next_first_key0", "in_prev_key1", "in_key",
+                     *[f"in_{c}" for c in ("v_bureau", "v_cip", "v_title")])
 
     p2 = p1.join(ctx, on=page, how="left")
     key1 = F.when(F.col("is_last_raw"), F.coalesce(F.col("key0"), _is_desc(F.col("next_first_key0")))) \
@@ -171,17 +177,19 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES) -> DataF
                                         "bureau_name", "cip_num", "project_title")
 
 
-def text_report_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES) -> DataFrame:
+def text_report_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
+                      block_pages: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Tagged, de-noised report lines.
 
     An untagged line just before a description line becomes one; noise lines
     are dropped; then an untagged line just after a description line (among
     kept lines) becomes one.
     """
-    return tagged_lines(pages, rules, noise).select("filename", "page", "year", "line_no", "text", "key")
+    return tagged_lines(pages, rules, noise, block_pages).select("filename", "page", "year", "line_no", "text", "key")
 
 
-def text_project_details(pages: DataFrame, excluded=EXCLUDED_LOCATION_FILES) -> DataFrame:
+def text_project_details(pages: DataFrame, excluded=EXCLUDED_LOCATION_FILES,
+                         block_pages: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every tagged line with its bureau, project number, title, location and raw impact.
 
     Bureau, project number and title carry down within the file; location and
@@ -189,7 +197,7 @@ def text_project_details(pages: DataFrame, excluded=EXCLUDED_LOCATION_FILES) ->
     kept for :func:`text_project_info`; select ``DETAIL_COLUMNS`` for the
     published table.
     """
-    d = tagged_lines(pages)
+    d = tagged_lines(pages, block_pages=block_pages)
     key, text = F.col("key"), F.col("text")
     d = d.withColumns({
         "location": F.when(key == "location", squish(remove_first_match(

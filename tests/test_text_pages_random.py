@@ -50,12 +50,14 @@ def _pages(seed: int, n_files: int = 3):
     return pages
 
 
+@pytest.mark.parametrize("block_pages", [2, 65536])
 @pytest.mark.parametrize("seed", range(6))
-def test_random_pages_match_row_by_row(spark, seed):
+def test_random_pages_match_row_by_row(spark, seed, block_pages):
     pages = _pages(seed)
     df = spark.createDataFrame(pages, "filename string, page int, year string, text string").repartition(4)
     cols = ["filename", "page", "year", "line_no", "text", "key"]
-    assert_same_rows(rows_of(text_era.text_report_lines(df)), brute.text_lines(pages), cols)
-    details = rows_of(text_era.text_project_details(df).select(*text_era.DETAIL_COLUMNS, "key_carried"))
+    assert_same_rows(rows_of(text_era.text_report_lines(df, block_pages=block_pages)), brute.text_lines(pages), cols)
+    details = rows_of(text_era.text_project_details(df, block_pages=block_pages)
+                      .select(*text_era.DETAIL_COLUMNS, "key_carried"))
     expected = brute.text_details(pages)
     assert_same_rows(details, expected, text_era.DETAIL_COLUMNS + ["key_carried"])
