@@ -55,10 +55,26 @@ DEFAULT_BLOCK_ROWS = 65536
 _BLK = "__blk"
 
 
-def _with_block(df: DataFrame, order: str, block_rows: int) -> DataFrame:
+def with_block(df: DataFrame, order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add the block number used by the blocked scans.
+
+    Blocked scans add and drop it themselves; adding it once before several
+    scans lets them share one partitioning of the rows (drop it afterwards
+    with :func:`drop_block`).
+    """
     return df.withColumn(_BLK, F.floor(F.col(order) / F.lit(block_rows)).cast("long"))
 
 
+def drop_block(df: DataFrame) -> DataFrame:
+    return df.drop(_BLK)
+
+
+def _blocked(df: DataFrame, order: str, block_rows: int) -> tuple[DataFrame, bool]:
+    if _BLK in df.columns:
+        return df, False
+    return with_block(df, order, block_rows), True
+
+
 def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str, str],
                  block_rows: int = DEFAULT_BLOCK_ROWS, reverse: bool = False, inclusive: bool = True) -> DataFrame:
     """Carry the nearest non-null value of each source column along ``order`` within ``part``.
@@ -76,7 +92,7 @@ def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str
     per-partition window runs over one row per block.
     """
     part = _names(part)
-    df = _with_block(df, order, block_rows)
+    df, added = _blocked(df, order, block_rows)
     w = Window.partitionBy(*part, _BLK).orderBy(order)
     if reverse:
         frame = w.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
@@ -97,7 +113,8 @@ def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str
     blocks = blocks.select(*part, _BLK, *[c.alias(n) for n, c in carry.items()])
     df = df.join(blocks, [*part, _BLK], "left")
     out = df.withColumns({o: F.coalesce(F.col(f"__loc_{o}"), F.col(f"__in_{o}")) for o in fills})
-    return out.drop(_BLK, *[f"__loc_{o}" for o in fills], *[f"__in_{o}" for o in fills])
+    out = out.drop(*[f"__loc_{o}" for o in fills], *[f"__in_{o}" for o in fills])
+    return out.drop(_BLK) if added else out
 
 
 def blocked_previous(df: DataFrame, part: Sequence[str], order: str, source: str, out: str,
@@ -108,7 +125,7 @@ def blocked_previous(df: DataFrame, part: Sequence[str], order: str, source: str
     block's first row the last row of the nearest earlier block.
     """
     part = _names(part)
-    df = _with_block(df, order, block_rows)
+    df, added = _blocked(df, order, block_rows)
     w = Window.partitionBy(*part, _BLK).orderBy(order)
     df = df.withColumn("__prev", F.lag(F.struct(F.col(source).alias("v"))).over(w))
     blocks = df.groupBy(*part, _BLK).agg(F.max_by(F.struct(F.col(source).alias("v")), F.col(order)).alias("__last"))
@@ -116,4 +133,5 @@ def blocked_previous(df: DataFrame, part: Sequence[str], order: str, source: str
     blocks = blocks.select(*part, _BLK, F.lag("__last").over(bw).alias("__in"))
     df = df.join(blocks, [*part, _BLK], "left")
     prev = F.when(F.col("__prev").isNotNull(), F.col("__prev.v")).otherwise(F.col("__in.v"))
-    return df.withColumn(out, prev).drop(_BLK, "__prev", "__in")
+    df = df.withColumn(out, prev).drop("__prev", "__in")
+    return df.drop(_BLK) if added else df

@@ -28,7 +28,14 @@ from capledger.functions.text import (
 )
 from capledger.operators.aggregates import prose_list
 from capledger.operators.joins import join_many_to_one
-from capledger.operators.ordered import DEFAULT_BLOCK_ROWS, blocked_fill, blocked_previous, first_per_key
+from capledger.operators.ordered import (
+    DEFAULT_BLOCK_ROWS,
+    blocked_fill,
+    blocked_previous,
+    drop_block,
+    first_per_key,
+    with_block,
+)
 
 # Cell positions (from 1) of the budget layout, 18 cells wide.
 BUDGET_LAYOUT = {
@@ -95,6 +102,7 @@ def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False,
         "cip_number": F.when(key.rlike(r"\d{3}-\d{3}"), key),
         "key": F.when(F.col("operating_impact_amt").isNull(), key),
     })
+    rows = with_block(rows, "row_no", block_rows)
     rows = blocked_previous(rows, SHEET, "row_no", "key", "__prev_key", block_rows)
     key, value = F.col("key"), F.col("value")
     rows = rows.withColumns({
@@ -108,7 +116,7 @@ def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False,
     carried = ["location", "project_desc", "project_title", "cip_number", "amt_type", "operating_impact_amt"]
     if has_agency:
         carried.append("agency_name")
-    rows = blocked_fill(rows, SHEET, "row_no", {c: c for c in carried}, block_rows)
+    rows = drop_block(blocked_fill(rows, SHEET, "row_no", {c: c for c in carried}, block_rows))
     rows = rows.where(F.col("amt_type").isin("Source", "Total") & F.col("key").isNotNull())
     if keep_raw:
         rows = rows.withColumns({f"raw_{c}": F.col(c) for c in amount_cols})

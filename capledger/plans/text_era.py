@@ -124,17 +124,15 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
         "key1_loc": F.coalesce(F.col("key0"), _is_desc(_v(F.col("nk")))),
     })
     p1 = p1.withColumn("pk", F.last(F.when(F.col("kept"), _box(F.col("key1_loc"))), ignorenulls=True).over(before))
-    p1 = p1.withColumn("key2_loc", F.coalesce(F.col("key1_loc"), _is_desc(_v(F.col("pk")))))
 
     kept = F.col("kept")
     summary = p1.groupBy(*page).agg(
         F.min_by(F.col("key0"), F.col("line_no")).alias("first_key0"),
         F.max(kept.cast("int")).alias("has_kept"),
         F.max_by(F.struct("key0", "key1_loc", "is_last_raw"), F.when(kept, F.col("line_no"))).alias("lk"),
-        F.min_by(F.struct("key1_loc", "key0", "is_last_raw"), F.when(kept, F.col("line_no"))).alias("fk"),
-        F.max_by(F.struct("kept", "key0", "pk"), F.col("line_no")).alias("lr"),
-        F.max_by(F.col("key2_loc"), F.when(kept & F.col("key2_loc").isNotNull() & ~F.col("is_last_raw"),
-                                           F.col("line_no"))).alias("m_key2"),
+        F.max_by(F.struct("kept", "key0"), F.col("line_no")).alias("lr"),
+        F.max_by(F.col("key1_loc"), F.when(kept & F.col("key1_loc").isNotNull() & ~F.col("is_last_raw"),
+                                           F.col("line_no"))).alias("m_key1"),
         *[F.max_by(F.col(c), F.when(kept & F.col(c).isNotNull(), F.col("line_no"))).alias(f"last_{c}")
           for c in ("v_bureau", "v_cip", "v_title")],
     )
@@ -147,18 +145,16 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
     ctx = ctx.withColumn("lk_key1", F.when(F.col("lk.is_last_raw"), F.coalesce(F.col("lk.key0"), nxt))
                          .otherwise(F.col("lk.key1_loc")))
     ctx = ctx.withColumn("__lk_box", F.when(F.col("has_kept") == 1, _box(F.col("lk_key1"))))
+    # The tag carried into a page is the last non-null tag of the kept lines before it. A line
+    # that takes "description" from the line before it follows a line tagged "description",
+    # so that value is already the last non-null forward-extended tag of some earlier line.
+    l_key1 = F.coalesce(F.col("lr.key0"), nxt)
+    ctx = ctx.withColumn("page_last_key1", F.coalesce(F.when(F.col("lr.kept"), l_key1), F.col("m_key1")))
     ctx = blocked_fill(ctx, PART, "page",
-                       {"__in_prev": "__lk_box",
+                       {"__in_prev": "__lk_box", "in_key": "page_last_key1",
                         **{f"in_{c}": f"last_{c}" for c in ("v_bureau", "v_cip", "v_title")}},
                        block_pages, inclusive=False)
     ctx = ctx.withColumn("in_prev_key1", _v(F.col("__in_prev")))
-    f_key1 = F.when(F.col("fk.is_last_raw"), F.coalesce(F.col("fk.key0"), nxt)).otherwise(F.col("fk.key1_loc"))
-    f_key2 = F.coalesce(f_key1, _is_desc(F.col("in_prev_key1")))
-    l_key1 = F.coalesce(F.col("lr.key0"), nxt)
-    l_prev = F.when(F.col("lr.pk").isNull(), F.col("in_prev_key1")).otherwise(F.col("lr.pk.v"))
-    l_key2 = F.coalesce(l_key1, _is_desc(l_prev))
-    ctx = ctx.withColumn("last_key2", F.coalesce(F.when(F.col("lr.kept"), l_key2), F.col("m_key2"), f_key2))
-    ctx = blocked_fill(ctx, PART, "page", {"in_key": "last_key2"}, block_pages, inclusive=False)
     ctx = ctx.select(*page, "next_first_key0", "in_prev_key1", "in_key",
                      *[f"in_{c}" for c in ("v_bureau", "v_cip", "v_title")])
 
