@@ -289,7 +289,7 @@ def project_lifetime_all_eras(corr):
 def citywide_totals_by_year(corr):
     out = []
     for fy, rs in group(corr, lambda r: r["fiscal_year"]).items():
-        out.append(dict(fiscal_year=fy, era=None if fy is None else ("text" if fy < 2014 else "grid"),
+        out.append(dict(fiscal_year=fy, era="text" if fy is not None and fy < 2014 else "grid",
                         boe_amt=nsum(r["boe_amt"] for r in rs), appropriated_amt=nsum(r["appropriated_amt"] for r in rs),
                         n_projects=len({r["cip_number"] for r in rs if r["cip_number"] is not None}),
                         n_bureaus=len({r["bureau_name"] for r in rs if r["bureau_name"] is not None})))
