@@ -187,6 +187,10 @@ def project_lifetime_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.project_lifetime_all_eras(budgets_corrected(spark, data_dir))
 
 
+def bureau_totals_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.bureau_totals_all_eras(budgets_corrected(spark, data_dir))
+
+
 def citywide_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.citywide_totals_by_year(budgets_corrected(spark, data_dir))
 

@@ -180,3 +180,16 @@ def era_bridge_projects(text_funding: DataFrame, grid_all_years: DataFrame) -> D
                     F.col("__t.fiscal_year").alias("last_text_year"), F.col("__t.boe").alias("last_text_boe_amt"),
                     F.col("__g.fiscal_year").alias("first_grid_year"), F.col("__g.boe_amt").alias("first_grid_boe_amt"),
                     (F.col("__g.fiscal_year") - F.col("__t.fiscal_year") - 1).alias("gap_years"))
+
+
+def bureau_totals_all_eras(corrected: DataFrame) -> DataFrame:
+    """Recommended funding per bureau and fiscal year over 2008-2024, from the final combined table.
+
+    One row per (fiscal_year, bureau_name), null bureau a group: estimates-board and appropriated
+    amounts (null-skipping sums, null if all null), distinct projects, and the era of the year.
+    """
+    agg = corrected.groupBy("fiscal_year", "bureau_name").agg(
+        F.sum("boe_amt").alias("boe_amt"), F.sum("appropriated_amt").alias("appropriated_amt"),
+        F.count_distinct("cip_number").alias("n_projects"))
+    era = F.when(F.col("fiscal_year") < FIRST_GRID_YEAR, F.lit("text")).otherwise(F.lit("grid"))
+    return agg.select("fiscal_year", "bureau_name", era.alias("era"), "boe_amt", "appropriated_amt", "n_projects")

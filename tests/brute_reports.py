@@ -733,3 +733,12 @@ def locations_with_budget(clean, enriched):
                         cip_year_id=c["cip_year_id"], layer_name=c["layer_name"], geom_type=c["geom_type"],
                         **{x: t.get(x) for x in cols}))
     return out
+
+
+def bureau_totals_all_eras(corr):
+    out = []
+    for (fy, b), rs in group(corr, lambda r: (r["fiscal_year"], r["bureau_name"])).items():
+        out.append(dict(fiscal_year=fy, bureau_name=b, era="text" if fy is not None and fy < 2014 else "grid",
+                        boe_amt=nsum(r["boe_amt"] for r in rs), appropriated_amt=nsum(r["appropriated_amt"] for r in rs),
+                        n_projects=len({r["cip_number"] for r in rs if r["cip_number"] is not None})))
+    return out

@@ -297,3 +297,10 @@ def test_quarantine_sheets_splits_cells(spark, tables_root):
     assert (first.filename, first.sheet_no) in held_sheets
     assert held_sheets == {(r.filename, r.sheet_no) for r in problems.collect()}
     assert ok.count() + held.count() == damaged.count()
+
+
+def test_bureau_totals_all_eras(spark, case):
+    d, b = case
+    if b.corrected is None:
+        pytest.skip("the corrections of this folder conflict; the corrected table fails by design")
+    check(spark, d, "bureau_totals_all_eras", br.bureau_totals_all_eras(b.corrected))
