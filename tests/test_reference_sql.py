@@ -12,7 +12,7 @@ from capledger.plans import reference_sql
 from tests.compare import assert_same_rows, rows_of
 
 SQL = reference_sql()
-EMPTY_ALLOWED = {"duplicate_project_years"}
+EMPTY_ALLOWED = {"duplicate_project_years", "sheet_structure_check"}
 
 
 def duck_rows(data_dir: str, sql: str) -> list[dict]:
@@ -62,3 +62,36 @@ def test_duplicate_project_years_on_repeated_sheets(spark, tables_root, scratch)
     assert expected and any(r["conflicting"] for r in expected)
     actual = rows_of(jobs.duplicate_project_years(spark, scratch))
     assert_same_rows(actual, expected, list(expected[0]))
+
+
+def test_sheet_structure_check_on_damaged_sheets(spark, tables_root, scratch):
+    """Made-up damage: a row removed, a row cut short and a Total removed in some sheets."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = tables_root / "sf0.001"
+    for p in src.glob("*.parquet"):
+        table = pq.read_table(p)
+        if p.stem == "budget_cells":
+            rows = table.to_pylist()
+            sheets = sorted({(r["filename"], r["sheet_no"]) for r in rows})
+            damaged = []
+            for r in rows:
+                k = (r["filename"], r["sheet_no"])
+                if k == sheets[0] and r["row_no"] == 4:
+                    continue
+                if k == sheets[1] and r["row_no"] == 5:
+                    r = dict(r, cells=r["cells"][:10])
+                if k == sheets[2] and r["cells"] and r["cells"][1] == "Total":
+                    continue
+                if k == sheets[3] and r["row_no"] == 2:
+                    r = dict(r, cells=[None] + r["cells"][1:])
+                damaged.append(r)
+            table = pa.Table.from_pylist(damaged, schema=table.schema)
+        pq.write_table(table, os.path.join(scratch, p.name))
+    expected = duck_rows(scratch, SQL["sheet_structure_check"])
+    assert {r["problem"] for r in expected} >= {"row_gap", "wrong_width", "project_without_total"}
+    actual = rows_of(jobs.sheet_structure_check(spark, scratch))
+    assert_same_rows(actual, expected, list(expected[0]))
