@@ -18,53 +18,57 @@ from pyspark.sql import functions as F
 from capledger.sources.storage import checkpoint_root
 
 
-
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's table in the shared checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Connected components of an undirected graph: ``(node, component)``.
 
-    ``component`` is the smallest node of the component by byte order. Labels
-    spread with alternating "large star" and "small star" rounds (each a join
-    and a group-by on the edge list), which converges in a logarithmic number
-    of rounds on long chains instead of one round per hop.
+    ``component`` is the smallest node of the component. Labels spread with
+    alternating "large star" and "small star" rounds, which converge in a
+    logarithmic number of rounds on long chains instead of one round per hop;
+    the loop ends when a round leaves the edges as they were. A node's
+    smallest neighbour is saved before it is joined back, so that both sides
+    of the join are plain shuffles and adaptive execution can split the
+    edges of a hub over many tasks.
     """
     raw = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
-    nodes = raw.select(F.col("a").alias("node")).unionByName(raw.select(F.col("b").alias("node"))).distinct()
+    nodes = raw.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # Undirected, no self loops, each pair once: a > b after orientation.
     e = _cut(raw.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where(F.col("a") != F.col("b")).distinct())
-    for _ in range(max_rounds):
+    state = _fingerprint(e)
+    while state[0]:
         # Large star: connect every larger neighbour of a node to the node's smallest neighbour (itself included).
-        both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (both.join(m, "a").where(F.col("b") > F.col("a"))
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        both = e.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                        .alias("e")).select("e.*")
+        m = _cut(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
+        large = _cut(both.join(m, "a").where(F.col("b") > F.col("a"))
+                     .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         # Small star: connect every node and its smaller neighbours to the smallest of them.
-        m2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(m2, "a")
-                 .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                         F.col("m").alias("b"))
-                 .unionByName(m2.select("a", F.col("m").alias("b")))
-                 .where(F.col("a") != F.col("b")).distinct())
-        small = _cut(small)
-        diff = small.subtract(e).limit(1).count() + e.subtract(small).limit(1).count()
-        e = small
-        if diff == 0:
+        m = _cut(large.groupBy("a").agg(F.min("b").alias("m")))
+        e = _cut(large.join(m, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(m.select("a", F.col("m").alias("b"))).distinct())
+        before, state = state, _fingerprint(e)
+        if state == before:
             break
     labels = e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
 
 
-def resolve_chains(edges: DataFrame, group: Sequence[str], src: str, dst: str,
-                   max_rounds: int = 64) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two sums over their hashes: equal only for equal edge sets."""
+    h = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(20,0)")),
+                           F.sum(F.xxhash64("b", "a", F.lit(1)).cast("decimal(20,0)"))).first())
+
+
+def resolve_chains(edges: DataFrame, group: Sequence[str], src: str, dst: str) -> DataFrame:
     """Follow ``src -> dst`` edges within each group to the end of the chain.
 
     Returns one row per edge source: ``final`` (the number with no outgoing
@@ -92,7 +96,7 @@ def resolve_chains(edges: DataFrame, group: Sequence[str], src: str, dst: str,
             .select(*group, "node", F.col("node").alias("ptr"), F.lit(0).alias("hops"), F.lit("F").alias("status")))
     state = _cut(state.unionByName(ends))
     sizes = state.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    for _ in range(max_rounds):
+    while True:
         t = state.select(*group, F.col("node").alias("ptr"), F.col("ptr").alias("t_ptr"),
                          F.col("hops").alias("t_hops"), F.col("status").alias("t_status"))
         j = state.join(t, [*group, "ptr"], "left")
