@@ -6,10 +6,11 @@ all rows of the folder's ``documents`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capledger.llm import quality, toxicity
+from capledger.llm import line_dedup, mixing, quality, sharding, simhash, toxicity
+from capledger.llm.common import saved, word_count
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,41 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "threshold", "flagged")
+
+
+def site_boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on more than a tenth of its documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return line_dedup.drop_boilerplate(docs).select("doc_id", "source", "lines_dropped", "text")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and its group of near-duplicates."""
+    groups = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+                         F.col("component").alias("component_id"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order, dealt out to 24 shards."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shuffled_shards(docs, 24, buckets=sharding.bucket_count(docs, "size"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of 1.5 times the corpus takes, its sources weighing 3, 1 and 2 in turn."""
+    docs = saved(_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    return mix_in_turn(docs).select("doc_id", "source", "size", "source_size", "target",
+                                    (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def mix_in_turn(docs: DataFrame) -> DataFrame:
+    """Copies of each document (``doc_id``, ``source``, ``size``) for that mix; at most two."""
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "weight", F.when(turn == 1, 3).when(turn == 2, 1).otherwise(2))
+    return mixing.pareto_mix(docs, mixing.source_targets(sources, 1.5, 2.0))
