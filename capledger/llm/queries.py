@@ -6,10 +6,13 @@ all rows of the folder's ``documents`` table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capledger.llm import line_dedup, mixing, quality, sharding, simhash, toxicity
+from capledger.llm import exact_dedup, line_dedup, mixing, packing, pii, quality, sharding, simhash, toxicity
 from capledger.llm.common import saved, word_count
 
 
@@ -71,3 +74,36 @@ def mix_in_turn(docs: DataFrame) -> DataFrame:
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "weight", F.when(turn == 1, 3).when(turn == 2, 1).otherwise(2))
     return mixing.pareto_mix(docs, mixing.source_targets(sources, 1.5, 2.0))
+
+
+def _tokenizer() -> str:
+    """The definition of the tokenizer ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in as few sequences of 4096 tokens as best fit finds."""
+    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), _tokenizer())
+    placed = packing.packed(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: bytes = b"capledger") -> DataFrame:
+    """Every document with pseudonyms for the personal data in it. Pass a secret key for real use."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.pseudonymized(docs, key).select("doc_id", "text", "replaced")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row stays of every group of equal texts.
+
+    The documents with the lower half of the ids form the snapshot, the others the batch that comes in.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    earlier = F.coalesce(F.col("id") <= ((low or 0) + (high or 0)) // 2, F.lit(False))
+    rows = saved(exact_dedup.digests(docs))
+    groups = exact_dedup.add_batch(exact_dedup.snapshot(rows.where(earlier)), docs, docs, rows.where(~earlier))
+    return exact_dedup.exact_duplicates(rows, saved(groups)).select(
+        F.col("id").alias("doc_id"), F.col("keep").alias("keep_id"), F.col("copies").alias("group_size"), "kept",
+        F.col("digest").alias("text_sha256"))
