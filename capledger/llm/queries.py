@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capledger.llm import exact_dedup, line_dedup, mixing, packing, pii, quality, sharding, simhash, toxicity
+from capledger.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 from capledger.llm.common import saved, word_count
 
 
@@ -107,3 +118,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(rows, saved(groups)).select(
         F.col("id").alias("doc_id"), F.col("keep").alias("keep_id"), F.col("copies").alias("group_size"), "kept",
         F.col("digest").alias("text_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that also start elsewhere."""
+    left = suffix_dedup.without_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.floor(F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
