@@ -98,7 +98,8 @@ def _split_crowded(cells: DataFrame, block: int) -> DataFrame:
     tiles = (cells.join(crowded, "cell").withColumn("own", own)
              .select("print", "cell", "own", F.explode(others).alias("other"))
              .select("print", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    return cells.join(crowded, "cell", "left_anti").select("print", "cell").unionByName(tiles)
+    # Saved, for after a join adaptive execution could undo the partitioning that brings a cell's rows together.
+    return saved(cells.join(crowded, "cell", "left_anti").select("print", "cell").unionByName(tiles))
 
 
 def _unary(x: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -226,27 +227,37 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(different: DataFrame, length: int, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """``(name, ranges)`` for segments (``hash``, ``name``, ``segment``): starts that another segment has, too."""
+    """``(name, ranges)`` for a saved table of segments: starts of strings that start again in a segment of their hash.
+
+    The table must be saved: after a join, adaptive execution could undo the
+    partitioning that brings a hash's segments together.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, segments, size, last = [], [], 0, None
+        names, segments, size = [], [], 0
+        for group in _groups(batches):
+            if len(group) > 1 or group[0][3]:  # else there is nothing to compare
+                names += [name for _, name, _, _ in group]
+                segments += [segment for _, _, segment, _ in group]
+                size += sum(len(segment) for _, _, segment, _ in group)
+            if size > task_bytes:
+                yield found(names, segments)
+                names, segments, size = [], [], 0
+        yield found(names, segments)
+
+    def found(names: list[str], segments: list[bytes]) -> pa.RecordBatch:
+        ranges = [_as_ranges(s) for s in repeated_starts(segments, length)] if segments else []
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(ranges, pa.list_(pa.int64()))],
+                                          ["name", "ranges"])
+
+    return (different.select("hash", "name", "segment", "twice").repartition("hash").sortWithinPartitions("hash")
+            .mapInArrow(search, "name string, ranges array<long>"))
 
-        def found() -> pa.RecordBatch:
-            ranges = [_as_ranges(s) for s in repeated_starts(segments, length)] if segments else []
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(ranges, pa.list_(pa.int64()))],
-                                              ["name", "ranges"])
 
-        for batch in batches:
-            for h, name, segment in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > task_bytes and h != last:
-                    yield found()
-                    names, segments, size = [], [], 0
-                names.append(name)
-                segments.append(segment)
-                size, last = size + len(segment), h
-        yield found()
-
-    return (different.select("hash", "name", "segment").repartition("hash").sortWithinPartitions("hash")
-            .mapInArrow(search, "name string, ranges array<long>"))
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of each value of the first column, for batches sorted by it."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        yield list(group)
 
 
 def _crowded_repeats(different: DataFrame, length: int) -> DataFrame:
@@ -281,15 +292,13 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded_bytes: int
     different = segments.groupBy("hash", "name").agg(
         F.first("segment").alias("segment"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("copies"))
     different = saved(different)
-    groups = different.groupBy("hash").agg(
-        F.sum(F.length("segment")).alias("bytes"), F.count(F.lit(1)).alias("segments"),
-        F.max("twice").alias("twice"))
-    several = saved(groups.where((F.col("segments") > 1) | (F.col("twice") > 0)))
-    small = different.join(several.where(F.col("bytes") <= crowded_bytes).select("hash"), "hash")
-    repeats = _repeats(small, length)
-    crowded = several.where(F.col("bytes") > crowded_bytes)
-    if not crowded.isEmpty():
-        repeats = repeats.unionByName(_crowded_repeats(different.join(crowded.select("hash"), "hash"), length))
+    crowded = saved(different.groupBy("hash").agg(F.sum(F.length("segment")).alias("bytes"))
+                    .where(F.col("bytes") > crowded_bytes).select("hash"))
+    if crowded.isEmpty():
+        repeats = _repeats(different, length)
+    else:
+        repeats = _repeats(saved(different.join(crowded, "hash", "left_anti")), length).unionByName(
+            _crowded_repeats(different.join(crowded, "hash"), length))
     whole = different.where(F.col("copies") > 1).select(
         "name", F.array(F.lit(0).cast("long"), F.length("segment") - F.lit(length).cast("long")).alias("ranges"))
     ranges = saved(repeats.where(F.size("ranges") > 0).unionByName(whole))
