@@ -87,14 +87,14 @@ def mix_in_turn(docs: DataFrame) -> DataFrame:
     return mixing.pareto_mix(docs, mixing.source_targets(sources, 1.5, 2.0))
 
 
-def _tokenizer() -> str:
+def tokenizer_definition() -> str:
     """The definition of the tokenizer ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in as few sequences of 4096 tokens as best fit finds."""
-    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), _tokenizer())
+    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), tokenizer_definition())
     placed = packing.packed(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
