@@ -21,6 +21,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def all_tasks(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, for work that is large against its bytes and so not to be merged."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(small: DataFrame, row_bytes: int) -> DataFrame:
     """A saved table, marked for broadcast if its rows of about ``row_bytes`` each stay below ``BROADCAST_BYTES``.
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capledger.llm.common import saved
+from capledger.llm.common import all_tasks, saved
 from capledger.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -156,7 +156,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
             cell, values = cell[done:], values[done:]
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-    return (tiles.select("cell", "print").repartition("cell").sortWithinPartitions("cell")
+    return (tiles.select("cell", "print").repartition(all_tasks(tiles), "cell").sortWithinPartitions("cell")
             .mapInArrow(compare, "a long, b long").distinct())
 
 

@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capledger.llm.common import BROADCAST_BYTES, saved
+from capledger.llm.common import BROADCAST_BYTES, all_tasks, saved
 from capledger.llm.text_arrays import Spans, Texts, texts_of
 
 MIN_BYTES = 200
 GRAM = 40
 #: Segments of one hash with more bytes than this are compared string by string, in many tasks.
 CROWDED_BYTES = 16 << 20
-TASK_BYTES = 2 << 20
+#: Segments searched at once; small texts keep the sorting within a processor's cache.
+SEARCH_BYTES = 200_000
 #: Ends each segment; no UTF-8 text contains this byte.
 SEPARATOR = 0xFF
 
@@ -226,7 +227,7 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
         cut, f"id {kind}, key long, hash long, start long, twice long, segment binary")
 
 
-def _repeats(different: DataFrame, length: int, task_bytes: int = TASK_BYTES) -> DataFrame:
+def _repeats(different: DataFrame, length: int, search_bytes: int = SEARCH_BYTES) -> DataFrame:
     """``(name, ranges)`` for a saved table of segments: starts of strings that start again in a segment of their hash.
 
     The table must be saved: after a join, adaptive execution could undo the
@@ -239,7 +240,7 @@ def _repeats(different: DataFrame, length: int, task_bytes: int = TASK_BYTES) ->
                 names += [name for _, name, _, _ in group]
                 segments += [segment for _, _, segment, _ in group]
                 size += sum(len(segment) for _, _, segment, _ in group)
-            if size > task_bytes:
+            if size > search_bytes:
                 yield found(names, segments)
                 names, segments, size = [], [], 0
         yield found(names, segments)
@@ -249,7 +250,7 @@ def _repeats(different: DataFrame, length: int, task_bytes: int = TASK_BYTES) ->
         return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(ranges, pa.list_(pa.int64()))],
                                           ["name", "ranges"])
 
-    return (different.select("hash", "name", "segment", "twice").repartition("hash").sortWithinPartitions("hash")
+    return (different.select("hash", "name", "segment", "twice").repartition(all_tasks(different), "hash").sortWithinPartitions("hash")
             .mapInArrow(search, "name string, ranges array<long>"))
 
 
