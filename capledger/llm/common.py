@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capledger.sources.storage import checkpoint_root
+from capledger.sources.storage import checkpoint_root, work_folder
 
 #: What separates words: the space and the control characters from tab to carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -21,6 +23,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def written(df: DataFrame) -> Iterator[DataFrame]:
+    """The same rows as a compressed table in the shared checkpoint folder, which is removed at the end of the block."""
+    spark = df.sparkSession
+    folder = work_folder(spark, f"table-{uuid.uuid4().hex}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def all_tasks(df: DataFrame) -> int:
     """The session's number of shuffle partitions, for work that is large against its bytes and so not to be merged."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

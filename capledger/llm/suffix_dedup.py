@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capledger.llm.common import BROADCAST_BYTES, all_tasks, saved
+from capledger.llm.common import all_tasks, lookup, saved, written
 from capledger.llm.text_arrays import Spans, Texts, texts_of
 
 MIN_BYTES = 200
@@ -177,11 +177,10 @@ def _as_ranges(starts: np.ndarray) -> list[int]:
 
 
 def _by_text(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` joined with a saved table of lists (``values``) per text; a small one goes to all executors."""
-    size = table.agg(F.sum(64 + 8 * F.size("values"))).first()[0] or 0
+    """``rows`` with the list (``values``) that the table has for their text, if any."""
     table = table.select(F.col("id").alias("of"), F.col("key").alias("of_key"), "values")
-    return rows.join(F.broadcast(table) if size <= BROADCAST_BYTES else table,
-                     F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key")), "left").drop("of", "of_key")
+    return rows.join(table, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key")), "left").drop(
+        "of", "of_key")
 
 
 def _runs(rows: DataFrame, length: int) -> DataFrame:
@@ -202,7 +201,7 @@ def _runs(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _segments(rows: DataFrame, length: int) -> DataFrame:
-    """``(id, key, hash, start, twice, segment)`` for the runs that ``values`` lists: hash, start, number, twice."""
+    """``(id, key, hash, start, twice, segment)`` for the runs that ``values`` lists."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,12 +211,12 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
                 part = batch.slice(a, 200)
                 for i, (text, values) in enumerate(zip(part.column("text"), part.column("values"), strict=True)):
                     text, values = text.as_py(), values.as_py()
-                    for h, start, n, again in zip(*(values[k::4] for k in range(4)), strict=True):
+                    for h, start, n in zip(values[::3], values[1::3], values[2::3], strict=True):
                         owner.append(i)
                         hashes.append(h)
                         starts.append(start)
-                        twice.append(again)
-                        segments.append(text[start:start + n + length - 1])
+                        twice.append(n % 2)
+                        segments.append(text[start:start + n // 2 + length - 1])
                 own = part.select(["id", "key"]).take(pa.array(owner, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns, *(pa.array(x, pa.int64()) for x in (hashes, starts, twice)),
@@ -228,10 +227,11 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(different: DataFrame, length: int, search_bytes: int = SEARCH_BYTES) -> DataFrame:
-    """``(name, ranges)`` for a saved table of segments: starts of strings that start again in a segment of their hash.
+    """``(name, ranges)`` for segments: starts of strings that start again in a segment of their hash.
 
-    The table must be saved: after a join, adaptive execution could undo the
-    partitioning that brings a hash's segments together.
+    ``different`` must not be partitioned by ``hash`` already, as after a join
+    on it: adaptive execution could then undo the partitioning that brings a
+    hash's segments together.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, segments, size = [], [], 0
@@ -286,27 +286,33 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded_bytes: int
     runs = _runs(docs, length)
     shared = saved(runs.groupBy("hash").agg(F.sum(F.col("twice") + 1).alias("n")).where(F.col("n") > 1).select("hash"))
     lists = saved(runs.join(shared, "hash").groupBy("id", "key").agg(
-        F.flatten(F.collect_list(F.array("hash", "start", "n", "twice"))).alias("values")))
+        F.flatten(F.collect_list(F.array("hash", "start", F.col("n") * 2 + F.col("twice")))).alias("values")))
     found = _by_text(lists, docs).where(F.col("values").isNotNull())
-    segments = saved(_segments(found, length).withColumn("name", F.md5("segment")))
-    # Equal segments are compared with the others once; all their strings are repeats of each other.
-    different = segments.groupBy("hash", "name").agg(
-        F.first("segment").alias("segment"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("copies"))
-    different = saved(different)
-    crowded = saved(different.groupBy("hash").agg(F.sum(F.length("segment")).alias("bytes"))
-                    .where(F.col("bytes") > crowded_bytes).select("hash"))
-    if crowded.isEmpty():
-        repeats = _repeats(different, length)
-    else:
-        repeats = _repeats(saved(different.join(crowded, "hash", "left_anti")), length).unionByName(
-            _crowded_repeats(different.join(crowded, "hash"), length))
-    whole = different.where(F.col("copies") > 1).select(
-        "name", F.array(F.lit(0).cast("long"), F.length("segment") - F.lit(length).cast("long")).alias("ranges"))
-    ranges = saved(repeats.where(F.size("ranges") > 0).unionByName(whole))
-    covered = segments.select("id", "key", "start", "name").join(ranges, "name").select(
-        "id", "key", F.transform("ranges", lambda x, i: x + F.col("start") + F.when(i % 2 == 1, length).otherwise(0))
-        .alias("ranges"))
-    return saved(covered.groupBy("id", "key").agg(F.flatten(F.collect_list("ranges")).alias("values")))
+    named = _segments(found, length).select("*", F.md5("segment").alias("name"), F.length("segment").alias("size"))
+    with written(named) as segments:
+        # Equal segments count as one: all their strings are repeats of each other.
+        copied = segments.groupBy("name").agg(F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
+        whole = copied.where(F.col("copies") > 1).select(
+            "name", F.array(F.lit(0).cast("long"), F.col("size").cast("long") - length).alias("ranges"))
+        # Only hashes with different segments, or with one that may repeat within, are left to search.
+        mixed = segments.groupBy("hash").agg(F.min("name").alias("low"), F.max("name").alias("high"),
+                                             F.max("twice").alias("twice"))
+        mixed = lookup(mixed.where((F.col("low") != F.col("high")) | (F.col("twice") > 0)).select("hash"), 32)
+        different = segments.join(mixed, "hash").groupBy("hash", "name").agg(
+            F.first("segment").alias("segment"), F.max("twice").alias("twice"))
+        crowded = saved(segments.join(mixed, "hash").select("hash", "name", "size").distinct()
+                        .groupBy("hash").agg(F.sum("size").alias("bytes"))
+                        .where(F.col("bytes") > crowded_bytes).select("hash"))
+        if crowded.isEmpty():
+            repeats = _repeats(different, length)
+        else:
+            repeats = _repeats(saved(different.join(crowded, "hash", "left_anti")), length).unionByName(
+                _crowded_repeats(different.join(crowded, "hash"), length))
+        ranges = saved(repeats.where(F.size("ranges") > 0).unionByName(whole))
+        ends = F.transform("ranges", lambda x, i: x + F.col("start") + F.when(i % 2 == 1, length).otherwise(0))
+        covered = segments.select("id", "key", "start", "name").join(ranges, "name").select(
+            "id", "key", ends.alias("ranges"))
+        return saved(covered.groupBy("id", "key").agg(F.flatten(F.collect_list("ranges")).alias("values")))
 
 
 def merged(values: list[int]) -> list[tuple[int, int]]:
