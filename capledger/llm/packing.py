@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +27,37 @@ from capledger.llm.common import lookup, saved
 CAPACITY = 4096
 END_OF_TEXT = 1
 #: Words whose ids a task remembers at once.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 
 class _WordIds(dict):
-    """The ids of a word as little-endian 32-bit numbers, looked up once per word.
+    """The ids of words as little-endian 32-bit numbers; each new word is tokenized once.
 
     The tokenizer never joins characters across white space, so a text's ids
     are those of its words.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer_json: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenize the words not known yet, as one text."""
+        if len(self) > CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
+        new = list(words - self.keys())
+        texts = [w.decode() for w in new]
+        made = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        cuts = 4 * np.searchsorted([a for a, _ in made.offsets], begins)
+        ids = np.array(made.ids, "<u4").tobytes()
+        self.update(zip(new, (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)), strict=True))
+
+
+@lru_cache(maxsize=1)
+def _words_of(tokenizer_json: str) -> _WordIds:
+    """The words known so far, kept from task to task, since Spark reuses its Python workers."""
+    return _WordIds(tokenizer_json)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -61,13 +74,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     width = 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(Tokenizer.from_str(tokenizer_json))
+        known = _words_of(tokenizer_json)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for a in range(0, len(batch), 500):
                 owner, start, ids = [], [], []
-                for i, text in enumerate(batch.column(1)[a:a + 500]):
-                    whole = b"".join([*map(words.__getitem__, (text.as_py() or b"").split()), end])
+                texts = [(text or b"").split() for text in batch.column(1)[a:a + 500].to_pylist()]
+                known.learn(set(chain.from_iterable(texts)))
+                for i, words in enumerate(texts):
+                    whole = b"".join([*map(known.__getitem__, words), end])
                     for at in range(0, len(whole), width):
                         owner.append(i)
                         start.append(at // 4)
