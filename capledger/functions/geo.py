@@ -74,7 +74,21 @@ def _positions(arr: Column, depth: int) -> Column:
     return out
 
 
+def _members(geometry) -> Column:
+    """The member geometries of a GeometryCollection, as GeoJSON texts."""
+    return F.from_json(_c(geometry), "geometries array<string>").getField("geometries")
+
+
 def _transform_geometry(geometry, fx, fy) -> Column:
+    """Change every position, also in the members of a collection (which are no collections themselves)."""
+    members = F.transform(_members(geometry), lambda g: _transform_simple(g, fx, fy))
+    whole = F.concat(F.lit('{"type":"GeometryCollection","geometries":['), F.array_join(members, ","), F.lit("]}"))
+    readable = members.isNotNull() & ~F.exists(members, lambda g: g.isNull())
+    return F.when(geometry_type_name(geometry) == "GeometryCollection", F.when(readable, whole)).otherwise(
+        _transform_simple(geometry, fx, fy))
+
+
+def _transform_simple(geometry, fx, fy) -> Column:
     g = _c(geometry)
     t = geometry_type_name(g)
 
@@ -116,10 +130,15 @@ def from_web_mercator(geometry) -> Column:
 
 
 def positions(geometry) -> Column:
-    """All positions of a GeoJSON geometry as ``array<array<double>>``.
+    """All positions of a GeoJSON geometry as ``array<array<double>>``, those of a collection's members one after another.
 
     Null for null or unreadable geometry. A polygon's closing position is kept.
     """
+    return F.when(geometry_type_name(geometry) == "GeometryCollection",
+                  F.flatten(F.transform(_members(geometry), _simple_positions))).otherwise(_simple_positions(geometry))
+
+
+def _simple_positions(geometry) -> Column:
     g = _c(geometry)
     t = geometry_type_name(g)
     out = None

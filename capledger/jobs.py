@@ -11,13 +11,14 @@ writer in :mod:`capledger.sources.sinks` and are run end to end by
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from capledger import code_version
 from capledger.plans import budget_reports, build, combined, contracts, grid_era, locations, models, profile, text_era
 from capledger.sources.storage import work_folder
-from capledger.sources.tables import SCHEMAS, read_table
+from capledger.sources.tables import SCHEMAS, read_table, table_path
 from capledger.streaming import incremental
 
 
@@ -329,32 +330,40 @@ def next_year_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams, incremental merges and the full build ---------------------------
 
-def _stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+def _stream_folder(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
+    """Where a stream keeps its progress and result: a fresh folder once a file that it has read changed or went."""
     digest = hashlib.sha256(f"{data_dir}:{code_version()}".encode("utf-8")).hexdigest()[:12]
-    return work_folder(spark, f"streams/{name}-v{incremental.LAYOUT_VERSION}-{digest}")
+    root = work_folder(spark, f"streams/{name}-v{incremental.LAYOUT_VERSION}-{digest}")
+    files = (spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    for run in count():
+        seen = incremental.read_stored(spark, f"{root}/{run}/inputs")
+        if seen is None or seen.join(files, seen.columns, "left_anti").isEmpty():
+            files.write.mode("append").parquet(f"{root}/{run}/inputs")
+            return f"{root}/{run}"
 
 
 def stream_report_page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "report_page_lines", data_dir)
-    incremental.stream_report_page_lines(spark, data_dir, out, pattern="report_pages.parquet").awaitTermination()
+    out = _stream_folder(spark, "report_page_lines", data_dir, "report_pages")
+    incremental.stream_report_page_lines(spark, data_dir, out, pattern="report_pages.parquet*").awaitTermination()
     return spark.read.parquet(f"{out}/lines").select("filename", "page", "year", "line_no", "text", "key")
 
 
 def stream_budget_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "budget_rows", data_dir)
-    incremental.stream_budget_rows(spark, data_dir, out, pattern="budget_cells.parquet").awaitTermination()
+    out = _stream_folder(spark, "budget_rows", data_dir, "budget_cells")
+    incremental.stream_budget_rows(spark, data_dir, out, pattern="budget_cells.parquet*").awaitTermination()
     return spark.read.parquet(f"{out}/rows").select(*incremental.BUDGET_ROW_COLUMNS)
 
 
 def stream_feature_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "feature_latest", data_dir)
-    incremental.stream_feature_latest(spark, data_dir, out, pattern="map_features.parquet").awaitTermination()
+    out = _stream_folder(spark, "feature_latest", data_dir, "map_features")
+    incremental.stream_feature_latest(spark, data_dir, out, pattern="map_features.parquet*").awaitTermination()
     return spark.read.parquet(f"{out}/features").select(*[f.name for f in SCHEMAS["map_features"].fields])
 
 
 def stream_daily_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream_folder(spark, "daily_edit_counts", data_dir)
-    incremental.stream_daily_edit_counts(spark, data_dir, out, pattern="map_features.parquet").awaitTermination()
+    out = _stream_folder(spark, "daily_edit_counts", data_dir, "map_features")
+    incremental.stream_daily_edit_counts(spark, data_dir, out, pattern="map_features.parquet*").awaitTermination()
     return incremental.read_daily_edit_counts(spark, out)
 
 

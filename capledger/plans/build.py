@@ -39,8 +39,10 @@ def _versioned(spark: SparkSession, out_dir: str, name: str, inputs: list[str],
     fp = sinks.fingerprint_inputs(spark, [table_path(data_dir, t) for t in inputs],
                                   salt=f"{name}:{BUILD_VERSION}:{code_version()}")
     version = f"{root}/v-{fp[:24]}"
-    if not sinks.path_exists(spark, f"{version}/_SUCCESS"):
+    # Some outputs have several parts, so only this marker, written last, says that all of them are there.
+    if not sinks.path_exists(spark, f"{version}/_COMPLETE"):
         write(version)
+        sinks.write_text_file_atomically(spark, f"{version}/_COMPLETE", fp)
     pending.append((root, version, fp))
     return version
 

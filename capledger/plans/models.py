@@ -122,7 +122,7 @@ def next_year_budget_forecast(all_years: DataFrame) -> DataFrame:
 
     The trend is an ordinary least-squares line of budget_amt on fiscal_year
     over the project's request years (``regr_slope`` / ``regr_intercept``
-    are partial aggregates). Projects with one known year repeat it.
+    are partial aggregates). Projects with one known amount repeat it.
     Negative forecasts are floored at 0.
     """
     py = first_totals(all_years).select("cip_number", "fiscal_year", "budget_amt")
@@ -132,13 +132,14 @@ def next_year_budget_forecast(all_years: DataFrame) -> DataFrame:
         F.max("fiscal_year").alias("last_fiscal_year"),
         F.count("budget_amt").alias("n_years"),
         F.max_by("budget_amt", "fiscal_year").alias("last_budget_amt"),
+        F.max_by("budget_amt", F.when(F.col("budget_amt").isNotNull(), F.col("fiscal_year"))).alias("__known"),
         F.avg("budget_amt").alias("mean_budget_amt"),
         F.regr_slope(y, x).alias("__slope"), F.regr_intercept(y, x).alias("__icpt"))
     active = agg.where(F.col("last_fiscal_year") == last_year)
     target = F.col("last_fiscal_year") + 1
     trend = F.col("__icpt") + F.col("__slope") * target.cast("double")
     forecast = F.when(F.col("n_years") >= 2, F.greatest(trend, F.lit(0.0))).otherwise(
-        F.col("last_budget_amt").cast("double"))
+        F.col("__known").cast("double"))
     return active.select("cip_number", "last_fiscal_year", target.alias("forecast_year"), "n_years",
                          "last_budget_amt", F.round("mean_budget_amt").cast("long").alias("mean_budget_amt"),
                          F.round(forecast).cast("long").alias("forecast_amt"))

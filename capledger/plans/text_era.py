@@ -256,7 +256,8 @@ def funding_lines(details: DataFrame, renames=SOURCE_NAME_RENAMES) -> DataFrame:
         "source_code": F.regexp_substr(F.col("__clean"), F.lit(r"^\d+")).try_cast("int"),
         "source_name": trim_ws(F.regexp_replace(first_match(F.col("__clean"), r"(?U)\D+"), "-$", "")),
     })
-    rest = remove_first_literal(F.col("__clean"), F.col("source_code").cast("string"))
+    # The digits go as printed, leading zeros included.
+    rest = F.regexp_replace("__clean", r"^\d+", "")
     rest = F.when(F.col("source_name") == "", rest).otherwise(remove_first_literal(rest, F.col("source_name")))
     f = f.withColumn("amount_text", squish(rest))
     name = F.col("source_name")
