@@ -179,9 +179,7 @@ def funding_line(r):
     name = m.group(0) if m else None
     if name is not None:
         name = re.sub(r"-$", "", name).strip()
-    rest = clean
-    if code is not None:
-        rest = rest.replace(str(code), "", 1)
+    rest = re.sub(r"^\d+", "", clean)
     if name:
         rest = rest.replace(name, "", 1)
     rest = squish(rest)
