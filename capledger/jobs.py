@@ -2,8 +2,9 @@
 
 ``data_dir`` is a folder holding the raw tables as ``<name>.parquet``. Every
 function reads what it needs with the declared schemas, composes the plans
-from :mod:`capledger.plans` and returns a lazy DataFrame; nothing is
-collected to the driver. Jobs that must also write their result have a
+from :mod:`capledger.plans` and returns a DataFrame; nothing is collected to
+the driver. Tables that a plan reads several times are computed once and kept
+under the checkpoint folder. Jobs that must also write their result have a
 writer in :mod:`capledger.sources.sinks` and are run end to end by
 :func:`capledger.plans.build.build_all_outputs`.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capledger import code_version
 from capledger.plans import budget_reports, build, combined, contracts, grid_era, locations, models, profile, text_era
-from capledger.sources.storage import work_folder
+from capledger.sources.storage import computed_once, work_folder
 from capledger.sources.tables import SCHEMAS, read_table, table_path
 from capledger.streaming import incremental
 
@@ -41,7 +42,7 @@ def text_project_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_project_funding(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _details(spark, data_dir)
+    d = computed_once(_details(spark, data_dir))
     return text_era.text_project_funding(d, text_era.text_project_info(d))
 
 
@@ -88,7 +89,7 @@ def bureau_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_budget_enriched(spark: SparkSession, data_dir: str, sort: bool = True) -> DataFrame:
-    all_years = grid_reports_all_years(spark, data_dir)
+    all_years = computed_once(grid_reports_all_years(spark, data_dir))
     return grid_era.grid_budget_enriched(all_years, grid_era.project_history(all_years),
                                          bureau_crosswalk(spark, data_dir), sort=sort)
 
@@ -142,13 +143,23 @@ def project_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_located_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return locations.co_located_projects(project_extents(spark, data_dir))
+    return locations.co_located_projects(computed_once(project_extents(spark, data_dir)))
 
 
 def feature_location_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.feature_location_outliers(locations_clean(spark, data_dir, sort=False))
 
 
+def locations_with_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.locations_clean(locations_harmonized(spark, data_dir), read_table(spark, data_dir, "key_fixes"),
+                                     keep_funds=True)
+
+
+def budget_by_map_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.budget_by_map_square(locations_clean(spark, data_dir, sort=False),
+                                          budget_reports.first_totals(grid_reports_all_years(spark, data_dir)))
+
+
 def feature_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.feature_quality_check(locations_harmonized(spark, data_dir))
 
@@ -307,6 +318,22 @@ def locations_without_budget(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    grid_reports_all_years(spark, data_dir))
 
 
+def key_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget_reports.key_fix_suggestions(locations_clean(spark, data_dir, sort=False),
+                                              computed_once(grid_reports_all_years(spark, data_dir)))
+
+
+def plan_versus_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.plan_versus_outcome(computed_once(text_plan_amounts(spark, data_dir)),
+                                        program_plan_amounts(spark, data_dir),
+                                        budget_reports.first_totals(grid_reports_all_years(spark, data_dir)))
+
+
+def text_report_lines_by_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_era.text_report_lines_by_bureau(
+        {name: read_table(spark, data_dir, name) for name in ("report_pages", "volume_pages")})
+
+
 def new_request_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget_reports.new_request_flag_check(locations_clean(spark, data_dir, sort=False),
                                                  project_history(spark, data_dir))
@@ -369,11 +396,11 @@ def stream_daily_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_budget_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every budget workbook of ``data_dir`` into the stored grid-era table (idempotent on rerun)."""
-    store = _stream_folder(spark, "grid_store", data_dir)
+    store = _stream_folder(spark, "grid_store", data_dir, "budget_cells")
     return build.upsert_budget_year(spark, store, read_table(spark, data_dir, "budget_cells"),
                                     read_table(spark, data_dir, "agency_cells"))
 
 
 def build_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every published output into the session's work folder and return the corrected table."""
-    return build.build_all_outputs(spark, data_dir, _stream_folder(spark, "outputs", data_dir))
+    return build.build_all_outputs(spark, data_dir, _stream_folder(spark, "outputs", data_dir, "report_pages"))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capledger.sources.storage import computed_once
+
 
 def group_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
     """One row per group with the exact median of ``value`` (mean of the two middle values for even counts).
@@ -24,7 +26,8 @@ def group_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> D
     v = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("__v"))
     v = v.repartitionByRange(*group, "__v").withColumn("__pid", F.spark_partition_id())
     local = Window.partitionBy("__pid", *group).orderBy("__v")
-    v = v.withColumn("__local", F.row_number().over(local))
+    # Stored, since the ranks are right only if both uses below see the same partitions.
+    v = computed_once(v.withColumn("__local", F.row_number().over(local)))
     counts = v.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__c"))
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     total = Window.partitionBy(*group)

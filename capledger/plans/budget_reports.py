@@ -287,10 +287,32 @@ def funded_projects_without_location(enriched: DataFrame, clean_locations: DataF
 
 def locations_without_budget(clean_locations: DataFrame, all_years: DataFrame) -> DataFrame:
     """Mapped features whose project-year has no grid-era Total row (null keys never match)."""
-    totals = all_years.where(F.col("amt_type") == "Total").select("fiscal_year", "cip_number").distinct()
-    f = clean_locations.select("feature_no", "fiscal_year", "cip_number", "cip_year_id", "layer_name")
-    cond = (f["fiscal_year"] == totals["fiscal_year"]) & (f["cip_number"] == totals["cip_number"])
-    return f.join(totals, cond, "left_anti")
+    return _without_budget(clean_locations, all_years).select(
+        "feature_no", "fiscal_year", "cip_number", "cip_year_id", "layer_name")
+
+
+def _without_budget(clean_locations: DataFrame, all_years: DataFrame) -> DataFrame:
+    key = ["fiscal_year", "cip_number"]
+    totals = all_years.where(F.col("amt_type") == "Total").select(*key).distinct()
+    return clean_locations.join(totals, key, "left_anti")
+
+
+def key_fix_suggestions(clean_locations: DataFrame, all_years: DataFrame) -> DataFrame:
+    """Project numbers for mapped features without a budget request, found by title in that year's budget.
+
+    Titles are compared without regard to case and white space. A number is
+    suggested only if a single project of the year has the title.
+    """
+    lost = _without_budget(clean_locations, all_years).where(
+        F.col("fiscal_year").isNotNull() & F.col("project_title_map").isNotNull())
+    lost = lost.groupBy("fiscal_year", "cip_number", F.lower(squish("project_title_map")).alias("title")).agg(
+        F.count(F.lit(1)).alias("n_features"))
+    found = (all_years.where((F.col("amt_type") == "Total") & F.col("cip_number").isNotNull())
+             .groupBy("fiscal_year", F.lower(squish("project_title")).alias("title")).agg(
+                 F.count_distinct("cip_number").alias("n"), F.min("cip_number").alias("candidate")))
+    return lost.join(found, ["fiscal_year", "title"], "left").select(
+        "fiscal_year", "cip_number", "title", "n_features", F.coalesce("n", F.lit(0)).cast("long").alias("n_candidates"),
+        F.when(F.col("n") == 1, F.col("candidate")).alias("cip_number_updated"))
 
 
 def new_request_flag_check(clean_locations: DataFrame, history: DataFrame) -> DataFrame:

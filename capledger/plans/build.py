@@ -14,19 +14,19 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capledger import code_version
-from capledger.functions.keys import fy_year
-from capledger.functions.text import contract_number
+from capledger.functions.keys import composite_key, fy_year
+from capledger.functions.text import contract_number, squish
 from capledger.plans import budget_reports, combined, grid_era, locations, profile, text_era
 from capledger.sources import sinks
-from capledger.sources.storage import checkpoint_root
+from capledger.sources.storage import computed_once
 from capledger.sources.tables import read_table, table_path
-from capledger.streaming.incremental import BUCKET, bucket_of, read_stored
 
 # Bump to rebuild every output even when neither the inputs nor the library code changed.
 BUILD_VERSION = "1"
@@ -55,8 +55,8 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     cleaned locations, GeoJSON lines, combined CSV, corrected table
     (partitioned by fiscal_year) and the data dictionary (CSV). The grid-era
     table also gets a sorted CSV export. Funding lines that do not parse,
-    sheets that break the print layout and unusable map features are written
-    to their own quarantine tables next to the outputs.
+    the cells of sheets that break the print layout and unusable map features
+    are written to their own quarantine tables next to the outputs.
 
     The text, grid and location outputs depend on disjoint raw tables, so
     their writes are submitted as concurrent Spark jobs from three threads;
@@ -75,12 +75,12 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
         return spark.read.parquet(version)
 
     def text_outputs() -> str:
-        # The tagged lines feed both the project attributes and the funding rows: write them once.
-        details_v = _versioned(spark, out_dir, "_text_project_details", text_in, data_dir, parquet(
-            lambda: text_era.text_project_details(read_table(spark, data_dir, "report_pages"))), [])
-        details = read(details_v)
+        # The tagged lines feed every text-era output: write them once.
+        lines = read(_versioned(spark, out_dir, "_tagged_lines", text_in, data_dir, parquet(
+            lambda: text_era.tagged_lines(read_table(spark, data_dir, "report_pages"))), []))
         _versioned(spark, out_dir, "text_report_lines", text_in, data_dir, parquet(
-            lambda: details.select("filename", "page", "year", "line_no", "text", "key")), pending)
+            lambda: lines.select("filename", "page", "year", "line_no", "text", "key")), pending)
+        details = text_era.project_details(lines)
         _versioned(spark, out_dir, "text_funding_quarantine", text_in, data_dir, parquet(
             lambda: text_era.text_funding_quarantine(details)), pending)
         return _versioned(spark, out_dir, "text_project_funding", text_in, data_dir, parquet(
@@ -94,8 +94,11 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
         rows_v = _versioned(spark, out_dir, "_grid_reports_all_years", grid_in, data_dir, parquet(
             lambda: grid_era.grid_reports_all_years(read_table(spark, data_dir, "budget_cells"))), [])
         all_years = read(rows_v)
-        _versioned(spark, out_dir, "sheet_structure_check", grid_in, data_dir, parquet(
-            lambda: budget_reports.sheet_structure_check(read_table(spark, data_dir, "budget_cells"))), pending)
+        cells = read_table(spark, data_dir, "budget_cells")
+        problems_v = _versioned(spark, out_dir, "sheet_structure_check", grid_in, data_dir, parquet(
+            lambda: budget_reports.sheet_structure_check(cells)), pending)
+        _versioned(spark, out_dir, "held_back_sheets", grid_in, data_dir, parquet(
+            lambda: budget_reports.quarantine_sheets(cells, read(problems_v))[1]), pending)
         history_v = _versioned(spark, out_dir, "project_history", grid_in, data_dir, parquet(
             lambda: grid_era.project_history(all_years)), pending)
 
@@ -137,9 +140,7 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
     # Every output is written: make them current together.
     for root, version, fp in pending:
-        if sinks.current_version(spark, root) != version:
-            sinks.write_text_file_atomically(spark, f"{root}/{sinks.POINTER_FILE}",
-                                             f'{{"path": "{version}", "fingerprint": "{fp}"}}')
+        sinks.publish(spark, root, version, fp)
     return read(corrected_v).select(*combined.COMBINED_COLUMNS)
 
 
@@ -147,7 +148,7 @@ def build_all_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 UPSERT_COLUMNS = ["fiscal_year", "cip_number", "cip_year_id", "filename", "sheet_no", "row_no", "amt_type", "source",
                   "budget_amt", "total_amt", "request_year_min", "n_request_year", "bureau_name"]
-UPSERT_BUCKETS = 16
+_BY_PROJECT = ["request_year_min", "n_request_year", "bureau_name"]
 
 
 def grid_rows_by_name(cells: DataFrame) -> DataFrame:
@@ -161,52 +162,61 @@ def grid_rows_by_name(cells: DataFrame) -> DataFrame:
     }).select(*grid_era.GRID_ROW_COLUMNS, "FY", "fiscal_year", "contract_number")
 
 
-def upsert_budget_year(spark: SparkSession, store_dir: str, cells_batch: DataFrame, agency_cells: DataFrame,
-                       n_buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Merge a batch of landed budget workbook rows into the stored grid-era table at ``store_dir``.
+def read_budget_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The published grid-era table: the current rows of every workbook with their project's history and bureau."""
+    version = sinks.current_version(spark, store_dir)
+    projects = spark.read.parquet(f"{version}/projects")
+    rows = _stored_rows(spark, store_dir, version).withColumn(
+        "cip_year_id", composite_key(F.col("cip_number"), F.col("fiscal_year")))
+    return rows.join(projects, "cip_number", "left").select(*UPSERT_COLUMNS)
+
+
+def _stored_rows(spark: SparkSession, store_dir: str, version: str) -> DataFrame:
+    """The rows of each workbook's latest landing; what a stopped merge left behind belongs to none."""
+    return spark.read.parquet(f"{store_dir}/rows").join(
+        spark.read.parquet(f"{version}/workbooks"), ["landing", "filename"], "left_semi")
 
-    Rows of every workbook in the batch replace that workbook's stored rows
-    (``<store_dir>/rows``, partitioned by filename). The projects touched
-    (those with rows in the replaced or the new workbooks) get their history
-    and bureau names recomputed from all their stored rows, and their rows of
-    the published table (``<store_dir>/table``, bucketed by project) are
-    replaced. Every step is a pure function of the stored rows and the batch,
-    so rerunning a batch, or rerunning it after a stop, converges to the
-    same table. Returns the published table.
-    """
-    checkpoint_root(spark)
-    rows_path, table_path_ = f"{store_dir}/rows", f"{store_dir}/table"
-    batch = grid_rows_by_name(cells_batch.where(F.col("folder") == "budget")).checkpoint(eager=True)
-    files = [r[0] for r in batch.select("filename").distinct().collect()]
-    if not files:
-        return _read_table(spark, table_path_)
-
-    stored_table = read_stored(spark, table_path_)
-    touched = batch.select("cip_number")
-    if stored_table is not None:
-        touched = touched.unionByName(stored_table.where(F.col("filename").isin(files)).select("cip_number"))
-    touched = touched.distinct().checkpoint(eager=True)
-
-    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("filename").parquet(rows_path)
-
-    rows = spark.read.parquet(rows_path)
-    cond = rows["cip_number"].eqNullSafe(touched["cip_number"])
-    project_rows = rows.join(touched, cond, "left_semi").select(*grid_era.GRID_ROW_COLUMNS, "FY", "fiscal_year",
-                                                                 "contract_number")
-    history = grid_era.project_history(project_rows)
-    xwalk = grid_era.bureau_crosswalk(agency_cells)
-    fresh = (grid_era.grid_budget_enriched(project_rows, history, xwalk, sort=False)
-             .select(*UPSERT_COLUMNS).withColumn(BUCKET, bucket_of([F.col("cip_number")], n_buckets)))
-    buckets = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-    if stored_table is not None:
-        kept = stored_table.where(F.col(BUCKET).isin(buckets))
-        kept = kept.join(touched, kept["cip_number"].eqNullSafe(touched["cip_number"]), "left_anti")
-        fresh = kept.select(*UPSERT_COLUMNS, BUCKET).unionByName(fresh)
-    fresh = fresh.checkpoint(eager=True)
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path_)
-    return _read_table(spark, table_path_)
-
-
-def _read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
+def upsert_budget_year(spark: SparkSession, store_dir: str, cells_batch: DataFrame,
+                       agency_cells: DataFrame) -> DataFrame:
+    """Merge a batch of landed budget workbook rows into the stored grid-era table and return that table.
+
+    The batch's rows are added under a landing of their own. A new version
+    then says which landing each workbook's rows come from, and holds one row
+    per project with its history and bureau name, recomputed for the projects
+    with rows in the replaced or the new workbooks. A workbook that landed
+    again without some of its projects, or with none, loses them. Rows of
+    other workbooks are not rewritten. The version becomes current last and in
+    one step, so a merge that stops leaves the previous table as it was, and a
+    rerun completes it. Running a batch again changes no row of the table.
+    """
+    landing = f"b{uuid.uuid4().hex}"
+    version, before = f"{store_dir}/v-{landing}", sinks.current_version(spark, store_dir)
+    cells = cells_batch.where(F.col("folder") == "budget")
+    grid_rows_by_name(cells).withColumn("landing", F.lit(landing)).write.mode("append").partitionBy("landing").parquet(
+        f"{store_dir}/rows")
+    landed = computed_once(cells.select("filename", F.lit(landing).alias("landing")).distinct())
+    workbooks = landed
+    if before:
+        workbooks = landed.unionByName(
+            spark.read.parquet(f"{before}/workbooks").join(landed.select("filename"), "filename", "left_anti"))
+    workbooks.write.parquet(f"{version}/workbooks")
+
+    # History is kept by the number without extra spaces, so that is what decides which projects are touched.
+    number = squish("cip_number")
+    rows = _stored_rows(spark, store_dir, version)
+    touched = rows.join(landed, ["landing", "filename"], "left_semi").select(number.alias("__number"))
+    if before:
+        touched = touched.unionByName(_stored_rows(spark, store_dir, before).join(
+            landed.select("filename"), "filename", "left_semi").select(number.alias("__number")))
+    touched = computed_once(touched.distinct())
+    own = rows.join(touched, number == F.col("__number"), "left_semi").drop("landing")
+    projects = (grid_era.grid_budget_enriched(own, grid_era.project_history(own), grid_era.bureau_crosswalk(agency_cells),
+                                              sort=False)
+                .groupBy("cip_number").agg(*[F.first(c).alias(c) for c in _BY_PROJECT]))
+    if before:
+        projects = projects.unionByName(spark.read.parquet(f"{before}/projects").join(
+            touched, number == F.col("__number"), "left_anti"))
+    projects.write.parquet(f"{version}/projects")
+    sinks.publish(spark, store_dir, version)
+    return read_budget_store(spark, store_dir)

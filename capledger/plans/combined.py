@@ -193,3 +193,29 @@ def bureau_totals_all_eras(corrected: DataFrame) -> DataFrame:
         F.count_distinct("cip_number").alias("n_projects"))
     era = F.when(F.col("fiscal_year") < FIRST_GRID_YEAR, F.lit("text")).otherwise(F.lit("grid"))
     return agg.select("fiscal_year", "bureau_name", era.alias("era"), "boe_amt", "appropriated_amt", "n_projects")
+
+
+def plan_versus_outcome(text_plan: DataFrame, program_plan: DataFrame, grid_totals: DataFrame,
+                        first_grid_year: int = 2014) -> DataFrame:
+    """How much of what each six-year plan foresaw was recommended when the year came, by years of lead.
+
+    ``text_plan`` and ``program_plan`` hold the plan-year amounts of both
+    eras, ``grid_totals`` one Total row per project-year. A planned project
+    without a later budget still counts as planned, with an outcome of 0.
+    Years for which there are no outcomes at all are left out.
+    """
+    project, columns = ["fiscal_year", "cip_number"], ["report_fy", "fiscal_year", "cip_number", "amount_amt"]
+    plans = text_plan.where(F.col("offset_fy").between(1, 5)).select(*columns).unionByName(
+        program_plan.where((F.col("amt_type") == "Total") & F.col("plan_year").between(2, 6)).select(*columns))
+    plans = (plans.where(F.col("cip_number").isNotNull()).groupBy("report_fy", *project)
+             .agg(F.sum("amount_amt").alias("planned")).where(F.col("planned") > 0))
+    printed = (text_plan.where((F.col("offset_fy") == 0) & (F.col("fiscal_year") < first_grid_year))
+               .groupBy(*project).agg(F.sum("amount_amt").alias("outcome")))
+    outcomes = printed.unionByName(grid_totals.where(F.col("fiscal_year") >= first_grid_year).select(
+        *project, F.col("boe_amt").alias("outcome"))).where(F.col("cip_number").isNotNull())
+    judged = plans.join(outcomes.select("fiscal_year").distinct(), "fiscal_year").join(outcomes, project, "left")
+    outcome = F.coalesce("outcome", F.lit(0))
+    return judged.groupBy("fiscal_year", (F.col("fiscal_year") - F.col("report_fy")).alias("lead_years")).agg(
+        F.count(F.lit(1)).alias("n_planned"), F.count_if(outcome > 0).alias("n_funded"),
+        F.sum("planned").alias("planned_amt"), F.sum(outcome).alias("outcome_amt"),
+        (F.sum(outcome) / F.sum("planned")).cast("double").alias("outcome_share"))

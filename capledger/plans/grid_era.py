@@ -244,13 +244,11 @@ def grid_budget_enriched(all_years: DataFrame, history: DataFrame, crosswalk: Da
     """Grid rows with project history, bureau name and the prior-request flag (35 columns plus row identity).
 
     Both lookups are many-to-one and fail the job when a row matches several
-    lookup rows. History grows with the data and is joined by shuffle (or
-    broadcast by adaptive execution when its measured size allows); the
-    crosswalk holds at most one row per program code listed in the summaries
-    and is broadcast.
+    lookup rows. Adaptive execution broadcasts a lookup when its measured size
+    allows.
     """
     e = join_many_to_one(all_years, history, ["cip_number"], "project history")
-    e = join_many_to_one(e, F.broadcast(crosswalk), ["bureau_program"], "bureau crosswalk")
+    e = join_many_to_one(e, crosswalk, ["bureau_program"], "bureau crosswalk")
     e = e.withColumns({
         "cip_year_id": composite_key(F.col("cip_number"), F.col("fiscal_year")),
         "has_prior_request": F.col("has_prior_appropriation") | (F.col("fiscal_year") > F.col("request_year_min")),

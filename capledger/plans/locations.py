@@ -23,6 +23,7 @@ from capledger.functions.keys import PROJECT_NUMBER_PATTERN, composite_key
 from capledger.functions.text import blank_to_null, squish
 from capledger.operators.joins import join_many_to_one
 from capledger.operators.quantiles import group_median
+from capledger.sources.storage import computed_once
 
 # Harmonised column -> property names that carry it, first non-empty wins.
 ALIASES: dict[str, list[str]] = {
@@ -81,11 +82,13 @@ def locations_harmonized(features: DataFrame) -> DataFrame:
     return f.where(~F.coalesce(overlap, F.lit(False))).select(*HARMONIZED_COLUMNS)
 
 
-def locations_clean(harmonized: DataFrame, key_fixes: DataFrame, sort: bool = True) -> DataFrame:
+def locations_clean(harmonized: DataFrame, key_fixes: DataFrame, sort: bool = True,
+                    keep_funds: bool = False) -> DataFrame:
     """Fiscal year and project-year id per feature, corrected project numbers, narrow columns.
 
     Corrections apply one hop per (fiscal_year, cip_number); the id keeps the
-    number it was built from.
+    number it was built from. With ``keep_funds`` each feature keeps its own
+    six fund amounts.
     """
     flag = F.col("new_request_flag")
     id_tail = F.substring(F.col("cip_year_id"), -4, 4)
@@ -102,7 +105,8 @@ def locations_clean(harmonized: DataFrame, key_fixes: DataFrame, sort: bool = Tr
              .groupBy("fiscal_year", "cip_number").agg(F.min("cip_number_updated").alias("__updated")))
     c = c.join(fixes, on=["fiscal_year", "cip_number"], how="left") \
         .withColumn("cip_number", F.coalesce(F.col("__updated"), F.col("cip_number")))
-    c = c.select(*CLEAN_COLUMNS)
+    at = CLEAN_COLUMNS.index("layer_name")
+    c = c.select(*CLEAN_COLUMNS[:at], *(FUND_COLUMNS if keep_funds else []), *CLEAN_COLUMNS[at:])
     if sort:
         c = c.orderBy(F.desc_nulls_last("fiscal_year"), F.asc_nulls_last("cip_number"),
                       F.desc_nulls_last(geometry_type_rank(F.col("geom_type"))), "feature_no")
@@ -191,7 +195,7 @@ def co_located_projects(extents: DataFrame) -> DataFrame:
     Candidate pairs come from a multi-level grid rather than from all pairs of
     a year: each box sits at the coarsest-needed level where it covers at most
     2x2 cells, and probes the cells it covers at its own and every coarser
-    level. Two intersecting boxes always meet in the cell of the coarser one's
+    level that holds boxes of its year. Two intersecting boxes always meet in the cell of the coarser one's
     level that holds the lower-left corner of their intersection, which is
     where the pair is reported, so each pair is found exactly once.
     """
@@ -210,7 +214,9 @@ def co_located_projects(extents: DataFrame) -> DataFrame:
     placed = cells(boxes.withColumnRenamed("level", "cell_level"), "cell_level").select(
         "fiscal_year", "cell_level", "cx", "cy", *[F.col(c).alias(f"b_{c}") for c in
                                                    ("cip_number", "min_x", "min_y", "max_x", "max_y")])
-    probes = boxes.withColumn("cell_level", F.explode(F.sequence(F.col("level"), F.lit(MAX_LEVEL))))
+    in_use = boxes.groupBy("fiscal_year").agg(F.collect_set("level").alias("levels"))
+    probes = boxes.join(in_use, "fiscal_year").withColumn(
+        "cell_level", F.explode(F.filter("levels", lambda level: level >= F.col("level"))))
     probes = cells(probes, "cell_level").select(
         "fiscal_year", "cell_level", "cx", "cy", "level",
         *[F.col(c).alias(f"a_{c}") for c in ("cip_number", "min_x", "min_y", "max_x", "max_y")])
@@ -232,10 +238,30 @@ def co_located_projects(extents: DataFrame) -> DataFrame:
                     (w * h).alias("overlap_area"))
 
 
+def budget_by_map_square(clean: DataFrame, totals: DataFrame, side_m: float = 1000.0) -> DataFrame:
+    """Adopted budget per map square, each project-year's budget shared evenly by its mapped features.
+
+    ``totals`` has one row per (fiscal_year, cip_number) with its
+    ``budget_amt``; project-years without one are left out. A feature lies
+    where the centre of its bounding box lies.
+    """
+    key = ["fiscal_year", "cip_number"]
+    b = _feature_bounds(clean).select(
+        *key, F.floor((F.col("min_x") + F.col("max_x")) / 2 / side_m).cast("int").alias("square_x"),
+        F.floor((F.col("min_y") + F.col("max_y")) / 2 / side_m).cast("int").alias("square_y"))
+    # A project's features are counted per square first, so that a project with very many is no hot key.
+    squares = b.groupBy(*key, "square_x", "square_y").agg(F.count(F.lit(1)).alias("__here"))
+    sizes = squares.groupBy(*key).agg(F.sum("__here").alias("__all"))
+    shares = squares.join(sizes.join(totals.where(F.col("budget_amt").isNotNull()).select(*key, "budget_amt"), key), key)
+    return shares.groupBy("fiscal_year", "square_x", "square_y").agg(
+        F.sum("__here").alias("n_features"), F.count(F.lit(1)).alias("n_projects"),
+        F.sum(F.col("budget_amt") * F.col("__here") / F.col("__all")).alias("budget_amt"))
+
+
 def feature_location_outliers(clean: DataFrame, max_distance_m: float = 5000.0,
                               min_group: int = 3) -> DataFrame:
     """Features whose centre lies far from the median centre of their project-year."""
-    b = _feature_bounds(clean)
+    b = computed_once(_feature_bounds(clean))
     key = ["fiscal_year", "cip_number"]
     sizes = b.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_group)
     axes = b.select(*key, F.explode(F.array(

@@ -118,28 +118,24 @@ def holdout_accuracy(enriched: DataFrame, test_share: float = 0.2, seed: int = 7
 
 
 def next_year_budget_forecast(all_years: DataFrame) -> DataFrame:
-    """Next fiscal year's adopted budget for every project requested in the latest year.
+    """Next fiscal year's adopted budget for every project requested in the latest year, in dollars.
 
-    The trend is an ordinary least-squares line of budget_amt on fiscal_year
-    over the project's request years (``regr_slope`` / ``regr_intercept``
-    are partial aggregates). Projects with one known amount repeat it.
-    Negative forecasts are floored at 0.
+    The forecast is the least-squares straight line through the project's
+    known amounts, read at the next year. Years without a request or with a
+    null amount are left out; 0 is a known amount. One known amount repeats,
+    none gives null, and anything below a cent becomes 0.
     """
     py = first_totals(all_years).select("cip_number", "fiscal_year", "budget_amt")
-    last_year = py.select(F.max("fiscal_year")).scalar()
-    y, x = F.col("budget_amt").cast("double"), F.col("fiscal_year").cast("double")
-    agg = py.groupBy("cip_number").agg(
-        F.max("fiscal_year").alias("last_fiscal_year"),
-        F.count("budget_amt").alias("n_years"),
-        F.max_by("budget_amt", "fiscal_year").alias("last_budget_amt"),
-        F.max_by("budget_amt", F.when(F.col("budget_amt").isNotNull(), F.col("fiscal_year"))).alias("__known"),
-        F.avg("budget_amt").alias("mean_budget_amt"),
-        F.regr_slope(y, x).alias("__slope"), F.regr_intercept(y, x).alias("__icpt"))
-    active = agg.where(F.col("last_fiscal_year") == last_year)
-    target = F.col("last_fiscal_year") + 1
-    trend = F.col("__icpt") + F.col("__slope") * target.cast("double")
-    forecast = F.when(F.col("n_years") >= 2, F.greatest(trend, F.lit(0.0))).otherwise(
-        F.col("__known").cast("double"))
-    return active.select("cip_number", "last_fiscal_year", target.alias("forecast_year"), "n_years",
-                         "last_budget_amt", F.round("mean_budget_amt").cast("long").alias("mean_budget_amt"),
-                         F.round(forecast).cast("long").alias("forecast_amt"))
+    py = py.withColumn("__latest", py.select(F.max("fiscal_year")).scalar())
+    # Years count back from the forecast year, so the line's intercept is the forecast.
+    y, x = F.col("budget_amt").cast("double"), (F.col("fiscal_year") - F.col("__latest") - 1).cast("double")
+    known_year = F.when(F.col("budget_amt").isNotNull(), F.col("fiscal_year"))
+    agg = py.withColumns({"__y": y, "__x": x}).groupBy("cip_number").agg(
+        F.max("fiscal_year").alias("__last"), F.first("__latest").alias("__latest"),
+        F.count("budget_amt").cast("int").alias("n_years"),
+        F.max_by("budget_amt", known_year).alias("last_budget_amt"),
+        F.regr_intercept("__y", "__x").alias("__trend"))
+    forecast = F.when(F.col("n_years") >= 2, F.col("__trend")).otherwise(F.col("last_budget_amt").cast("double"))
+    return agg.where(F.col("__last") == F.col("__latest")).select(
+        "cip_number", (F.col("__latest") + 1).alias("forecast_year"), "n_years", "last_budget_amt",
+        F.when(forecast < 0.01, F.lit(0.0)).otherwise(forecast).alias("forecast_amt"))

@@ -78,12 +78,26 @@ def _box(col):
     return F.struct(col.alias("v"))
 
 
+def _location(text):
+    """The place named by a location line."""
+    return squish(remove_first_match(first_match(text, r"(?U).+(?=\s{3,}Impact)"), r"(?U)^Location:\s"))
+
+
+def _is_excluded(excluded):
+    """Whether a line is a location line of the known-bad (location, filename) pairs."""
+    bad = F.lit(False)
+    for place, filename in excluded:
+        bad = bad | ((F.col("key0") == "location") & (F.col("filename") == filename)
+                     & (_location(F.col("text")) == place))
+    return F.coalesce(bad, F.lit(False))
+
+
 def _is_desc(col):
     return F.when(col == "description", F.lit("description"))
 
 
-def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
-                 block_pages: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES, block_pages: int = DEFAULT_BLOCK_ROWS,
+                 excluded=EXCLUDED_LOCATION_FILES) -> DataFrame:
     """Kept report lines with their final tag and the values carried down the file.
 
     The tag rules look one line ahead (an untagged line before a description
@@ -100,14 +114,15 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
        pass over the same partitioning finishes the tags and fills.
 
     The lines are shuffled once, by (filename, page); only the page table
-    moves again.
+    moves again. Lines of the ``excluded`` pairs are marked as such and carry
+    no tag to the lines below them.
     """
     lines = split_lines(pages)
     key0, text = classify(F.col("text"), rules), F.col("text")
     lines = lines.withColumns({
         "key0": key0,
         "kept": ~text.isin(noise),
-    }).withColumns({
+    }).withColumn("excluded", _is_excluded(excluded)).withColumns({
         "v_bureau": F.when(F.col("key0") == "bureau", trim_ws(
             remove_first_match(text, r"(?U)^Board of Estimates Recommendation for:\s"))),
         "v_cip": F.when(F.col("key0") == "project", first_match(text, r"(?U)^\d{3}-\d{3}")),
@@ -126,12 +141,13 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
     p1 = p1.withColumn("pk", F.last(F.when(F.col("kept"), _box(F.col("key1_loc"))), ignorenulls=True).over(before))
 
     kept = F.col("kept")
+    carries = kept & ~F.col("excluded")
     summary = p1.groupBy(*page).agg(
         F.min_by(F.col("key0"), F.col("line_no")).alias("first_key0"),
         F.max(kept.cast("int")).alias("has_kept"),
         F.max_by(F.struct("key0", "key1_loc", "is_last_raw"), F.when(kept, F.col("line_no"))).alias("lk"),
-        F.max_by(F.struct("kept", "key0"), F.col("line_no")).alias("lr"),
-        F.max_by(F.col("key1_loc"), F.when(kept & F.col("key1_loc").isNotNull() & ~F.col("is_last_raw"),
+        F.max_by(F.struct(carries.alias("carries"), "key0"), F.col("line_no")).alias("lr"),
+        F.max_by(F.col("key1_loc"), F.when(carries & F.col("key1_loc").isNotNull() & ~F.col("is_last_raw"),
                                            F.col("line_no"))).alias("m_key1"),
         *[F.max_by(F.col(c), F.when(kept & F.col(c).isNotNull(), F.col("line_no"))).alias(f"last_{c}")
           for c in ("v_bureau", "v_cip", "v_title")],
@@ -149,7 +165,7 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
     # that takes "description" from the line before it follows a line tagged "description",
     # so that value is already the last non-null forward-extended tag of some earlier line.
     l_key1 = F.coalesce(F.col("lr.key0"), nxt)
-    ctx = ctx.withColumn("page_last_key1", F.coalesce(F.when(F.col("lr.kept"), l_key1), F.col("m_key1")))
+    ctx = ctx.withColumn("page_last_key1", F.coalesce(F.when(F.col("lr.carries"), l_key1), F.col("m_key1")))
     ctx = blocked_fill(ctx, PART, "page",
                        {"__in_prev": "__lk_box", "in_key": "page_last_key1",
                         **{f"in_{c}": f"last_{c}" for c in ("v_bureau", "v_cip", "v_title")}},
@@ -164,13 +180,14 @@ def tagged_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
     prev_key1 = F.when(F.col("pk").isNull(), F.col("in_prev_key1")).otherwise(_v(F.col("pk")))
     p2 = p2.where(F.col("kept")).withColumn("key", F.coalesce(key1, _is_desc(prev_key1)))
     fills = {
-        "key_carried": F.coalesce(F.last("key", ignorenulls=True).over(upto), F.col("in_key")),
+        "key_carried": F.coalesce(F.last(F.when(~F.col("excluded"), F.col("key")), ignorenulls=True).over(upto),
+                                  F.col("in_key")),
         "bureau_name": F.coalesce(F.last("v_bureau", ignorenulls=True).over(upto), F.col("in_v_bureau")),
         "cip_num": F.coalesce(F.last("v_cip", ignorenulls=True).over(upto), F.col("in_v_cip")),
         "project_title": F.coalesce(F.last("v_title", ignorenulls=True).over(upto), F.col("in_v_title")),
     }
     return p2.withColumns(fills).select("filename", "page", "year", "line_no", "text", "key", "key_carried",
-                                        "bureau_name", "cip_num", "project_title")
+                                        "bureau_name", "cip_num", "project_title", "excluded")
 
 
 def text_report_lines(pages: DataFrame, rules=LINE_RULES, noise=NOISE_LINES,
@@ -193,17 +210,16 @@ def text_project_details(pages: DataFrame, excluded=EXCLUDED_LOCATION_FILES,
     kept for :func:`text_project_info`; select ``DETAIL_COLUMNS`` for the
     published table.
     """
-    d = tagged_lines(pages, block_pages=block_pages)
+    return project_details(tagged_lines(pages, block_pages=block_pages, excluded=excluded))
+
+
+def project_details(lines: DataFrame) -> DataFrame:
+    """The details of lines tagged by :func:`tagged_lines`, without the excluded ones."""
     key, text = F.col("key"), F.col("text")
-    d = d.withColumns({
-        "location": F.when(key == "location", squish(remove_first_match(
-            first_match(text, r"(?U).+(?=\s{3,}Impact)"), r"(?U)^Location:\s"))),
+    return lines.where(~F.col("excluded")).withColumns({
+        "location": F.when(key == "location", _location(text)),
         "operating_impact_amt": F.when(key == "location", first_match(text, r"(?<=Budget:).+$")),
-    })
-    for loc, fname in excluded:
-        bad = (F.col("location") == loc) & (F.col("filename") == fname)
-        d = d.where(~F.coalesce(bad, F.lit(False)))
-    return d.select(*DETAIL_COLUMNS, "key_carried")
+    }).select(*DETAIL_COLUMNS, "key_carried")
 
 
 DETAIL_COLUMNS = ["filename", "page", "year", "line_no", "text", "key", "bureau_name", "cip_num",
@@ -242,14 +258,18 @@ def text_project_info(details: DataFrame) -> DataFrame:
 
 
 def funding_lines(details: DataFrame, renames=SOURCE_NAME_RENAMES) -> DataFrame:
-    """Parse lines tagged source or total into code, name, type and amount tokens.
+    """Lines tagged source or total with their code, name, type and amount tokens."""
+    return with_funding_parts(details.where(F.col("key").isin("source", "total")), renames)
+
+
+def with_funding_parts(f: DataFrame, renames=SOURCE_NAME_RENAMES) -> DataFrame:
+    """Parse lines as funding lines into code, name, type and amount tokens.
 
     White space is collapsed, commas deleted and ``Zero`` read as 0. The code
     is the leading digits; the name the first non-digit run without one
     trailing ``-``. Removing the first code and then the first name leaves the
     amount text, split on spaces into ``tokens``.
     """
-    f = details.where(F.col("key").isin("source", "total"))
     clean = F.regexp_replace(F.regexp_replace(squish(F.col("text")), ",", ""), "Zero", "0")
     f = f.withColumn("__clean", clean)
     f = f.withColumns({
@@ -279,12 +299,13 @@ def text_project_funding(details: DataFrame, info: DataFrame) -> DataFrame:
 
     Source rows join the project attributes on ``cip_year_id``; several
     attribute rows for one id repeat the source rows, as the printed reports
-    imply. The Total rows come from the same aggregation as the source rows
-    (grouping sets: one set identifies each joined source row, the other is
-    the descriptive columns), and a window over the project-year adds up its
-    descriptive groups; sums skip nulls and an all-null project-year gives 0.
-    Lines with more than eight amount tokens are left out here and listed by
-    :func:`text_funding_quarantine`.
+    imply, and count as often in the totals. A project-year has one Total row
+    for each distinct combination of its descriptive columns. Its sums are
+    taken before the join, so only a few rows per project-year are combined
+    with the long descriptions; they skip nulls, and an all-null project-year
+    gives 0. Lines with more than eight amount tokens are left out here and
+    listed by :func:`text_funding_quarantine`. ``details`` is read several
+    times, so it should be a stored table.
     """
     f = funding_lines(details).where((F.col("n_tokens") <= MAX_AMOUNT_TOKENS) & (F.col("amt_type") == "Source"))
     src = f.select(
@@ -293,33 +314,31 @@ def text_project_funding(details: DataFrame, info: DataFrame) -> DataFrame:
         "filename", "bureau_name", "source_code", "source_name", "report_fy",
         parse_text_amount(F.get(F.col("tokens"), 0)).alias("appropriated_amt"),
         parse_text_amount(F.get(F.col("tokens"), 1)).alias("boe_amt"),
-        F.struct("filename", "page", "line_no").alias("__line"),
     ).withColumn("cip_year_id", composite_key(F.col("cip_number"), F.col("fiscal_year")))
     attrs = info.select("cip_year_id", "project_desc", "project_title", "location",
                         parse_text_amount(F.col("operating_impact_amt")).alias("operating_impact_amt"),
-                        "contract_number",
-                        F.struct("filename", "bureau_name", "cip_number").alias("__info"))
-    sources = src.join(attrs, on="cip_year_id", how="left")
-    descriptive = ["fiscal_year", "cip_number", "filename", "bureau_name", "report_fy", "cip_year_id",
-                   "project_desc", "project_title", "location", "operating_impact_amt", "contract_number"]
-    row_identity = [*descriptive, "source_code", "source_name", "__line", "__info"]
-    g = sources.groupingSets([row_identity, descriptive], *row_identity).agg(
-        F.sum("appropriated_amt").alias("appropriated_amt"), F.sum("boe_amt").alias("boe_amt"),
-        F.grouping_id().alias("__gid"))
-    is_total = F.col("__gid") != 0
-    per_year = Window.partitionBy("cip_year_id", is_total)
-    zero = F.lit(0).cast("long")
-    out = g.select(
-        *descriptive,
-        F.when(~is_total, F.col("source_code")).alias("source_code"),
-        F.when(~is_total, F.col("source_name")).alias("source_name"),
-        F.when(is_total, F.lit("Total")).otherwise(F.lit("Source")).alias("amt_type"),
-        F.when(is_total, F.coalesce(F.sum("appropriated_amt").over(per_year), zero))
-         .otherwise(F.col("appropriated_amt")).alias("appropriated_amt"),
-        F.when(is_total, F.lit(None).cast("int")).otherwise(F.lit(0)).alias("offset_fy"),
-        F.when(is_total, F.coalesce(F.sum("boe_amt").over(per_year), zero))
-         .otherwise(F.col("boe_amt")).alias("boe_amt"))
-    return out.select(*FUNDING_COLUMNS)
+                        "contract_number")
+    sources = src.join(attrs, "cip_year_id", "left").withColumns({
+        "amt_type": F.lit("Source"), "offset_fy": F.lit(0)})
+
+    printed = ["fiscal_year", "cip_number", "filename", "bureau_name", "report_fy", "cip_year_id"]
+    described = [c for c in attrs.columns if c != "cip_year_id"]
+    sums = src.groupBy(*printed).agg(F.sum("appropriated_amt").alias("__appropriated"), F.sum("boe_amt").alias("__boe"))
+    per_year = Window.partitionBy("cip_year_id")
+    repeats = attrs.groupBy("cip_year_id").agg(F.count(F.lit(1)).alias("__n"),
+                                               F.collect_set(F.struct(*described)).alias("__described"))
+
+    def total(part: str):
+        return F.coalesce(F.col(part) * F.coalesce(F.col("__n"), F.lit(1)), F.lit(0)).cast("long")
+
+    totals = (sums.withColumns({c: F.sum(c).over(per_year) for c in ("__appropriated", "__boe")})
+              .join(repeats, "cip_year_id", "left")
+              .select(*printed, F.explode_outer("__described").alias("__d"),
+                      total("__appropriated").alias("appropriated_amt"), total("__boe").alias("boe_amt"))
+              .select(*printed, *[F.col("__d").getField(c).alias(c) for c in described], "appropriated_amt", "boe_amt",
+                      F.lit(None).cast("int").alias("source_code"), F.lit(None).cast("string").alias("source_name"),
+                      F.lit("Total").alias("amt_type"), F.lit(None).cast("int").alias("offset_fy")))
+    return sources.select(*FUNDING_COLUMNS).unionByName(totals.select(*FUNDING_COLUMNS))
 
 
 FUNDING_COLUMNS = [
@@ -329,14 +348,41 @@ FUNDING_COLUMNS = [
 ]
 
 
+def _funding_problem():
+    """What keeps a funding line from parsing cleanly; null if nothing does."""
+    bad_token = F.exists(F.col("tokens"), lambda t: ~t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"))
+    return F.when(F.col("n_tokens") > 0, F.when(F.col("n_tokens") > MAX_AMOUNT_TOKENS, F.lit("too_many_tokens"))
+                  .when(bad_token, F.lit("bad_amount")))
+
+
 def text_funding_quarantine(details: DataFrame) -> DataFrame:
     """Funding lines that do not parse cleanly: too many amount tokens or a token that is not a number."""
-    f = funding_lines(details).where(F.col("n_tokens") > 0)
-    bad_token = F.exists(F.col("tokens"), lambda t: ~t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"))
-    reason = (F.when(F.col("n_tokens") > MAX_AMOUNT_TOKENS, F.lit("too_many_tokens"))
-              .when(bad_token, F.lit("bad_amount")))
-    return (f.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("filename", "page", "line_no", "text", "amount_text", "n_tokens", "reason"))
+    f = funding_lines(details).withColumn("reason", _funding_problem()).where(F.col("reason").isNotNull())
+    return f.select("filename", "page", "line_no", "text", "amount_text", "n_tokens", "reason")
+
+
+def text_report_lines_by_bureau(tables: dict[str, DataFrame]) -> DataFrame:
+    """Lines, projects and funding lines per bureau and report file, to see which bureaus' pages parse poorly.
+
+    ``tables`` maps a table's name to its pages; files of different tables
+    stay apart. Lines above a file's first bureau line form a group without a
+    bureau.
+    """
+    group = ["source_table", "filename", "bureau_name"]
+    lines = None
+    for name, pages in tables.items():
+        own = tagged_lines(pages).withColumn("source_table", F.lit(name))
+        lines = own if lines is None else lines.unionByName(own)
+    is_funding = F.coalesce(F.col("key").isin("source", "total"), F.lit(False))
+    # Read as funding lines whatever their tag, so that one pass over the lines counts both.
+    lines = with_funding_parts(lines).withColumn("__bad", is_funding & _funding_problem().isNotNull())
+    return lines.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(F.when(F.col("key") == "project",
+                                first_match(F.col("text"), r"(?U)^\d{3}-\d{3}"))).alias("n_projects"),
+        F.count_if(is_funding).alias("n_funding_lines"),
+        F.count_if(F.col("key").isNull()).alias("n_untagged_lines"),
+        F.count_if("__bad").alias("n_bad_funding_lines"))
 
 
 def text_plan_amounts(details: DataFrame) -> DataFrame:

@@ -110,6 +110,13 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return json.loads(pointer)["path"]
 
 
+def publish(spark: SparkSession, root: str, version: str, fingerprint: str = "") -> None:
+    """Make ``version`` the current folder of the output at ``root``, in one step."""
+    if current_version(spark, root) != version:
+        write_text_file_atomically(spark, f"{root}/{POINTER_FILE}",
+                                   json.dumps({"path": version, "fingerprint": fingerprint}))
+
+
 def fingerprint_inputs(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """Hash of the input files' names, sizes and modification times, to detect unchanged inputs."""
     parts = [salt]

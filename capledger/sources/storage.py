@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,6 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and kept under the checkpoint folder, for plans that read them several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}"

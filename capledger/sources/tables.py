@@ -19,6 +19,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("year", T.StringType()),
         T.StructField("text", T.StringType()),
     ]),
+    # One row per page of a bound report, which may run to very many pages.
+    "volume_pages": T.StructType([
+        T.StructField("filename", T.StringType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("year", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]),
     # One row per spreadsheet row of a budget or program workbook.
     "budget_cells": T.StructType([
         T.StructField("folder", T.StringType()),

@@ -126,12 +126,12 @@ def text_details(pages, excluded=(("High Level Sewer Shed", "2010cp.pdf"),)):
                     loc = squish(re.sub(r"^Location:\s", "", m.group(0), count=1))
                 m = re.search(r"(?<=Budget:).+$", t)
                 imp = m.group(0) if m else None
+            if any(loc == a and f == b for a, b in excluded):
+                continue
             if k is not None:
                 key_c = k
             d.update(bureau_name=bureau, cip_num=cip, project_title=title, location=loc,
                      operating_impact_amt=imp, key_carried=key_c)
-            if any(loc == a and f == b for a, b in excluded):
-                continue
             out.append(d)
     return out
 

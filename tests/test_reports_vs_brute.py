@@ -53,6 +53,12 @@ def check(spark, d, name, expected):
     assert_same_rows(actual, expected, cols)
 
 
+def fails_by_conflict(spark, d, name):
+    """The corrections of this folder conflict, so the corrected table must not be built."""
+    with pytest.raises(Exception, match="(?i)correct"):
+        getattr(jobs, name)(spark, d).collect()
+
+
 def test_funding_by_source_year(spark, case):
     d, b = case
     check(spark, d, "funding_by_source_year", br.funding_by_source_year(b.funding, b.all_years))
@@ -146,14 +152,16 @@ def test_approx_frequent_locations(spark, case):
 def test_project_lifetime_all_eras(spark, case):
     d, b = case
     if b.corrected is None:
-        pytest.skip("the corrections of this folder conflict; the corrected table fails by design")
+        fails_by_conflict(spark, d, "project_lifetime_all_eras")
+        return
     check(spark, d, "project_lifetime_all_eras", br.project_lifetime_all_eras(b.corrected))
 
 
 def test_citywide_totals_by_year(spark, case):
     d, b = case
     if b.corrected is None:
-        pytest.skip("the corrections of this folder conflict; the corrected table fails by design")
+        fails_by_conflict(spark, d, "citywide_totals_by_year")
+        return
     check(spark, d, "citywide_totals_by_year", br.citywide_totals_by_year(b.corrected))
 
 
@@ -302,5 +310,6 @@ def test_quarantine_sheets_splits_cells(spark, tables_root):
 def test_bureau_totals_all_eras(spark, case):
     d, b = case
     if b.corrected is None:
-        pytest.skip("the corrections of this folder conflict; the corrected table fails by design")
+        fails_by_conflict(spark, d, "bureau_totals_all_eras")
+        return
     check(spark, d, "bureau_totals_all_eras", br.bureau_totals_all_eras(b.corrected))

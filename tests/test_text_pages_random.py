@@ -57,7 +57,9 @@ def test_random_pages_match_row_by_row(spark, seed, block_pages):
     df = spark.createDataFrame(pages, "filename string, page int, year string, text string").repartition(4)
     cols = ["filename", "page", "year", "line_no", "text", "key"]
     assert_same_rows(rows_of(text_era.text_report_lines(df, block_pages=block_pages)), brute.text_lines(pages), cols)
-    details = rows_of(text_era.text_project_details(df, block_pages=block_pages)
+    # The location lines of one file are left out and must not end the description around them.
+    excluded = [("Elm St", f"2010cp_{seed:03d}.pdf")]
+    details = rows_of(text_era.text_project_details(df, excluded, block_pages)
                       .select(*text_era.DETAIL_COLUMNS, "key_carried"))
-    expected = brute.text_details(pages)
+    expected = brute.text_details(pages, excluded)
     assert_same_rows(details, expected, text_era.DETAIL_COLUMNS + ["key_carried"])
