@@ -14,8 +14,9 @@ import datetime
 import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,6 +62,46 @@ def luhn_digit(digits: str) -> int:
     return -total % 10
 
 
+def is_card(digits: str) -> bool:
+    """Whether the check digit is right; zeros alone and four years in a row are no card."""
+    return (luhn_digit(digits[:-1]) == int(digits[-1]) and digits.strip("0") != ""
+            and not re.fullmatch("(?:(?:19|20)[0-9]{2}){4}", digits))
+
+
+def _card_runs(groups: list[int]) -> list[tuple[int, int, int]]:
+    """``(rank, start, end)``: where 13 to 19 digits of neighbouring groups may be a card number, the likeliest first.
+
+    ``groups`` holds the number of digits of each. Rank 0 is 4-4-4-4-3, which
+    goes before 4-4-4-4 if the number starts with 6; 1 are the other usual
+    notations, 2 any with four or more digits in all groups but the last, 3
+    the longest runs of any groups, one behind the other. Not all runs of
+    short groups are tried, for in a row of small numbers some have the right
+    check digit by chance.
+    """
+    starts = [0, *accumulate(groups)]
+    runs, free = [], 0
+    for i in range(len(groups)):
+        longest = 0
+        for j in range(i + 1, len(groups) + 1):
+            size = starts[j] - starts[i]
+            if size > 19:
+                break
+            if size < 13:
+                continue
+            longest, sizes = j, groups[i:j]
+            if sizes == [4, 4, 4, 4, 3]:
+                runs.append((0, starts[i], starts[j]))
+            if len(sizes) == 1 or sizes in ([4, 4, 4, 4], [4, 6, 5], [4, 6, 4]):
+                runs.append((1, starts[i], starts[j]))
+            elif min(sizes[:-1]) >= 4:
+                runs.append((2, starts[i], starts[j]))
+        if i == free:
+            if longest and (not runs or runs[-1][1:] != (starts[i], starts[longest])):
+                runs.append((3, starts[i], starts[longest]))
+            free = longest or i + 1
+    return sorted(runs, key=lambda run: (run[0], run[1], -run[2]))
+
+
 def _refill(template: str, digits: str) -> str:
     """The template with its digits replaced one after the other."""
     new = iter(digits)
@@ -87,13 +128,41 @@ class Pseudonyms:
     def number(self, digits: str, purpose: str) -> str:
         return str(self.move(int(digits), 10 ** len(digits), purpose)).zfill(len(digits))
 
-    def card(self, m: re.Match) -> str | None:
-        digits = re.sub("[^0-9]", "", m[0])
-        if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != int(digits[-1]) or not digits.strip("0"):
-            return None
-        # The first digit names the kind of card and stays.
-        new = digits[0] + self.number(digits[1:-1], "card" + digits[0])
-        return _refill(m[0], new + str(luhn_digit(new)))
+    def cards(self, numbers: str) -> list[tuple[int, int, str]]:
+        """``(start, end, new)`` for the card numbers in neighbouring groups of digits.
+
+        Where other digits stand beside a card number, a few pseudonyms would
+        make a different part look like one. They are passed over, so that
+        every text can be turned back.
+        """
+        at = [i for i, c in enumerate(numbers) if c not in " -"]
+        digits = [numbers[i] for i in at]
+        taken = bytearray(len(digits))
+        chosen, refused = [], defaultdict(list)
+
+        def valid(run: tuple[int, int, int]) -> bool:
+            rank, a, b = run
+            return (rank > 0 or digits[a] == "6") and is_card("".join(digits[a:b]))
+
+        for run in _card_runs([len(g) for g in re.split("[ -]", numbers)]):
+            _, a, b = run
+            if not any(taken[a:b]):
+                if valid(run):
+                    chosen.append(run)
+                    taken[a:b] = b"1" * (b - a)
+                else:
+                    refused[a].append(run)
+        for run in reversed(chosen) if self.back else chosen:
+            _, a, b = run
+            beside = [r for start in range(a - 18, b) for r in refused.get(start, ()) if r[2] > a]
+            while True:
+                # The first digit names the kind of card and stays.
+                new = digits[a] + self.number("".join(digits[a + 1:b - 1]), "card" + digits[a])
+                digits[a:b] = new + str(luhn_digit(new))
+                if valid(run) and not any(map(valid, beside)):
+                    break
+        return [(at[a], at[b - 1] + 1, _refill(numbers[at[a]:at[b - 1] + 1], "".join(digits[a:b])))
+                for _, a, b in chosen]
 
     def phone(self, m: re.Match) -> str | None:
         """Area code and exchange start with 2 to 9, before and after."""
@@ -172,11 +241,12 @@ _PATTERNS: list[tuple[str, str, Callable[[Pseudonyms, re.Match], str | None]]] =
     ("social", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", Pseudonyms.social),
     ("phone", r"(?<![\w+])(?P<country>\+?1[ .-]?)?(?P<open>\()?(?P<area>[2-9][0-9]{2})(?(open)\) ?|[ .-])"
               r"(?P<exchange>[2-9][0-9]{2})[ .-](?P<line>[0-9]{4})(?![\w])", Pseudonyms.phone),
-    ("card", r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w])", Pseudonyms.card),
 ]
 _COMPILED = [(kind, re.compile(pattern, re.ASCII), make) for kind, pattern, make in _PATTERNS]
 _HAS_DIGIT_OR_AT = re.compile("[0-9@]")
-KINDS = tuple(kind for kind, _, _ in _PATTERNS)
+#: Groups of digits with one blank or hyphen between them, 13 digits or more.
+_NUMBERS = re.compile(r"(?<![\w.-])(?=[0-9](?:[ -]?[0-9]){12})[0-9]+(?:[ -][0-9]+)*(?!\w)", re.ASCII)
+KINDS = (*(kind for kind, _, _ in _PATTERNS), "card")
 
 
 def replaced(text: str, pseudonyms: Pseudonyms) -> tuple[str, Counter]:
@@ -191,6 +261,13 @@ def replaced(text: str, pseudonyms: Pseudonyms) -> tuple[str, Counter]:
                     new = make(pseudonyms, m)
                     if new is not None:
                         found.append((m.start(), m.end(), new, kind))
+        if _NUMBERS.search(text):
+            parts, at = [], 0
+            for a, b, _, _ in sorted(found):
+                parts += [text[at:a], "_" * (b - a)]
+                at = b
+            for m in _NUMBERS.finditer("".join([*parts, text[at:]])):
+                found += [(m.start() + a, m.start() + b, new, "card") for a, b, new in pseudonyms.cards(m[0])]
     if not found:
         return text, Counter()
     parts, at = [], 0
