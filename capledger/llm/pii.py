@@ -165,13 +165,19 @@ class Pseudonyms:
                 for _, a, b in chosen]
 
     def phone(self, m: re.Match) -> str | None:
-        """Area code and exchange start with 2 to 9, before and after."""
-        a, b, c = m["area"], m["exchange"], m["line"]
-        x = ((int(a) - 200) * 800 + int(b) - 200) * 10_000 + int(c)
-        x, line = divmod(self.move(x, 6_400_000_000, "phone"), 10_000)
-        a, b = divmod(x, 800)
+        """Area codes and exchanges that both start with 2 to 9 move among themselves, and so do all others."""
+        a, b, c = int(m["area"]), int(m["exchange"]), int(m["line"])
+        if a >= 200 and b >= 200:
+            x = ((a - 200) * 800 + b - 200) * 10_000 + c
+            x, line = divmod(self.move(x, 6_400_000_000, "phone"), 10_000)
+            a, b = (part + 200 for part in divmod(x, 800))
+        else:
+            # 200 area codes with 1000 exchanges each, then 800 with 200.
+            x = a * 1000 + b if a < 200 else 200_000 + (a - 200) * 200 + b
+            x, line = divmod(self.move(x * 10_000 + c, 3_600_000_000, "other phone"), 10_000)
+            a, b = divmod(x, 1000) if x < 200_000 else divmod(x - 200_000 + 200 * 200, 200)
         country = re.sub("[^0-9]", "", m["country"] or "")
-        return _refill(m[0], f"{country}{a + 200}{b + 200}{line:04d}")
+        return _refill(m[0], f"{country}{a:03d}{b:03d}{line:04d}")
 
     def social(self, m: re.Match) -> str | None:
         """Areas 001 to 665 and 667 to 899, groups from 01, serials from 0001."""
@@ -241,12 +247,15 @@ _PATTERNS: list[tuple[str, str, Callable[[Pseudonyms, re.Match], str | None]]] =
     ("social", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", Pseudonyms.social),
     ("phone", r"(?<![\w+])(?P<country>\+?1[ .-]?)?(?P<open>\()?(?P<area>[2-9][0-9]{2})(?(open)\) ?|[ .-])"
               r"(?P<exchange>[2-9][0-9]{2})[ .-](?P<line>[0-9]{4})(?![\w])", Pseudonyms.phone),
+    # After +1 or with brackets, any area code and exchange make a phone number.
+    ("phone", r"(?<![\w+])(?=\+|(?:1[ .-]?)?\()(?P<country>\+?1[ .-]?)?(?P<open>\()?(?P<area>[0-9]{3})(?(open)\) ?|[ .-])"
+              r"(?P<exchange>[0-9]{3})[ .-](?P<line>[0-9]{4})(?![\w])", Pseudonyms.phone),
 ]
 _COMPILED = [(kind, re.compile(pattern, re.ASCII), make) for kind, pattern, make in _PATTERNS]
 _HAS_DIGIT_OR_AT = re.compile("[0-9@]")
 #: Groups of digits with one blank or hyphen between them, 13 digits or more.
 _NUMBERS = re.compile(r"(?<![\w.-])(?=[0-9](?:[ -]?[0-9]){12})[0-9]+(?:[ -][0-9]+)*(?!\w)", re.ASCII)
-KINDS = (*(kind for kind, _, _ in _PATTERNS), "card")
+KINDS = (*dict.fromkeys(kind for kind, _, _ in _PATTERNS), "card")
 
 
 def replaced(text: str, pseudonyms: Pseudonyms) -> tuple[str, Counter]:
