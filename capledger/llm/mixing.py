@@ -4,7 +4,8 @@ Each source has a target number of words. A source whose target exceeds its
 size gives every document whole copies first. For the words still missing,
 documents are ranked by random odds over inclusion odds and taken in that
 order until the words are reached: a sample of fixed size in which a
-document's chance follows its preference.
+document's chance follows its preference. A document longer than what is
+still missing is passed over.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from capledger.llm.common import lookup, saved
 
-#: Ranks are cut into so many ranges; only the range in which a source's sample ends is sorted.
+#: Ranks are cut into so many ranges; only the range in which a source's words run out is sorted.
 RANGES = 4096
 
 
@@ -41,14 +42,49 @@ def source_targets(sources: DataFrame, share: float, max_copies: float) -> DataF
                     .cast("double").alias("target")))
 
 
+def _next_step(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` after each open source has taken what fits, in rank order, up to the first document that does not.
+
+    ``state`` has for each source (``of``) the words still missing (``gap``),
+    the rank ``after`` which it goes on, its ``usual`` document size, whether
+    it is ``open``, and its ``steps``: each took the documents of up to
+    ``limit`` words with ranks above ``after`` and up to ``upto``.
+    """
+    fits = (rows.join(state.where("open").select("of", "gap", "after"), F.col("source").eqNullSafe(F.col("of")))
+            .where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("rank") > F.col("after"))))
+    # The range in which each source's words run out, and the words before it; the last range if they do not.
+    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (fits.groupBy("source", "range").agg(
+        F.sum("size").alias("words"), F.max("rank").alias("top"), F.first("gap").alias("gap"))
+        .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+        .withColumn("top", F.max("top").over(before)).where(F.col("before") <= F.col("gap")))
+    ends = lookup(ranges.groupBy(F.col("source").alias("end_of")).agg(
+        F.max(F.struct("range", "before", "top")).alias("end")), 64)
+    in_order = Window.partitionBy("source").orderBy("rank", "id", "size")
+    edge = (fits.join(ends, F.col("source").eqNullSafe(F.col("end_of")) & (F.col("range") == F.col("end.range")))
+            .withColumn("taken", F.col("end.before") + F.sum("size").over(in_order) <= F.col("gap")))
+    found = edge.groupBy(F.col("source").alias("found_of")).agg(
+        F.greatest(F.first("end.top"), F.max(F.when(F.col("taken"), F.col("rank")))).alias("upto"),
+        F.min(F.when(~F.col("taken"), F.col("rank"))).alias("next"),
+        (F.first("end.before") + F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("words"))
+    left = F.col("gap") - F.coalesce("words", F.lit(0))
+    taken = F.struct("after", "upto", F.col("gap").alias("limit"))
+    return (state.join(found, F.col("of").eqNullSafe(F.col("found_of")), "left")
+            .select("of", "usual", left.alias("gap"), F.coalesce("next", "after").alias("after"),
+                    (F.col("next").isNotNull() & (left >= F.col("usual"))).alias("open"),
+                    F.when(F.col("upto").isNotNull(), F.array_append("steps", taken)).otherwise(F.col("steps"))
+                    .alias("steps")))
+
+
 def pareto_mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", size_col: str = "size",
                source_col: str = "source", preference_col: str | None = None, seed: int = 0) -> DataFrame:
     """``(id, source, size, source_size, target, copies)``: how often the mix takes each document.
 
     ``targets`` comes from :func:`source_targets`. ``preference_col`` holds
     positive numbers; a document with twice the preference has twice the odds
-    to be in the sample (null: 1). A source's sample is closed with the one
-    document left that brings it closest to its target. Rows without an id or
+    to be in the sample (null: 1). Once less than a document of mean size is
+    missing, a source's sample is closed with the one document left that
+    brings it closest to its target. Rows without an id or
     source take part like others; equal rows are taken equally often; rows of
     size 0 get whole copies only. Draws depend on ``seed``, id and size alone,
     so reruns agree.
@@ -71,29 +107,18 @@ def pareto_mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", size
     rows = saved(rows.join(goals, F.col("source").eqNullSafe(F.col("of")))
                  .withColumn("rank", odds / (1 + odds))
                  .withColumn("range", F.least(F.floor(F.col("rank") * RANGES), F.lit(RANGES - 1)).cast("int"))
-                 .drop("of", "draw", "preference", "chance"))
-    # The range in which each source's words run out, and the words before it.
-    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (rows.where(F.col("size") > 0).groupBy("source", "range").agg(
-        F.sum("size").alias("words"), F.first("missing").alias("missing"))
-        .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .where((F.col("before") <= F.col("missing")) & (F.col("before") + F.col("words") > F.col("missing"))))
-    ends = lookup(ranges.select(F.col("source").alias("of"), F.col("range").alias("end"), "before"), 64)
-    placed = rows.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    last = F.col("range") == F.col("end")
-    in_order = Window.partitionBy("source").orderBy("rank", "id", "size")
-    edge = placed.where(last & (F.col("size") > 0)).withColumn(
-        "taken", F.col("before") + F.sum("size").over(in_order) <= F.col("missing"))
-    # The rank at which each source's sample stops, and the words that are then still missing.
-    stops = edge.groupBy("source").agg(
-        F.max(F.when(F.col("taken"), F.col("rank"))).alias("stop"),
-        (F.first("missing") - F.first("before")
-         - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
-    stops = lookup(stops.withColumnRenamed("source", "of"), 64)
-    sampled = (placed.join(stops, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").withColumn(
-        "sampled", (F.col("size") > 0) & (F.col("missing") > 0)
-        & (F.col("end").isNull() | (F.col("range") < F.col("end"))
-           | (last & F.coalesce(F.col("rank") <= F.col("stop"), F.lit(False))))))
+                 .drop("of", "draw", "preference", "chance", "missing"))
+    usual = rows.where("size > 0").groupBy(F.col("source").alias("of")).agg(F.avg("size").alias("usual"))
+    state = lookup(usual.join(goals.select(F.col("of").alias("goal"), F.col("missing").alias("gap")),
+                              F.col("of").eqNullSafe(F.col("goal")))
+                   .select("of", "usual", "gap", F.lit(-1.0).alias("after"), (F.col("gap") > 0).alias("open"),
+                           F.array().cast("array<struct<after: double, upto: double, limit: double>>").alias("steps")), 200)
+    while not state.where("open").isEmpty():
+        state = lookup(_next_step(rows, state), 200)
+    step = F.exists("steps", lambda s: (F.col("rank") > s["after"]) & (F.col("rank") <= s["upto"])
+                    & (F.col("size") <= s["limit"]))
+    sampled = (rows.join(state.select("of", "gap", "steps"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+               .withColumn("sampled", (F.col("size") > 0) & F.coalesce(step, F.lit(False))))
     off = F.abs(F.col("size") - F.col("gap"))
     closing = (sampled.where(~F.col("sampled") & (F.col("size") > 0) & (off < F.col("gap")))
                .groupBy("source").agg(F.min(F.struct(off.alias("off"), "rank", "id")).alias("closing")))
