@@ -81,8 +81,8 @@ def pareto_mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", size
     """``(id, source, size, source_size, target, copies)``: how often the mix takes each document.
 
     ``targets`` comes from :func:`source_targets`. ``preference_col`` holds
-    positive numbers; a document with twice the preference has twice the odds
-    to be in the sample (null: 1). Once less than a document of mean size is
+    positive numbers; a document with twice the preference has about twice the
+    chance to be in its source's sample (null: 1). Once less than a document of mean size is
     missing, a source's sample is closed with the one document left that
     brings it closest to its target. Rows without an id or
     source take part like others; equal rows are taken equally often; rows of
@@ -99,18 +99,20 @@ def pareto_mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", size
     goals = lookup(goals.select(F.col("source").alias("of"), "source_size", "target", "whole", "missing", "chance"), 100)
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"),
                        draw.alias("draw"), preference.alias("preference"))
+    usual = lookup(rows.where("size > 0").groupBy(F.col("source").alias("usual_of")).agg(
+        F.avg("size").alias("usual"), F.avg("preference").alias("usual_preference")), 64)
     # Odds of the draw over odds of inclusion; the source's mean odds are the same for all its rows and only
     # spread the ranks over 0 to 1.
-    own = F.least(F.lit(0.999999), F.greatest(F.lit(1e-12), F.col("chance") * F.col("preference")))
+    own = F.least(F.lit(0.999999), F.greatest(F.lit(1e-12), F.col("chance") * F.col("preference")
+                                              / F.coalesce("usual_preference", F.lit(1.0))))
     mean = F.least(F.lit(0.999999), F.greatest(F.lit(1e-12), F.col("chance")))
     odds = F.col("draw") / (1 - F.col("draw")) * (mean / (1 - mean)) / (own / (1 - own))
     rows = saved(rows.join(goals, F.col("source").eqNullSafe(F.col("of")))
+                 .join(usual, F.col("source").eqNullSafe(F.col("usual_of")), "left")
                  .withColumn("rank", odds / (1 + odds))
                  .withColumn("range", F.least(F.floor(F.col("rank") * RANGES), F.lit(RANGES - 1)).cast("int"))
-                 .drop("of", "draw", "preference", "chance", "missing"))
-    usual = rows.where("size > 0").groupBy(F.col("source").alias("of")).agg(F.avg("size").alias("usual"))
-    state = lookup(usual.join(goals.select(F.col("of").alias("goal"), F.col("missing").alias("gap")),
-                              F.col("of").eqNullSafe(F.col("goal")))
+                 .select("id", "source", "size", "source_size", "target", "whole", "rank", "range"))
+    state = lookup(usual.join(goals.select("of", F.col("missing").alias("gap")), F.col("of").eqNullSafe(F.col("usual_of")))
                    .select("of", "usual", "gap", F.lit(-1.0).alias("after"), (F.col("gap") > 0).alias("open"),
                            F.array().cast("array<struct<after: double, upto: double, limit: double>>").alias("steps")), 200)
     while not state.where("open").isEmpty():

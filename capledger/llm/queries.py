@@ -80,11 +80,15 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_in_turn(docs: DataFrame) -> DataFrame:
-    """Copies of each document (``doc_id``, ``source``, ``size``) for that mix; at most two."""
+    """Copies of each document (``doc_id``, ``source``, ``size``) for that mix; at most two.
+
+    Longer documents are preferred: 1000 words have about twice the chance of 30.
+    """
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "weight", F.when(turn == 1, 3).when(turn == 2, 1).otherwise(2))
-    return mixing.pareto_mix(docs, mixing.source_targets(sources, 1.5, 2.0))
+    preferred = docs.withColumn("preference", F.log2(F.col("size") + 2))
+    return mixing.pareto_mix(preferred, mixing.source_targets(sources, 1.5, 2.0), preference_col="preference")
 
 
 def tokenizer_definition() -> str:
