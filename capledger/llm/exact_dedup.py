@@ -164,16 +164,19 @@ def add_batch(known: Snapshot, known_docs: DataFrame, batch_docs: DataFrame, bat
     """
     new = saved(_grouped(batch))
     positives = screened(new, known)
-    both = saved(positives.select("digest", "keep").join(
-        known.texts.select("digest", F.col("keep").alias("old")), "digest"))
+    both = saved(positives.join(
+        known.texts.select("digest", F.col("keep").alias("old"), F.col("copies").alias("old_copies")), "digest"))
     ours = _texts_of(batch_docs, both.select("digest", "keep"), id_col, text_col)
     theirs = _texts_of(known_docs, both.select("digest", F.col("old").alias("keep")), id_col, text_col)
     differing = ours.join(theirs.withColumnRenamed("text", "other"), "digest").where(F.col("text") != F.col("other"))
     if not differing.isEmpty():
         raise ValueError("different texts with the same SHA-256 digest")
-    # What the screen lets through as new has no counterpart, so groups merge only where both sides met.
-    return known.texts.unionByName(new).groupBy("digest").agg(
-        F.max("keep").alias("keep"), F.sum("copies").alias("copies"))
+    # Groups merge only where both sides met; the others pass as they are.
+    met = lookup(both.select("digest"), 100)
+    merged = both.select("digest", F.greatest("keep", "old").alias("keep"),
+                         (F.col("copies") + F.col("old_copies")).alias("copies"))
+    return (merged.unionByName(new.join(met, "digest", "left_anti"))
+            .unionByName(known.texts.join(met, "digest", "left_anti")))
 
 
 def exact_duplicates(rows: DataFrame, groups: DataFrame) -> DataFrame:
