@@ -7,6 +7,7 @@ all rows of the folder's ``documents`` table.
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,7 @@ from capledger.llm import (
     toxicity,
 )
 from capledger.llm.common import saved, word_count
+from capledger.sources.storage import work_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,13 +65,18 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in random order, dealt out to 24 shards."""
+    """All documents in random order, written as 24 shards; size, checksum and place of each as read from there.
+
+    The shards stay in the shared checkpoint folder.
+    """
+    docs = _table(spark, data_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = sharding.shuffled_shards(docs, 24, buckets=sharding.bucket_count(docs, "size"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    placed = sharding.shuffled_shards(docs, 24, buckets=sharding.bucket_count(docs, F.octet_length(text) + 8))
+    folder = work_folder(spark, f"shards-{uuid.uuid4().hex}")
+    sharding.write_shards(placed, folder)
+    return spark.read.schema(placed.schema).parquet(folder).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
