@@ -187,12 +187,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near-duplicates: of each group the row with the smallest id stays, with all its columns.
 
-    Rows without an id stay, since nothing names them. Of several rows with
-    the id that stays, one does.
+    Rows without an id come after all others, in the order of a hash of their
+    text. Of equal texts with the same id, or all without one, one row stays.
     """
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    kept = saved(groups.where(F.col(id_col) == F.col("component")).groupBy(id_col).count())
-    named = docs.join(kept.select(id_col), id_col, "left_semi").select(docs.columns)
+    name = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    named = docs.withColumn("__name", name)
+    groups = near_duplicates(named, "__name", text_col)
+    kept = saved(groups.where(F.col("__name") == F.col("component")).groupBy("__name").count())
+    left = named.join(kept.select("__name"), "__name", "left_semi")
     if not kept.where(F.col("count") > 1).isEmpty():
-        named = named.dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+        left = left.dropDuplicates(["__name"])
+    return left.select(docs.columns)
