@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capledger.llm import (
+    decontamination,
     exact_dedup,
     line_dedup,
     mixing,
     packing,
     pii,
     quality,
+    ranking,
     sharding,
     simhash,
     suffix_dedup,
     toxicity,
+    whitening,
 )
 from capledger.llm.common import saved, word_count
 from capledger.sources.storage import work_folder
@@ -136,3 +139,20 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     left = suffix_dedup.without_repeats(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.floor(F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in runs of ten words that benchmark items hold, too."""
+    found = decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading 32 components of every embedding, uncorrelated and with variance one."""
+    return whitening.whitened(_table(spark, data_dir, "embeddings"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranking.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -93,6 +93,29 @@ def bare_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return Spans(_LOWER[texts.data]).hashes(starts, ends), bounds
 
 
+def lower_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`bare_words`, with the words' bytes: ``(hashes, starts, ends, bounds, bytes in lower case)``."""
+    starts, ends, bounds = runs(texts, _IS_PUNCTUATION)
+    data = _LOWER[texts.data]
+    return Spans(data).hashes(starts, ends), starts, ends, bounds, data
+
+
+def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words within a text, and the index of the first word of each."""
+    n = len(words) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    codes = words[:n]
+    for k in range(1, size):
+        codes = mixed(codes * _BASE + words[k:k + n])
+    whole = np.ones(len(words) + 1, bool)
+    for k in range(1, size):
+        last = bounds[1:] - k
+        whole[last[last >= 0]] = False
+    at = np.flatnonzero(whole[:n])
+    return codes[at], at
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the values of each text, for texts that begin at ``bounds``."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64 if values.dtype.kind in "biu" else np.float64)])
