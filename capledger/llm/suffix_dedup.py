@@ -11,11 +11,14 @@ sorted and its Burrows-Wheeler transform is taken. Backward extension then
 derives the lengths of the common prefixes of neighbouring suffixes, breadth
 first and by increasing value, and stops at the minimum length: neighbours
 without a value by then share a string that long.
+
+Where the different segments of a hash are too many for one task, as around a
+passage that many texts quote, their strings are filed anew by the smallest
+hash of longer grams, until every group fits.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -29,15 +32,18 @@ from capledger.llm.text_arrays import Spans, Texts, texts_of
 
 MIN_BYTES = 200
 GRAM = 40
-#: Segments of one hash with more bytes than this are compared string by string, in many tasks.
-CROWDED_BYTES = 16 << 20
+#: Lengths of the grams by which the strings of a crowded hash are filed anew, as shares of the string's length. Grams
+#: as long as the string leave only equal strings together.
+LONGER_GRAMS = (0.6, 0.9, 1.0)
+#: Different segments of one hash with more bytes than this are filed anew; the search takes about 70 times as much memory.
+CROWDED_BYTES = 1 << 20
 #: Segments searched at once; small texts keep the sorting within a processor's cache.
 SEARCH_BYTES = 200_000
 #: Ends each segment; no UTF-8 text contains this byte.
 SEPARATOR = 0xFF
 
 
-def window_runs(texts: Texts, length: int = MIN_BYTES) -> tuple[np.ndarray, ...]:
+def window_runs(texts: Texts, length: int = MIN_BYTES, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``length`` bytes with the same smallest gram hash.
 
     Returns the text, the first start in the slice, the number of starts and
@@ -46,9 +52,9 @@ def window_runs(texts: Texts, length: int = MIN_BYTES) -> tuple[np.ndarray, ...]
     n = len(texts.data) - length + 1
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, bool))
-    at = np.arange(len(texts.data) - GRAM + 1)
-    grams = least = Spans(texts.data).hashes(at, at + GRAM)
-    width, wide = length - GRAM + 1, 1
+    at = np.arange(len(texts.data) - gram + 1)
+    grams = least = Spans(texts.data).hashes(at, at + gram)
+    width, wide = length - gram + 1, 1
     while 2 * wide <= width:
         least = np.minimum(least[:-wide], least[wide:])
         wide *= 2
@@ -261,21 +267,51 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield list(group)
 
 
-def _crowded_repeats(different: DataFrame, length: int) -> DataFrame:
-    """The same as :func:`_repeats` for hashes with too many segments for a task, by the digest of every string."""
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filed_anew(different: DataFrame, length: int, gram: int) -> DataFrame:
+    """The strings of segments by a hash of theirs and of longer grams; ``whole`` names the segment they were cut from."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, segment in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                n = len(segment) - length + 1
-                digests = [hashlib.blake2b(segment[i:i + length], digest_size=16).digest() for i in range(n)]
+            for a, b, texts in texts_of(batch.column("segment"), 1 << 18):
+                owner, first, n, least, twice = window_runs(texts, length, gram)
+                own = batch.slice(a, b - a).select(["name", "hash"]).take(pa.array(owner))
+                pieces = [texts.data[i:i + k + length - 1].tobytes() for i, k in zip(first.tolist(), n.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * n, pa.string()), pa.array(range(n), pa.int64()), pa.array(digests, pa.binary())],
-                    ["name", "at", "string"])
-
-    every = different.select("name", "segment").mapInArrow(strings, "name string, at long, string binary")
-    twice = saved(every.groupBy("string").count().where(F.col("count") > 1).select("string"))
-    return every.join(twice, "string").groupBy("name").agg(
-        F.flatten(F.collect_list(F.array("at", "at"))).alias("ranges"))
+                    [*own.columns, pa.array(least), pa.array((first - texts.offsets[owner]).astype(np.int64)),
+                     pa.array(twice.astype(np.int64)), pa.array(pieces, pa.binary())],
+                    ["whole", "hash", "least", "start", "twice", "segment"])
+
+    pieces = different.select("name", "hash", "segment").mapInArrow(
+        cut, "whole string, hash long, least long, start long, twice long, segment binary")
+    return _named(pieces.withColumn("hash", F.xxhash64("hash", "least")).drop("least"))
+
+
+def _named(segments: DataFrame) -> DataFrame:
+    return segments.select("*", F.md5("segment").alias("name"), F.length("segment").alias("size"))
+
+
+def _ranges(segments: DataFrame, length: int, crowded_bytes: int, grams: list[int]) -> DataFrame:
+    """``(name, ranges)`` for the segments with repeats: the starts of strings that start again in one of their hash."""
+    # Equal segments count as one: all their strings are repeats of each other.
+    copied = segments.groupBy("name").agg(F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
+    whole = copied.where(F.col("copies") > 1).select(
+        "name", F.array(F.lit(0).cast("long"), F.col("size").cast("long") - length).alias("ranges"))
+    # Only hashes with different segments, or with one that may repeat within, are left to search.
+    mixed = segments.groupBy("hash").agg(F.min("name").alias("low"), F.max("name").alias("high"),
+                                         F.max("twice").alias("twice"))
+    mixed = lookup(mixed.where((F.col("low") != F.col("high")) | (F.col("twice") > 0)).select("hash"), 32)
+    different = segments.join(mixed, "hash").groupBy("hash", "name").agg(
+        F.first("segment").alias("segment"), F.max("twice").alias("twice"))
+    crowded = saved(segments.join(mixed, "hash").select("hash", "name", "size").distinct()
+                    .groupBy("hash").agg(F.sum("size").alias("bytes"))
+                    .where(F.col("bytes") > crowded_bytes).select("hash"))
+    if not grams or crowded.isEmpty():
+        return saved(_repeats(different, length).where(F.size("ranges") > 0).unionByName(whole))
+    few = _repeats(saved(different.join(crowded, "hash", "left_anti")), length)
+    with written(_filed_anew(different.join(crowded, "hash"), length, grams[0])) as pieces:
+        inner = _ranges(pieces, length, crowded_bytes, grams[1:])
+        many = pieces.join(inner, "name").select(
+            F.col("whole").alias("name"), F.transform("ranges", lambda x: x + F.col("start")).alias("ranges"))
+        return saved(few.where(F.size("ranges") > 0).unionByName(many).unionByName(whole))
 
 
 def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
@@ -288,27 +324,8 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded_bytes: int
     lists = saved(runs.join(shared, "hash").groupBy("id", "key").agg(
         F.flatten(F.collect_list(F.array("hash", "start", F.col("n") * 2 + F.col("twice")))).alias("values")))
     found = _by_text(lists, docs).where(F.col("values").isNotNull())
-    named = _segments(found, length).select("*", F.md5("segment").alias("name"), F.length("segment").alias("size"))
-    with written(named) as segments:
-        # Equal segments count as one: all their strings are repeats of each other.
-        copied = segments.groupBy("name").agg(F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
-        whole = copied.where(F.col("copies") > 1).select(
-            "name", F.array(F.lit(0).cast("long"), F.col("size").cast("long") - length).alias("ranges"))
-        # Only hashes with different segments, or with one that may repeat within, are left to search.
-        mixed = segments.groupBy("hash").agg(F.min("name").alias("low"), F.max("name").alias("high"),
-                                             F.max("twice").alias("twice"))
-        mixed = lookup(mixed.where((F.col("low") != F.col("high")) | (F.col("twice") > 0)).select("hash"), 32)
-        different = segments.join(mixed, "hash").groupBy("hash", "name").agg(
-            F.first("segment").alias("segment"), F.max("twice").alias("twice"))
-        crowded = saved(segments.join(mixed, "hash").select("hash", "name", "size").distinct()
-                        .groupBy("hash").agg(F.sum("size").alias("bytes"))
-                        .where(F.col("bytes") > crowded_bytes).select("hash"))
-        if crowded.isEmpty():
-            repeats = _repeats(different, length)
-        else:
-            repeats = _repeats(saved(different.join(crowded, "hash", "left_anti")), length).unionByName(
-                _crowded_repeats(different.join(crowded, "hash"), length))
-        ranges = saved(repeats.where(F.size("ranges") > 0).unionByName(whole))
+    with written(_named(_segments(found, length))) as segments:
+        ranges = _ranges(segments, length, crowded_bytes, [round(share * length) for share in LONGER_GRAMS])
         ends = F.transform("ranges", lambda x, i: x + F.col("start") + F.when(i % 2 == 1, length).otherwise(0))
         covered = segments.select("id", "key", "start", "name").join(ranges, "name").select(
             "id", "key", ends.alias("ranges"))
