@@ -41,14 +41,20 @@ def all_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(small: DataFrame, row_bytes: int) -> DataFrame:
-    """A saved table, marked for broadcast if its rows of about ``row_bytes`` each stay below ``BROADCAST_BYTES``.
+def lookup(small: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """A saved table, marked for broadcast if its rows of ``row_bytes`` each stay below ``BROADCAST_BYTES`` together.
 
     A larger table comes back unmarked: the join that uses it then shuffles,
     and adaptive execution splits its hot keys.
     """
     table = saved(small)
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+    size = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else table
+
+
+def names_besides(df: DataFrame, *added: str) -> list[str]:
+    """The columns of ``df`` except those that differ from an added one in case at most, as Spark can't tell them apart."""
+    return [c for c in df.columns if c.lower() not in added]
 
 
 def word_count(text: str | Column) -> Column:

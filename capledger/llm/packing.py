@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from capledger.llm.common import lookup, saved
+from capledger.llm.common import lookup, names_besides, saved
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -222,7 +222,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, id_cols: tuple[str, ...]
     broken by ``id_cols``; equal rows, and rows with null ids, get places of
     their own. An empty table gives an empty result.
     """
-    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    names = names_besides(pieces, "sequence_id", "offset")
     # A length can belong to any share of all pieces, so each is numbered in parts.
     parts = max(64, pieces.count() // 200_000)
     rows = pieces.select(*names, F.pmod(F.xxhash64(*id_cols), F.lit(parts)).alias("__part"))

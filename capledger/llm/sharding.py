@@ -3,8 +3,8 @@
 The first pass scatters the rows by a seeded hash into buckets that fit in
 memory; the second shuffles each bucket (Spark's ``shuffle`` function is a
 Fisher-Yates shuffle). The buckets end to end are a random order of all
-rows, and the shards take turns along it, so their row counts differ by one
-at most.
+rows, and each shard is a run of that order, so that a bucket's task can write
+its rows to their one or two shards itself. Row counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capledger.llm.common import lookup
+from capledger.llm.common import lookup, names_besides
 
 BUCKET_BYTES = 64 << 20
 #: Buckets for each shuffle partition at least, so that partitions are about even.
@@ -36,23 +36,25 @@ def shuffled_shards(rows: DataFrame, n_shards: int, id_col: str = "doc_id", buck
     like any others; only rows that are equal in every column share a bucket.
     An empty table gives an empty result.
     """
-    rows = rows.select([c for c in rows.columns if c.lower() not in ("shard", "slot")])
+    rows = rows.select(names_besides(rows, "shard", "slot"))
     code = F.xxhash64(F.lit(seed), id_col, *[c for c in rows.columns if c != id_col])
     scattered = rows.select(F.struct("*").alias("row"), code.alias("code")).withColumn(
         "bucket", F.pmod("code", F.lit(buckets)))
     first = F.coalesce(F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0))
-    starts = lookup(scattered.groupBy("bucket").count().select("bucket", first.alias("first")), 32)
+    total = F.sum("count").over(Window.partitionBy())
+    starts = lookup(scattered.groupBy("bucket").count().select("bucket", first.alias("first"), total.alias("total")), 40)
     # Sorted first, so that a task that runs again shuffles the same list.
     lists = (scattered.repartition("bucket").sortWithinPartitions("bucket", "code")
              .groupBy("bucket").agg(F.collect_list("row").alias("rows")))
-    placed = lists.join(starts, "bucket").select("first", F.posexplode(F.shuffle("rows", seed)).alias("at", "row"))
-    position = F.col("first") + F.col("at")
-    return placed.select("row.*", (position % n_shards).cast("int").alias("shard"),
-                         F.floor(position / n_shards).cast("long").alias("slot"))
+    placed = lists.join(starts, "bucket").select("first", "total", F.posexplode(F.shuffle("rows", seed)).alias("at", "row"))
+    place = placed.withColumn("position", F.col("first") + F.col("at"))
+    shard = F.expr(f"position * {n_shards} div total")
+    return place.select("row.*", shard.cast("int").alias("shard"),
+                        (F.col("position") - F.expr(f"(position * {n_shards} div total * total + {n_shards - 1}) div {n_shards}"))
+                        .alias("slot"))
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write one subfolder per shard to ``folder``, its rows in the order of their slots from file to file."""
-    (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
+    """Write one subfolder per shard to ``folder``; each of its files has its rows in the order of their slots."""
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -26,8 +26,8 @@ from capledger.operators.graph import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEGMENTS = 32
-#: Equal bands that name a grid cell. More of them make smaller cells, but more cells for each fingerprint.
-EQUAL_BANDS = 2
+#: Fingerprints in a usual grid cell at most.
+CELL_PRINTS = 64
 #: A cell with more fingerprints is compared in blocks of this size, by several tasks.
 BLOCK = 8192
 
@@ -71,6 +71,18 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def equal_bands(n: int, max_bits: int) -> int:
+    """Bands that name a grid cell, so that ``n`` fingerprints leave about ``CELL_PRINTS`` in a cell; two at least.
+
+    More of them make smaller cells, but more cells for each fingerprint. A
+    segment's count has one and a half bits of information.
+    """
+    bands = 2
+    while n > CELL_PRINTS * 2 ** (1.5 * SEGMENTS * bands / (max_bits + bands)) and max_bits + bands < SEGMENTS // 2:
+        bands += 1
+    return bands
+
+
 def _cells(prints: DataFrame, max_bits: int) -> DataFrame:
     """Every fingerprint once per grid cell that it lies in: ``(cell, print)``.
 
@@ -80,9 +92,10 @@ def _cells(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     counts = F.expr(f"shiftleft((print & shiftrightunsigned(print, 1)) & {_LOW_BITS}L, 1)"
                     f" | ((print | shiftrightunsigned(print, 1)) & {_LOW_BITS}L)")
-    bands = np.array_split(np.arange(SEGMENTS), max_bits + EQUAL_BANDS)
+    equal = equal_bands(prints.count(), max_bits)
+    bands = np.array_split(np.arange(SEGMENTS), max_bits + equal)
     masks = [_signed(sum(3 << 2 * int(s) for band in chosen for s in band))
-             for chosen in combinations(bands, EQUAL_BANDS)]
+             for chosen in combinations(bands, equal)]
     cells = F.array(*(F.xxhash64(F.lit(i), F.col("counts").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)))
     return prints.select("print", counts.alias("counts")).select("print", F.explode(cells).alias("cell"))
 
