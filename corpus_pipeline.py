@@ -18,18 +18,26 @@ from capledger.llm.queries import mix_in_turn, tokenizer_definition
 from capledger.sources.storage import work_folder
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with numbers for column names, which no operator's own columns can clash with, and the number of each."""
+    names = {c: f"__{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.score_quality(docs, model).where("kept").select(docs.columns)
+    rows, names = _numbered(docs)
+    return quality.score_quality(rows, model, names["text"]).where("kept").select(rows.columns).toDF(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without the lines that their source repeats."""
-    cleaned = line_dedup.drop_boilerplate(docs)
-    changed = F.col("lines_dropped") > 0
-    return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(
-        docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows, names = _numbered(docs)
+    size = names["n_chars"]
+    length = F.when(F.col("lines_dropped") > 0, F.length(names["text"])).otherwise(F.col(size))
+    return (line_dedup.drop_boilerplate(rows, names["source"], names["text"])
+            .withColumn(size, length.cast(rows.schema[size].dataType)).select(rows.columns).toDF(*docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
