@@ -37,7 +37,7 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
                 hashes, starts, ends, bounds, data = lower_words(texts)
                 owner, words, tokens = [], [], []
                 for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    size = min(SHINGLE, high - low)
+                    size = max(1, min(SHINGLE, high - low))
                     own = shingles(hashes[low:high], np.array([0, high - low]), size)[0].view(np.int64)
                     names = [data[s:e].tobytes().decode() for s, e in zip(starts[low:high], ends[low:high], strict=True)]
                     for k in range(max(len(names) - window, 0) + 1 if names else 0):
