@@ -13,31 +13,37 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTER_FILE = "_CURRENT"
 
 
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """CSV cannot hold arrays, maps or structs; write those columns as JSON text."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            cols.append(F.to_json(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header, nulls written as ``NA`` and empty strings as ``""``."""
-    (_csv_ready(df).write.mode(mode)
-     .option("header", True).option("nullValue", "NA").option("emptyValue", "")
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+def _csv_field(f: T.StructField, null: str) -> Column:
+    """A column's text in a CSV line. Texts that could be taken for something else are quoted."""
+    value = F.to_json(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    plain = ~value.isin("", null) & ~value.rlike(r'[",\r\n]|^\s|\s$')
+    return F.when(value.isNull(), F.lit(null)).when(plain, value).otherwise(quoted)
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null: str = "NA") -> None:
+    """CSV with a header in every file; nulls are written as ``null`` without quotes.
+
+    Texts that are empty or read like ``null`` are quoted, and so are those
+    with commas, quotes, line breaks or outer spaces. A null and the text
+    ``NA`` therefore differ, as do a null and an empty text. Arrays, maps and
+    structs are written as JSON text.
+    """
+    header = ",".join(f'"{c}"' if set(c) & set(',"\n') else c for c in df.columns)
+    line = F.concat_ws(",", *[_csv_field(f, null) for f in df.schema.fields])
+    # The lower bits of the id count the rows of a task, which writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode(mode).text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.createDataFrame([(header,)], "value string").write.mode("append").text(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -1,24 +1,27 @@
-"""Raw-file readers and column helpers on small files written here."""
+"""Readers of landed files, the CSV writer and column helpers, on small files written here."""
 
 from __future__ import annotations
 
 import json
-import os
+import random
+from pathlib import Path
 
 import pytest
-from pyspark.sql import types as T
 
 from capledger.operators.columns import map_columns, rename_relocate, select_by_pattern, when_column_present
 from capledger.operators.reshape import split_to_columns, unpivot_offsets
 from capledger.plans import text_era
+from capledger.sources import files, sinks
 from capledger.sources.files import scan_feature_layers, scan_report_pages, scan_side_table
 
+# Made-up texts that a table must carry unchanged.
+TEXTS = [None, "", "NA", "null", " outer ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", '"', ",", "\\", "\\N", "é 中", "\t", "#x", "NA "]
+
 
 def test_scan_report_pages_round_trip(spark, scratch):
     # Made-up report text: two pages, a final form feed, and a name with a space.
     text = "Board of Estimates Recommendation for: Water\n105-001  Main\fTotal  1  2\n\f"
-    with open(os.path.join(scratch, "2009cp plan.txt"), "w") as fh:
-        fh.write(text)
+    Path(scratch, "2009cp plan.txt").write_text(text)
     pages = scan_report_pages(spark, scratch)
     got = sorted((r.filename, r.page, r.year, r.text) for r in pages.collect())
     assert got == [("2009cp plan.txt", 1, "2009", "Board of Estimates Recommendation for: Water\n105-001  Main"),
@@ -27,30 +30,119 @@ def test_scan_report_pages_round_trip(spark, scratch):
     assert keys == ["bureau", "project", "total"]
 
 
-def test_scan_feature_layers(spark, scratch):
-    # Made-up exported layer: one feature with an id, one without, drifting property names.
-    layer = {"type": "FeatureCollection", "name": "FY23 Lines", "features": [
-        {"type": "Feature", "id": 7, "properties": {"CIPNo": "557-100", "OBJECTID": 3, "EditDate": 1700000000000},
-         "geometry": {"type": "LineString", "coordinates": [[10.0, 45.0], [10.1, 45.1]]}},
-        {"type": "Feature", "properties": {"CIPno": "557-200"}, "geometry": None}]}
-    with open(os.path.join(scratch, "layer_a.geojson"), "w") as fh:
-        json.dump(layer, fh)
+@pytest.fixture
+def small_blocks(spark):
+    """Files are split as if they were large."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_pages_keep_their_numbers_when_a_report_is_split(spark, scratch, small_blocks):
+    rng = random.Random(3)
+    reports = {f"{2008 + k}cp.txt": ["x" * rng.randint(0, 300) + f"\npage {i}" for i in range(1, n + 1)] for k, n in enumerate((1, 90, 40))}
+    for name, pages in reports.items():
+        Path(scratch, name).write_text("\f".join(pages) + ("\f" if name < "2010" else ""))
+    # A report may also come as a folder of parts.
+    parts = Path(scratch, "filename=2013%3Avolume.txt")
+    parts.mkdir()
+    for k in range(3):
+        (parts / f"part-0000{k}.txt").write_text("".join(f"{k * 20 + i}\f" for i in range(20)))
+    reports["2013:volume.txt"] = [str(i) for i in range(60)]
+    got = scan_report_pages(spark, scratch)
+    assert len({r.block for r in spark.read.option("lineSep", "\f").text(f"{scratch}/2009cp.txt").selectExpr(
+        "_metadata.file_block_start as block").collect()}) > 3
+    assert sorted((r.filename, r.page, r.text) for r in got.collect()) == sorted(
+        (name, i, text) for name, pages in reports.items() for i, text in enumerate(pages, 1))
+
+
+# Made-up layer: a feature with an id, one without, one with a text for an id; drifting property names.
+FEATURES = [
+    {"type": "Feature", "id": 7, "properties": {"CIPNo": "557-100", "OBJECTID": 3, "EditDate": 1700000000000, "empty": None},
+     "geometry": {"type": "LineString", "coordinates": [[10.0, 45.0], [10.10, 1e-7]]}},
+    {"type": "Feature", "properties": {"CIPno": "557-200", "note": "two\nlines, [x]"}, "geometry": None},
+    {"type": "Feature", "id": "b-1", "properties": {}, "geometry": None, "edited_at": 1_600_000_000_000_001}]
+
+
+def _by_lines(name: str, features: list) -> str:
+    return f'{{\n"type": "FeatureCollection",\n"name": "{name}",\n"features": [\n' + ",\n".join(map(json.dumps, features)) + "\n]\n}\n"
+
+
+@pytest.mark.parametrize("form", ["one line", "a line each", "short header"])
+def test_scan_feature_layers(spark, scratch, form):
+    whole = {"type": "FeatureCollection", "name": "FY23 Lines", "features": FEATURES}
+    text = {"one line": json.dumps(whole), "a line each": _by_lines("FY23 Lines", FEATURES),
+            "short header": '{"type":"FeatureCollection","name":"FY23 Lines","features":[\n' + "\n,".join(map(json.dumps, FEATURES)) + "\n]}"}
+    for name in ("a", "b"):
+        Path(scratch, f"{name}.geojson").write_text(text[form])
     rows = sorted(scan_feature_layers(spark, scratch).collect(), key=lambda r: r.feature_no)
-    assert [r.feature_no for r in rows] == [7, 1_000_000_002]
+    assert [r.layer_no for r in rows] == [1, 1, 1, 2, 2, 2] and len({r.feature_no for r in rows}) == 6
+    assert rows[0].feature_no == files.LAYER_STRIDE + 7 and rows[3].feature_no == 2 * files.LAYER_STRIDE + 7
     assert rows[0].layer_name == "FY23 Lines" and rows[0].properties["CIPNo"] == "557-100"
-    assert rows[0].properties["OBJECTID"] == "3"
-    assert json.loads(rows[0].geometry)["type"] == "LineString"
-    assert rows[0].edited_at.year == 2023 and rows[1].geometry is None
+    assert rows[0].properties["OBJECTID"] == "3" and rows[0].properties["empty"] is None
+    assert json.loads(rows[0].geometry) == FEATURES[0]["geometry"]
+    assert rows[0].edited_at.year == 2023 and rows[1].geometry is None and rows[1].properties["note"] == "two\nlines, [x]"
+    assert rows[2].edited_at.microsecond == 1
+
+
+def test_a_large_layer_is_read_by_several_tasks(spark, scratch, small_blocks):
+    features = [{"type": "Feature", "id": i, "properties": {"n": str(i)}, "geometry": None} for i in range(500)]
+    Path(scratch, "a.geojson").write_text(_by_lines("a", features))
+    got = scan_feature_layers(spark, scratch)
+    assert files.scan_records(spark, scratch, "*", "\n").selectExpr("spark_partition_id() as p").distinct().count() > 3
+    assert sorted((r.feature_no - files.LAYER_STRIDE, r.properties["n"]) for r in got.collect()) == [(i, str(i)) for i in range(500)]
+
+
+def test_features_over_several_lines_are_refused(spark, scratch):
+    Path(scratch, "a.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": FEATURES}, indent=1))
+    with pytest.raises(Exception, match="several lines|MALFORMED"):
+        scan_feature_layers(spark, scratch).collect()
 
 
 def test_scan_side_table(spark, scratch):
-    path = os.path.join(scratch, "fixes.csv")
-    with open(path, "w") as fh:
-        fh.write('location,n,location_corrected\n"CITYWIDE",3,Citywide\nNA,2,"Various, Locations"\n')
-    schema = T.StructType([T.StructField("location", T.StringType()), T.StructField("n", T.IntegerType()),
-                           T.StructField("location_corrected", T.StringType())])
-    got = sorted((tuple(r) for r in scan_side_table(spark, path, schema).collect()), key=str)
-    assert got == sorted([("CITYWIDE", 3, "Citywide"), (None, 2, "Various, Locations")], key=str)
+    Path(scratch, "fixes.csv").write_text('location,n,location_corrected\n"CITYWIDE",3,Citywide\nNA,2,"Various,\nLocations"\n')
+    got = scan_side_table(spark, f"{scratch}/fixes.csv", spark.createDataFrame(
+        [], "location string, n int, location_corrected string").schema)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("CITYWIDE", 3, "Citywide"), (None, 2, "Various,\nLocations")], key=str)
+
+
+def test_side_tables_come_back_unchanged(spark, scratch):
+    rows = [(a, i, b) for i, (a, b) in enumerate(zip(TEXTS, TEXTS[5:] + TEXTS[:5], strict=True))] + [(None, None, None), ("", None, "")]
+    df = spark.createDataFrame(rows, "a string, n int, b string").repartition(3)
+    for name, table in (("full", df), ("none", df.limit(0))):
+        sinks.write_csv(table, f"{scratch}/{name}", null="")
+        got = scan_side_table(spark, f"{scratch}/{name}", df.schema, null="")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
+
+
+def test_csv_tells_null_from_the_text_na(spark, scratch):
+    df = spark.createDataFrame([(None, "NA", "", " x", ["a", None], 1)], "a string, b string, c string, d string, e array<string>, f int")
+    sinks.write_csv(df, f"{scratch}/out")
+    text = "".join(p.read_text() for p in Path(scratch, "out").glob("part-*"))
+    assert text == 'a,b,c,d,e,f\nNA,"NA",""," x","[""a"",null]",1\n'
+
+
+def test_lost_and_changed_files_are_noticed(spark, scratch):
+    spark.range(40).selectExpr("cast(id as string) as value").repartition(4).write.text(f"{scratch}/in")
+    read = lambda: files.scan_with_provenance(spark, f"{scratch}/in")
+    files.write_manifest(spark.read.text(f"{scratch}/in"), f"{scratch}/in")
+    assert read().count() == 40
+    part = sorted(Path(scratch, "in").glob("part-*"))[1]
+    text = part.read_text()
+    for p in Path(scratch, "in").glob(".*.crc"):
+        p.unlink()
+    part.write_text(text.split("\n", 1)[1])
+    with pytest.raises(ValueError, match=part.name):
+        read()
+    part.unlink()
+    with pytest.raises(ValueError, match=f"{part.name} has 0 rows"):
+        read()
+    part.write_text(text)
+    assert read().count() == 40
+    Path(scratch, "in", "more.txt").write_text("1\n")
+    with pytest.raises(ValueError, match="more.txt has 1 rows, listed 0"):
+        read()
 
 
 def test_column_helpers(spark):
