@@ -7,9 +7,9 @@ as ordinals; nothing relies on the physical order of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,24 +37,9 @@ DEFAULT_BLOCK_ROWS = 65536
 _BLK = "__blk"
 
 
-def with_block(df: DataFrame, order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add the block number used by the blocked scans.
-
-    Blocked scans add and drop it themselves; adding it once before several
-    scans lets them share one partitioning of the rows (drop it afterwards
-    with :func:`drop_block`).
-    """
-    return df.withColumn(_BLK, F.floor(F.col(order) / F.lit(block_rows)).cast("long"))
-
-
-def drop_block(df: DataFrame) -> DataFrame:
-    return df.drop(_BLK)
-
-
-def _blocked(df: DataFrame, order: str, block_rows: int) -> tuple[DataFrame, bool]:
-    if _BLK in df.columns:
-        return df, False
-    return with_block(df, order, block_rows), True
+def block_of(order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
+    """The block that a row with this ordinal belongs to."""
+    return F.floor(F.col(order) / F.lit(block_rows)).cast("long")
 
 
 def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str, str],
@@ -74,7 +59,7 @@ def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str
     per-partition window runs over one row per block.
     """
     part = _names(part)
-    df, added = _blocked(df, order, block_rows)
+    df = df.withColumn(_BLK, block_of(order, block_rows))
     w = Window.partitionBy(*part, _BLK).orderBy(order)
     if reverse:
         frame = w.rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
@@ -95,25 +80,46 @@ def blocked_fill(df: DataFrame, part: Sequence[str], order: str, fills: dict[str
     blocks = blocks.select(*part, _BLK, *[c.alias(n) for n, c in carry.items()])
     df = df.join(blocks, [*part, _BLK], "left")
     out = df.withColumns({o: F.coalesce(F.col(f"__loc_{o}"), F.col(f"__in_{o}")) for o in fills})
-    out = out.drop(*[f"__loc_{o}" for o in fills], *[f"__in_{o}" for o in fills])
-    return out.drop(_BLK) if added else out
+    return out.drop(_BLK, *[f"__loc_{o}" for o in fills], *[f"__in_{o}" for o in fills])
+
 
+def blocked_carry(df: DataFrame, part: Sequence[str], order: str, values: dict[str, Callable[[Column], Column]],
+                  before: Sequence[str], block: str) -> DataFrame:
+    """Carry values down that depend on a row and the one before it, in one pass over the rows.
 
-def blocked_previous(df: DataFrame, part: Sequence[str], order: str, source: str, out: str,
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The value of ``source`` on the previous row (by ``order``) within ``part``, null on the first row.
+    ``values`` maps each output column to a function that gets the previous
+    row's ``before`` columns as a struct (null on the first row of ``part``)
+    and returns the row's own value; a null takes the last value above.
+    Output columns may replace those that the functions read. ``block`` is a
+    column that cuts ``part`` into runs of neighbouring rows, such as
+    :func:`block_of`; rows already partitioned by both are not moved again.
 
-    Same blocking as :func:`blocked_fill`: ``lag`` within the block, and for a
-    block's first row the last row of the nearest earlier block.
+    Within a block, one window finds the previous row and the carried values.
+    A summary with one row per block holds what the next block needs: its last
+    row, its last values, and its first row, whose own values depend on the
+    block before it.
     """
     part = _names(part)
-    df, added = _blocked(df, order, block_rows)
-    w = Window.partitionBy(*part, _BLK).orderBy(order)
-    df = df.withColumn("__prev", F.lag(F.struct(F.col(source).alias("v"))).over(w))
-    blocks = df.groupBy(*part, _BLK).agg(F.max_by(F.struct(F.col(source).alias("v")), F.col(order)).alias("__last"))
-    bw = Window.partitionBy(*part).orderBy(_BLK)
-    blocks = blocks.select(*part, _BLK, F.lag("__last").over(bw).alias("__in"))
-    df = df.join(blocks, [*part, _BLK], "left")
-    prev = F.when(F.col("__prev").isNotNull(), F.col("__prev.v")).otherwise(F.col("__in.v"))
-    df = df.withColumn(out, prev).drop("__prev", "__in")
-    return df.drop(_BLK) if added else df
+    rows = Window.partitionBy(*part, block).orderBy(order)
+    prev = F.col("__prev")
+    # The first row of a block has nothing before it here, so its own values wait for the summary.
+    local = df.withColumn("__prev", F.lag(F.struct(*before)).over(rows))
+    local = local.withColumns({f"__own_{o}": F.when(prev.isNotNull(), value(prev)) for o, value in values.items()})
+    blocks = local.groupBy(*part, block).agg(
+        F.min_by(F.struct(*[c for c in df.columns if c not in (*part, block)]), order).alias("__first"),
+        F.max_by(F.struct(*before), order).alias("__last"),
+        *[F.max_by(f"__own_{o}", F.when(F.col(f"__own_{o}").isNotNull(), F.col(order))).alias(f"__edge_{o}") for o in values])
+    in_order = Window.partitionBy(*part).orderBy(block)
+    above = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__prev", F.lag("__last").over(in_order)).select(
+        *part, block, "__prev", "__first.*", *[f"__edge_{o}" for o in values])
+    blocks = blocks.withColumns({f"__head_{o}": value(prev) for o, value in values.items()})
+    blocks = blocks.select(*part, block, *[
+        F.coalesce(f"__head_{o}", F.last(F.coalesce(f"__edge_{o}", f"__head_{o}"), ignorenulls=True).over(above)).alias(f"__in_{o}")
+        for o in values])
+
+    upto = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = local.withColumns({f"__own_{o}": F.last(f"__own_{o}", ignorenulls=True).over(upto) for o in values})
+    out = local.join(blocks, [*part, block], "left").withColumns(
+        {o: F.coalesce(f"__own_{o}", f"__in_{o}") for o in values})
+    return out.drop("__prev", *[f"__own_{o}" for o in values], *[f"__in_{o}" for o in values])

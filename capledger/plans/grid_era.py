@@ -30,11 +30,10 @@ from capledger.operators.aggregates import prose_list
 from capledger.operators.joins import join_many_to_one
 from capledger.operators.ordered import (
     DEFAULT_BLOCK_ROWS,
+    block_of,
+    blocked_carry,
     blocked_fill,
-    blocked_previous,
-    drop_block,
     first_per_key,
-    with_block,
 )
 
 # Cell positions (from 1) of the budget layout, 18 cells wide.
@@ -85,38 +84,36 @@ def flatten_sheets(cells: DataFrame, folder: str, keep_raw: bool = False,
     """Source and Total rows of every sheet in ``folder``, typed.
 
     With ``keep_raw`` the trimmed amount texts are kept as ``raw_<column>``.
-    The previous row's key and the carried-down attributes use blocked scans
-    (:func:`capledger.operators.ordered.blocked_fill`), so one sheet holding a
-    large share of all rows still spreads over many tasks.
+    The rows are partitioned once, by sheet and block of rows, so one sheet
+    holding a large share of all rows still spreads over many tasks. There one
+    pass carries the project's attributes down
+    (:func:`capledger.operators.ordered.blocked_carry`).
     """
     layout = BUDGET_LAYOUT if folder == "budget" else PROGRAM_LAYOUT
     amount_cols = [n for n in layout.values() if n.endswith("_amt") and n != "operating_impact_amt"]
-    rows = trimmed_cells(cells.where(F.col("folder") == folder))
-    rows = rows.select(*ROW_ORDER, *[cell(i).alias(n) for i, n in layout.items()])
+    rows = cells.where(F.col("folder") == folder).select(*ROW_ORDER, "cells", block_of("row_no", block_rows).alias("block"))
+    rows = trimmed_cells(rows.repartition(*SHEET, "block"), [*ROW_ORDER, "block"])
+    rows = rows.select(*ROW_ORDER, "block", *[cell(i).alias(n) for i, n in layout.items()])
     has_agency = "agency_name" in layout.values()
     if has_agency:
         rows = rows.withColumn("agency_name", remove_first_match(F.col("agency_name"), "^" + TITLE_PREFIX))
-    key = F.col("key")
+    key, value, number = F.col("key"), F.col("value"), F.col("cip_number")
     rows = rows.withColumn("operating_impact_amt", trailing_integer(F.col("operating_impact_amt")))
     rows = rows.withColumns({
         "cip_number": F.when(key.rlike(r"\d{3}-\d{3}"), key),
         "key": F.when(F.col("operating_impact_amt").isNull(), key),
     })
-    rows = with_block(rows, "row_no", block_rows)
-    rows = blocked_previous(rows, SHEET, "row_no", "key", "__prev_key", block_rows)
-    key, value = F.col("key"), F.col("value")
-    rows = rows.withColumns({
-        "location": F.when(key == "Location:", value),
-        "project_desc": F.when(key == "Description:", value),
-        "project_title": F.when(F.col("cip_number").isNotNull(), value),
-        "amt_type": (F.when(F.col("cip_number").isNotNull(), F.col("cip_number"))
-                     .when(F.col("__prev_key") == "Source of Funds", F.lit("Source"))
-                     .when(key == "Total", F.lit("Total"))),
-    })
-    carried = ["location", "project_desc", "project_title", "cip_number", "amt_type", "operating_impact_amt"]
-    if has_agency:
-        carried.append("agency_name")
-    rows = drop_block(blocked_fill(rows, SHEET, "row_no", {c: c for c in carried}, block_rows))
+    carried = {
+        "location": lambda above: F.when(key == "Location:", value),
+        "project_desc": lambda above: F.when(key == "Description:", value),
+        "project_title": lambda above: F.when(number.isNotNull(), value),
+        "amt_type": lambda above: (F.when(number.isNotNull(), number)
+                                   .when(above["key"] == "Source of Funds", F.lit("Source"))
+                                   .when(key == "Total", F.lit("Total"))),
+        **{c: lambda above, c=c: F.col(c)
+           for c in ("cip_number", "operating_impact_amt", *(["agency_name"] if has_agency else []))},
+    }
+    rows = blocked_carry(rows, SHEET, "row_no", carried, ["key"], "block")
     rows = rows.where(F.col("amt_type").isin("Source", "Total") & F.col("key").isNotNull())
     if keep_raw:
         rows = rows.withColumns({f"raw_{c}": F.col(c) for c in amount_cols})
