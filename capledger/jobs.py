@@ -12,12 +12,25 @@ writer in :mod:`capledger.sources.sinks` and are run end to end by
 from __future__ import annotations
 
 import hashlib
+import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from capledger import code_version
-from capledger.plans import budget_reports, build, combined, contracts, grid_era, locations, models, profile, text_era
+from capledger.plans import (
+    budget_reports,
+    build,
+    combined,
+    contracts,
+    grid_era,
+    locations,
+    models,
+    profile,
+    projects,
+    scanned,
+    text_era,
+)
 from capledger.sources.storage import computed_once, work_folder
 from capledger.sources.tables import SCHEMAS, read_table, table_path
 from capledger.streaming import incremental
@@ -177,7 +190,7 @@ def budgets_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.column_profile(grid_budget_enriched(spark, data_dir, sort=False),
+    return profile.column_profile(computed_once(grid_budget_enriched(spark, data_dir, sort=False)),
                                   read_table(spark, data_dir, "column_labels"), exclude=["sheet_no", "row_no"])
 
 
@@ -355,6 +368,55 @@ def next_year_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.next_year_budget_forecast(grid_reports_all_years(spark, data_dir))
 
 
+# -- projects through the years ------------------------------------------------
+
+def appropriation_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.appropriation_roll_forward(grid_reports_all_years(spark, data_dir))
+
+
+def wait_for_first_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    years = computed_once(grid_reports_all_years(spark, data_dir))
+    return projects.wait_for_first_funding(years, grid_era.project_history(years), bureau_crosswalk(spark, data_dir))
+
+
+def plan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.plan_revisions(computed_once(text_plan_amounts(spark, data_dir)),
+                                   computed_once(program_plan_amounts(spark, data_dir)))
+
+
+def project_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.project_lineages(computed_once(budgets_combined(spark, data_dir)))
+
+
+def project_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested row per project; also written as JSON lines, one document each, to the session's work folder."""
+    funding = computed_once(text_project_funding(spark, data_dir))
+    years = computed_once(grid_reports_all_years(spark, data_dir))
+    both = computed_once(combined.budgets_combined(grid_era.grid_budget_enriched(
+        years, grid_era.project_history(years), bureau_crosswalk(spark, data_dir), sort=False), funding))
+    dossiers = projects.project_dossiers(
+        combined.project_year_coverage(funding, years, locations_clean(spark, data_dir, sort=False)),
+        combined.budgets_corrected(both, read_table(spark, data_dir, "location_fixes")),
+        combined.contract_ids_all(both), funding, years)
+    folder = work_folder(spark, f"project_dossiers-{uuid.uuid4().hex}")
+    dossiers.write.option("ignoreNullFields", False).json(folder)
+    return spark.read.schema(dossiers.schema).json(folder)
+
+
+def text_era_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.text_era_locations(computed_once(text_project_funding(spark, data_dir)),
+                                       computed_once(locations_clean(spark, data_dir, sort=False)))
+
+
+def volume_project_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bound report's funding lines; those that do not parse are written to the session's work folder."""
+    pages = computed_once(scanned.mended_pages(read_table(spark, data_dir, "volume_pages")))
+    details = computed_once(text_era.text_project_details(pages.drop("changed")))
+    text_era.text_funding_quarantine(details).write.parquet(
+        work_folder(spark, f"volume_funding_quarantine-{uuid.uuid4().hex}"))
+    return scanned.scanned_project_funding(details, pages)
+
+
 # -- streams, incremental merges and the full build ---------------------------
 
 def _stream_folder(spark: SparkSession, name: str, data_dir: str, table: str) -> str:

@@ -226,27 +226,34 @@ DETAIL_COLUMNS = ["filename", "page", "year", "line_no", "text", "key", "bureau_
                   "project_title", "location", "operating_impact_amt"]
 
 
+def _joined(items: str):
+    """The texts (``t``) of a list of structs, in the order of what stands before them."""
+    return F.array_join(F.transform(F.array_sort(items), lambda x: x["t"]), " ")
+
+
 def text_project_info(details: DataFrame) -> DataFrame:
     """One descriptive row per (file, bureau, project): description, title, location, impact, id, contract.
 
-    A single aggregation per (filename, bureau_name, cip_num) gathers the
-    description lines in reading order and the distinct (title, location,
-    impact) combinations of its location lines; a project with several
-    combinations gives several rows, one without any gives nulls, and one
+    The description lines are joined in reading order, first those of each
+    page and then the pages, so that a group with very many lines, as above a
+    report's first project, comes together as few texts and not line by line.
+    The distinct (title, location, impact) combinations of a project's
+    location lines give a row each; one without any gives nulls, and one
     without description lines gives none.
     """
     group = ["filename", "bureau_name", "cip_num"]
     is_desc = F.col("key_carried") == "description"
-    desc_item = F.when(is_desc, F.struct(*[F.col(c) for c in READING_ORDER],
-                                         remove_first_match(F.col("text"), r"(?U)^Description:\s").alias("t")))
+    line = F.when(is_desc, F.struct("line_no", remove_first_match(F.col("text"), r"(?U)^Description:\s").alias("t")))
     has_attr = F.col("location").isNotNull() | F.col("operating_impact_amt").isNotNull()
     attr_item = F.when(has_attr, F.struct("project_title", "location", "operating_impact_amt"))
-    g = details.groupBy(*group).agg(F.collect_list(desc_item).alias("__desc"),
-                                    F.collect_set(attr_item).alias("__attrs"))
+    pages = details.groupBy(*group, "page").agg(F.collect_list(line).alias("__lines"), F.collect_set(attr_item).alias("__attrs"))
+    page = F.when(F.size("__lines") > 0, F.struct("page", _joined("__lines").alias("t")))
+    g = pages.groupBy(*group).agg(F.collect_list(page).alias("__desc"),
+                                  F.array_distinct(F.flatten(F.collect_list("__attrs"))).alias("__attrs"))
     g = g.where(F.size("__desc") > 0)
     info = g.select(
         *group,
-        squish(F.array_join(F.transform(F.array_sort("__desc"), lambda x: x["t"]), " ")).alias("project_desc"),
+        squish(_joined("__desc")).alias("project_desc"),
         F.explode_outer("__attrs").alias("__a"))
     info = info.select(*group, "project_desc", "__a.project_title", "__a.location", "__a.operating_impact_amt",
                        F.regexp_substr(F.col("filename"), F.lit(r"^\d+")).try_cast("int").alias("fiscal_year"))
