@@ -87,7 +87,7 @@ def pareto_mix(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", size
     brings it closest to its target. Rows without an id or
     source take part like others; equal rows are taken equally often; rows of
     size 0 get whole copies only. Draws depend on ``seed``, id and size alone,
-    so reruns agree.
+    so reruns agree. An empty table gives an empty result.
     """
     preference = F.coalesce(F.col(preference_col).cast("double"), F.lit(1.0)) if preference_col else F.lit(1.0)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(size_col)), 11) + 0.5) / 2.0**53

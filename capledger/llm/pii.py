@@ -10,6 +10,7 @@ whoever has the key can turn a pseudonym back.
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import hashlib
 import math
@@ -260,19 +261,20 @@ KINDS = (*dict.fromkeys(kind for kind, _, _ in _PATTERNS), "card")
 
 def replaced(text: str, pseudonyms: Pseudonyms) -> tuple[str, Counter]:
     """The text with pseudonyms, and how many of each kind. What one kind has replaced no other touches."""
-    found = []
+    found = []  # always in order, so that only the neighbours of a place can overlap it
     if _HAS_DIGIT_OR_AT.search(text):
         for kind, pattern, make in _COMPILED:
             if kind == "mail" and "@" not in text:
                 continue
             for m in pattern.finditer(text):
-                if all(m.end() <= a or b <= m.start() for a, b, _, _ in found):
+                k = bisect.bisect(found, (m.start(),))
+                if (k == 0 or found[k - 1][1] <= m.start()) and (k == len(found) or m.end() <= found[k][0]):
                     new = make(pseudonyms, m)
                     if new is not None:
-                        found.append((m.start(), m.end(), new, kind))
+                        found.insert(k, (m.start(), m.end(), new, kind))
         if _NUMBERS.search(text):
             parts, at = [], 0
-            for a, b, _, _ in sorted(found):
+            for a, b, _, _ in found:
                 parts += [text[at:a], "_" * (b - a)]
                 at = b
             for m in _NUMBERS.finditer("".join([*parts, text[at:]])):
@@ -292,7 +294,8 @@ def pseudonymized(docs: DataFrame, key: bytes, text_col: str = "text", back: boo
     ``back`` turns pseudonyms made with the same key into the values they
     stand for. A null text stays null and an empty one empty, with nothing
     replaced. Repeated rows are treated alike. A column of the name
-    ``replaced`` is itself replaced.
+    ``replaced``, in any case, is itself replaced. An empty table gives an
+    empty result. Long texts are searched whole, in time that grows with them.
     """
     rows = docs.select([c for c in docs.columns if c.lower() != "replaced"])
     names = rows.columns

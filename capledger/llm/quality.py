@@ -186,7 +186,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     in 5-word windows found twice or more), ``base_failed``, ``quality_score``
     and ``kept``. A null text counts as empty and fails the base limits, as
     does any text of fewer than ``MIN_WORDS`` words. Repeated rows are scored
-    alike and all returned.
+    alike and all returned. An empty table gives an empty result. Long texts
+    are counted and scored whole.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     added = [*COUNTS, "base_failed", "quality_score", "kept"]

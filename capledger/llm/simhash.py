@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component`` is the smallest id that a chain of links reaches, the row's
     own included; it is null if none of the rows reached has an id. Texts
     without words share the fingerprint 0, which is linked like any other. A
-    null text counts as empty. Repeated rows are all returned.
+    null text counts as empty. Repeated rows are all returned. An empty table
+    gives an empty result. Long texts count whole.
     """
     rows = saved(fingerprints(docs, id_col, text_col))
     smallest = saved(rows.groupBy("print").agg(F.min("id").alias("smallest")))

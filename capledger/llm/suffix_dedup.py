@@ -353,7 +353,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``length`` bytes over it also starts anywhere else, in the same text or
     another; all strings are judged on the texts as given. A null text counts
     as empty; texts shorter than ``length`` stay whole. Repeated rows are
-    repeats of each other, so both lose their text.
+    repeats of each other, so both lose their text. An empty table gives an
+    empty result. A very long text is searched in slices, but cut in one piece.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.cast("binary").alias("text"),
