@@ -14,44 +14,81 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from capledger.llm.common import lookup, names_besides, saved
+from capledger.llm.common import byte_slices, lookup, names_besides, saved
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 #: Words whose ids a task remembers at once.
 CACHED_WORDS = 1_000_000
+#: Texts tokenized together.
+SLICE_BYTES = 4 << 20
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
+#: A byte-level vocabulary writes every byte as one visible character: those that are none take the places from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class _WordIds(dict):
     """The ids of words as little-endian 32-bit numbers; each new word is tokenized once.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are those of its words.
+    are those of its words. Nor does it join letters and digits with what
+    follows them, so a word before a comma needs no tokenizing of its own.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
-    def learn(self, words: set[bytes]) -> None:
-        """Tokenize the words not known yet, as one text."""
+    def learn(self, words: list[str]) -> None:
+        """Tokenize the words not known yet."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(words - self.keys())
-        texts = [w.decode() for w in new]
-        made = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        new = {w for w in words if w not in self}
+        bare = {w: core for w in new if (core := w.rstrip(MARKS)) != w and core[-1:].lower()[-1:].isalpha()}
+        self._tokenize({*bare.values(), *(w[len(core):] for w, core in bare.items()), *(new - bare.keys())} - self.keys())
+        self.update({w: self[core] + self[w[len(core):]] for w, core in bare.items()})
+
+    def _tokenize(self, words: set[str]) -> None:
+        """Lower-case letters go straight to the merges; anything else is tokenized as a text."""
+        others = []
+        for word in words:
+            if word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word)):
+                made = self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_NAMES))
+                self[word] = b"".join([t.id.to_bytes(4, "little") for t in made])
+            else:
+                others.append(word)
+        made = self.tokenizer.encode(" ".join(others), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(w) + 1 for w in others)])
         cuts = 4 * np.searchsorted([a for a, _ in made.offsets], begins)
         ids = np.array(made.ids, "<u4").tobytes()
-        self.update(zip(new, (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)), strict=True))
+        self.update(zip(others, (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)), strict=True))
+
+    def of_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        coded = words.flatten().dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        self.learn(names)
+        ids = [self[w] for w in names]
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        ids, code = np.frombuffer(b"".join(ids), "<u4"), coded.indices.to_numpy()
+        # Every word's ids stand together in the list of all; this is where each id of the texts is found there.
+        ends = np.concatenate([[0], np.cumsum(sizes[code])])
+        place = np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], sizes[code]) + np.arange(ends[-1])
+        bounds = ends[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
+        return np.split(ids[place], bounds[1:-1])
 
 
 @lru_cache(maxsize=1)
@@ -65,31 +102,31 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     """``(id, piece, start, length, ids)``: every document's token ids, cut only where it exceeds ``capacity``.
 
     ``tokenizer_json`` is the tokenizer's definition (the content of its
-    file), for one that splits at white space. Each document ends with the id
+    file): byte-level BPE that lower-cases texts, splits them at white space and
+    splits letters from digits and punctuation. Each document ends with the id
     ``END_OF_TEXT``, so an empty or null text is one piece of one token.
     ``ids`` holds little-endian 32-bit numbers. Repeated rows give repeated
     pieces; other columns are left out.
     """
-    rows = docs.select(F.col(id_col), F.col(text_col).cast("binary"))
+    rows = docs.select(F.col(id_col), F.col(text_col))
     width = 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _words_of(tokenizer_json)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
-            for a in range(0, len(batch), 500):
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+            for a, b in byte_slices(sizes, SLICE_BYTES):
                 owner, start, ids = [], [], []
-                texts = [(text or b"").split() for text in batch.column(1)[a:a + 500].to_pylist()]
-                known.learn(set(chain.from_iterable(texts)))
-                for i, words in enumerate(texts):
-                    whole = b"".join([*map(known.__getitem__, words), end])
+                for i, text in enumerate(known.of_texts(batch.column(1)[a:b])):
+                    whole = text.tobytes() + end
                     for at in range(0, len(whole), width):
                         owner.append(i)
                         start.append(at // 4)
                         ids.append(whole[at:at + width])
                 start = np.array(start, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:a + 500].take(pa.array(owner, pa.int64())),
+                    [batch.column(0)[a:b].take(pa.array(owner, pa.int64())),
                      pa.array((start // capacity).astype(np.int32)), pa.array(start),
                      pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     [id_col, "piece", "start", "length", "ids"])
