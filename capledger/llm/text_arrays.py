@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 
 from capledger.llm.common import byte_slices
 
-SLICE_BYTES = 4 << 20
+#: Arrays over a slice take some 200 times as much memory in all.
+SLICE_BYTES = 1 << 20
 
 _IS_GAP = np.zeros(256, bool)
 _IS_GAP[[0x20, *range(0x09, 0x0E)]] = True
