@@ -28,9 +28,9 @@ from capledger.llm.common import byte_slices, lookup, names_besides, saved
 CAPACITY = 4096
 END_OF_TEXT = 1
 #: Words whose ids a task remembers at once.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 #: Texts tokenized together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Marks that often follow a word.
 MARKS = ".,;:!?"
 #: A byte-level vocabulary writes every byte as one visible character: those that are none take the places from 256 on.
