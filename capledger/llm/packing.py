@@ -275,19 +275,16 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, id_cols: tuple[str, ...]
                 .join(firsts, (F.col("length") == F.col("__length")) & (F.col("__part") == F.col("__of")))
                 .select(*names, (F.col("__first") + F.col("__own")).alias("__rank")))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only lengths and ranks go through Python; the pieces themselves may be large.
+    @F.arrow_udf("struct<sequence_id:long,offset:long>")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         length, first, per, sequence, offset = sent.value.T
         # Runs are sorted by length and first piece; both fit in one number.
         keys = (length.astype(np.uint64) << np.uint64(48)) + first.astype(np.uint64)
-        for batch in batches:
-            own_length = batch.column("length").to_numpy()
-            rank = batch.column("__rank").to_numpy()
-            wanted = (own_length.astype(np.uint64) << np.uint64(48)) + rank.astype(np.uint64)
-            k = np.searchsorted(keys, wanted, "right") - 1
-            place = rank - first[k]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence[k] + place // per[k]),
-                 pa.array(offset[k] + place % per[k] * own_length)], [*names, "sequence_id", "offset"])
-
-    schema = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in names)
-    return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+        own_length, rank = lengths.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
+        k = np.searchsorted(keys, (own_length.astype(np.uint64) << np.uint64(48)) + rank.astype(np.uint64), "right") - 1
+        among = rank - first[k]
+        return pa.StructArray.from_arrays(
+            [pa.array(sequence[k] + among // per[k]), pa.array(offset[k] + among % per[k] * own_length)], ["sequence_id", "offset"])
+
+    return numbered.withColumn("__place", place("length", "__rank")).select(*names, "__place.*")
