@@ -101,29 +101,37 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     if len(y) == 0 or y.min() == y.max():
         share = y.mean() if len(y) else 1.0
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, 1.0, 30.0 if share >= 0.5 else -30.0)
-    lists = rows["buckets"].combine_chunks()
-    counts = np.diff(lists.offsets.to_numpy())
-    buckets, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(y)), counts)
-    shares = rows["shares"].combine_chunks().flatten().to_numpy() * 50
+    parts = [(r.column("buckets").offsets.to_numpy(), r.column("buckets").flatten().to_numpy(),
+              r.column("shares").flatten().to_numpy()) for r in rows.to_batches(max_chunksize=128)]
     fold = np.arange(len(y)) % 4 == 0
-    used = ~fold[owner]
-    weights, intercept = _descend(buckets[used], shares[used], owner[used], y, ~fold)
-    raw = np.bincount(owner, shares * weights[buckets], len(y)) + intercept
+    weights, intercept = _descend(parts, y, ~fold)
+    raw = _raw_scores(parts, weights) + intercept
     slope, shift = _calibrate(raw[fold], y[fold])
-    return QualityModel(weights * 50, intercept, slope, shift)
+    return QualityModel(weights, intercept, slope, shift)
 
 
-def _descend(buckets, shares, owner, y, mine, steps: int = 120, rate: float = 0.05, decay: float = 1e-4):
-    """Full-batch Adam on the log loss, both classes weighing the same."""
+def _raw_scores(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of every row's shares, part by part, so that only one part's products are in memory."""
+    return np.concatenate([
+        np.add.reduceat(np.append(shares * weights[buckets], 0), offsets[:-1] - offsets[0]) * (np.diff(offsets) > 0)
+        for offsets, buckets, shares in parts])
+
+
+def _descend(parts, y, mine, steps: int = 120, rate: float = 0.05, decay: float = 1e-4, scale: float = 50):
+    """Full-batch Adam on the log loss over shares times ``scale``, both classes weighing the same."""
     balance = np.where(y == 1, 0.5 / max(1, (y[mine] == 1).sum()), 0.5 / max(1, (y[mine] == 0).sum())) * mine
+    firsts = np.cumsum([0, *(len(offsets) - 1 for offsets, _, _ in parts)])
     w, m, v = (np.zeros(2 * BUCKETS + 1) for _ in range(3))
     for t in range(1, steps + 1):
-        raw = np.bincount(owner, shares * w[buckets], len(y)) + w[-1]
+        raw = _raw_scores(parts, w[:-1] * scale) + w[-1]
         off = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y) * balance
-        gradient = np.r_[np.bincount(buckets, shares * off[owner], 2 * BUCKETS) + decay * w[:-1], off.sum()]
+        gradient = np.r_[decay * w[:-1], off.sum()]
+        for first, (offsets, buckets, shares) in zip(firsts[:-1], parts, strict=True):
+            own = np.repeat(off[first:first + len(offsets) - 1] * scale, np.diff(offsets))
+            gradient[:-1] += np.bincount(buckets, shares * own, 2 * BUCKETS)
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
-    return w[:-1], w[-1]
+    return w[:-1] * scale, w[-1]
 
 
 def _calibrate(raw: np.ndarray, y: np.ndarray) -> tuple[float, float]:
