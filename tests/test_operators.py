@@ -6,14 +6,16 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from capledger.functions.amounts import parse_grid_amount, parse_text_amount, trailing_integer
 from capledger.functions.keys import composite_key
 from capledger.functions.text import contract_code, contract_codes_all, norm_location, squish
 from capledger.operators.aggregates import prose_list
+from capledger.operators.columns import with_stored
 from capledger.operators.graph import connected_components, resolve_chains
 from capledger.operators.joins import join_many_to_one
-from capledger.operators.ordered import first_per_key
+from capledger.operators.ordered import blocked_fill, first_per_key
 from capledger.operators.quantiles import group_median
 from capledger.operators.versions import version_history
 
@@ -174,3 +176,20 @@ def test_key_remap_chains_job(spark, tables_root):
             assert (r.final_number, r.hops) == (node, hops)
         else:
             assert r.final_number is None and r.hops is None
+
+
+def test_filling_backwards_reads_each_row_once(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("a", 2, "x"), ("a", 3, None), ("a", 5, "y"), ("a", 6, None)],
+                                 "part string, at int, v string")
+    filled = blocked_fill(rows, "part", "at", {"next": "v"}, block_rows=4, reverse=True, inclusive=False)
+    assert {r["at"]: r["next"] for r in filled.collect()} == {1: "x", 2: "y", 3: "y", 5: None, 6: None}
+    # A frame that reaches up to the last row is read anew for every row.
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_stored_columns_are_computed_once_for_later_filters(spark):
+    rows = spark.createDataFrame([("a1b2",), ("zz",), (None,)], "t string")
+    digits = with_stored(rows, digits=F.regexp_replace("t", "[a-z]", ""))
+    kept = digits.where((F.col("digits") != "") & (F.length("digits") < 5)).withColumn("twice", F.concat("digits", "digits"))
+    assert [tuple(r) for r in kept.collect()] == [("a1b2", "12", "1212")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("[a-z]") == 1
