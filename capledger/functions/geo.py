@@ -103,8 +103,8 @@ def _transform_simple(geometry, fx, fy) -> Column:
             F.to_json(_map_positions(parsed, depth, position_fn)),
             F.lit("}"),
         )
-        cond = (t == name) & parsed.isNotNull()
-        out = F.when(cond, rebuilt) if out is None else out.when(cond, rebuilt)
+        # Coordinates that can't be read make the whole text null, so they are parsed once and not tested first.
+        out = F.when(t == name, rebuilt) if out is None else out.when(t == name, rebuilt)
     return out
 
 

@@ -21,6 +21,7 @@ from capledger.functions.geo import (
 )
 from capledger.functions.keys import PROJECT_NUMBER_PATTERN, composite_key
 from capledger.functions.text import blank_to_null, squish
+from capledger.operators.columns import with_stored
 from capledger.operators.joins import join_many_to_one
 from capledger.operators.quantiles import group_median
 from capledger.sources.storage import computed_once
@@ -162,9 +163,9 @@ def feature_counts_by_type(clean: DataFrame) -> DataFrame:
 
 
 def _feature_bounds(clean: DataFrame) -> DataFrame:
-    f = clean.where(F.col("geometry").isNotNull() & F.col("cip_number").isNotNull()
-                    & F.col("fiscal_year").isNotNull())
-    f = f.withColumn("__pos", positions(F.col("geometry"))).where(F.size("__pos") > 0)
+    f = clean.where(F.col("cip_number").isNotNull() & F.col("fiscal_year").isNotNull())
+    # A feature without a geometry has no positions either.
+    f = with_stored(f, __pos=positions(F.col("geometry"))).where(F.size("__pos") > 0)
     xs = F.transform("__pos", lambda p: p[0])
     ys = F.transform("__pos", lambda p: p[1])
     return f.select("feature_no", "fiscal_year", "cip_number", "layer_name",
@@ -250,7 +251,7 @@ def budget_by_map_square(clean: DataFrame, totals: DataFrame, side_m: float = 10
         *key, F.floor((F.col("min_x") + F.col("max_x")) / 2 / side_m).cast("int").alias("square_x"),
         F.floor((F.col("min_y") + F.col("max_y")) / 2 / side_m).cast("int").alias("square_y"))
     # A project's features are counted per square first, so that a project with very many is no hot key.
-    squares = b.groupBy(*key, "square_x", "square_y").agg(F.count(F.lit(1)).alias("__here"))
+    squares = computed_once(b.groupBy(*key, "square_x", "square_y").agg(F.count(F.lit(1)).alias("__here")))
     sizes = squares.groupBy(*key).agg(F.sum("__here").alias("__all"))
     shares = squares.join(sizes.join(totals.where(F.col("budget_amt").isNotNull()).select(*key, "budget_amt"), key), key)
     return shares.groupBy("fiscal_year", "square_x", "square_y").agg(
