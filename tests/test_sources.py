@@ -93,6 +93,13 @@ def test_a_large_layer_is_read_by_several_tasks(spark, scratch, small_blocks):
     assert sorted((r.feature_no - files.LAYER_STRIDE, r.properties["n"]) for r in got.collect()) == [(i, str(i)) for i in range(500)]
 
 
+def test_features_are_not_gathered_by_layer(spark, scratch):
+    # One layer may hold most features, so only the list of layers may move to them.
+    Path(scratch, "a.geojson").write_text(_by_lines("a", FEATURES))
+    joins = scan_feature_layers(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [filename" in joins and "SortMergeJoin [filename" not in joins
+
+
 def test_features_over_several_lines_are_refused(spark, scratch):
     Path(scratch, "a.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": FEATURES}, indent=1))
     with pytest.raises(Exception, match="several lines|MALFORMED"):
