@@ -174,12 +174,12 @@ def repeated_starts(segments: list[bytes], length: int = MIN_BYTES) -> list[np.n
     return [starts[a:b] - first[i] for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))]
 
 
-def _as_ranges(starts: np.ndarray) -> list[int]:
-    """Sorted numbers as alternating first and last members of their runs."""
+def _as_ranges(starts: np.ndarray, length: int) -> list[int]:
+    """The bytes that strings of ``length`` bytes cover, as alternating starts and ends, for sorted starts of theirs."""
     if not len(starts):
         return []
     cut = np.flatnonzero(np.diff(starts) > 1)
-    return np.stack([starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]]], 1).ravel().tolist()
+    return np.stack([starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]] + length], 1).ravel().tolist()
 
 
 def _by_text(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(different: DataFrame, length: int, search_bytes: int = SEARCH_BYTES) -> DataFrame:
-    """``(name, ranges)`` for segments: starts of strings that start again in a segment of their hash.
+    """``(name, ranges)`` for segments: the bytes of strings that start again in a segment of their hash.
 
     ``different`` must not be partitioned by ``hash`` already, as after a join
     on it: adaptive execution could then undo the partitioning that brings a
@@ -252,7 +252,7 @@ def _repeats(different: DataFrame, length: int, search_bytes: int = SEARCH_BYTES
         yield found(names, segments)
 
     def found(names: list[str], segments: list[bytes]) -> pa.RecordBatch:
-        ranges = [_as_ranges(s) for s in repeated_starts(segments, length)] if segments else []
+        ranges = [_as_ranges(s, length) for s in repeated_starts(segments, length)] if segments else []
         return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(ranges, pa.list_(pa.int64()))],
                                           ["name", "ranges"])
 
@@ -289,12 +289,27 @@ def _named(segments: DataFrame) -> DataFrame:
     return segments.select("*", F.md5("segment").alias("name"), F.length("segment").alias("size"))
 
 
+def _one_row_each(found: DataFrame) -> DataFrame:
+    """``(name, ranges)`` with all ranges of a name in one row, merged.
+
+    A join on the name then gives every copy of a segment one row, however
+    many pieces the segment was searched in.
+    """
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = [v if len(v) == 2 else [x for span in merged(v) for x in span] for v in batch.column("ranges").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(ranges, pa.list_(pa.int64()))], ["name", "ranges"])
+
+    return (found.groupBy("name").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+            .mapInArrow(merge, "name string, ranges array<long>"))
+
+
 def _ranges(segments: DataFrame, length: int, crowded_bytes: int, grams: list[int]) -> DataFrame:
-    """``(name, ranges)`` for the segments with repeats: the starts of strings that start again in one of their hash."""
+    """``(name, ranges)``, one row for each segment with repeats: the bytes of strings that start again in one of its hash."""
     # Equal segments count as one: all their strings are repeats of each other.
     copied = segments.groupBy("name").agg(F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
     whole = copied.where(F.col("copies") > 1).select(
-        "name", F.array(F.lit(0).cast("long"), F.col("size").cast("long") - length).alias("ranges"))
+        "name", F.array(F.lit(0).cast("long"), F.col("size").cast("long")).alias("ranges"))
     # Only hashes with different segments, or with one that may repeat within, are left to search.
     mixed = segments.groupBy("hash").agg(F.min("name").alias("low"), F.max("name").alias("high"),
                                          F.max("twice").alias("twice"))
@@ -305,13 +320,13 @@ def _ranges(segments: DataFrame, length: int, crowded_bytes: int, grams: list[in
                     .groupBy("hash").agg(F.sum("size").alias("bytes"))
                     .where(F.col("bytes") > crowded_bytes).select("hash"))
     if not grams or crowded.isEmpty():
-        return saved(_repeats(different, length).where(F.size("ranges") > 0).unionByName(whole))
+        return saved(_one_row_each(_repeats(different, length).where(F.size("ranges") > 0).unionByName(whole)))
     few = _repeats(saved(different.join(crowded, "hash", "left_anti")), length)
     with written(_filed_anew(different.join(crowded, "hash"), length, grams[0])) as pieces:
         inner = _ranges(pieces, length, crowded_bytes, grams[1:])
         many = pieces.join(inner, "name").select(
             F.col("whole").alias("name"), F.transform("ranges", lambda x: x + F.col("start")).alias("ranges"))
-        return saved(few.where(F.size("ranges") > 0).unionByName(many).unionByName(whole))
+        return saved(_one_row_each(few.where(F.size("ranges") > 0).unionByName(many).unionByName(whole)))
 
 
 def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
@@ -326,9 +341,8 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded_bytes: int
     found = _by_text(lists, docs).where(F.col("values").isNotNull())
     with written(_named(_segments(found, length))) as segments:
         ranges = _ranges(segments, length, crowded_bytes, [round(share * length) for share in LONGER_GRAMS])
-        ends = F.transform("ranges", lambda x, i: x + F.col("start") + F.when(i % 2 == 1, length).otherwise(0))
         covered = segments.select("id", "key", "start", "name").join(ranges, "name").select(
-            "id", "key", ends.alias("ranges"))
+            "id", "key", F.transform("ranges", lambda x: x + F.col("start")).alias("ranges"))
         return saved(covered.groupBy("id", "key").agg(F.flatten(F.collect_list("ranges")).alias("values")))
 
 
